@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.nulls import all_present
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.scratch import materialize, materialize_and_measure
 
@@ -50,7 +51,7 @@ class CategoryModel:
             chance=F.sum(F.col("total") ** 2) / F.sum("total") ** 2,
             most_frequent=_best(F.col("total"))["category"],
         )
-        bought = materialize(training.dropna(subset=[_CUSTOMER]).groupBy(_CUSTOMER, _CATEGORY).count())
+        bought = materialize(training.where(all_present(_CUSTOMER)).groupBy(_CUSTOMER, _CATEGORY).count())
         loyalty = _loyalty(bought, overall["chance"] or 1.0)
         weight = loyalty / (1 - loyalty) * (overall["orders"] or 0.0)
         boosts = bought.join(categories, _CATEGORY).select(

@@ -8,6 +8,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.nulls import all_present
 from tallyhouse.scratch import materialize_and_measure
 
 _WEEK = 7
@@ -24,7 +25,7 @@ def weekday_trend_forecast(df: DataFrame, keys: Sequence[str], date: str, value:
     only enter through the calendar. So no missing day is ever filled in, and one aggregation fits all groups.
     """
     daily, history = materialize_and_measure(
-        df.dropna(subset=[date, value]).groupBy(*keys, F.unix_date(date).alias("day")).agg(F.sum(value).alias("y")),
+        df.where(all_present(date, value)).groupBy(*keys, F.unix_date(date).alias("day")).agg(F.sum(value).alias("y")),
         first=F.min("day"),
         last=F.max("day"),
     )

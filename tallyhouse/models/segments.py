@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import array_literal
+from tallyhouse.functions.nulls import all_present
 from tallyhouse.operators.top_k import top, top_with_place
 from tallyhouse.scratch import materialize, materialize_and_measure
 
@@ -95,7 +96,7 @@ def segment_by_mix(
     weighted point, starting from the most common profiles. Lloyd's iteration stops once every segment is in
     use and at most ``tolerance`` of the owners have another center nearer than their own.
     """
-    counts = df.dropna(subset=[owner, item]).groupBy(owner, F.col(item).cast("string").alias("item")).count()
+    counts = df.where(all_present(owner, item)).groupBy(owner, F.col(item).cast("string").alias("item")).count()
     shares = F.expr("transform(counts, c -> named_struct('item', c.item, 'share', c.count / row_count))")
     owners = materialize(
         counts.groupBy(owner)

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.nulls import all_present
 from tallyhouse.operators.join_size import key_counts
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.scratch import materialize_and_measure
@@ -61,7 +62,7 @@ def co_occurrence(df: DataFrame, owner: str, item: str, tile_rows: int = 1_000)
     larger; one of more than ``tile_rows`` items is spread by :func:`matching_pairs`.
     """
     baskets, measured = materialize_and_measure(
-        df.dropna(subset=[owner, item])
+        df.where(all_present(owner, item))
         .select(owner, item)
         .distinct()
         .groupBy(owner)

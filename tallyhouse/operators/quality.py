@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallyhouse.functions.literals import label_rows
+from tallyhouse.functions.nulls import all_present
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.scratch import materialize
 
@@ -45,7 +46,7 @@ def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Only the key columns of the whole table are read; the other columns are compared for offenders alone.
     """
-    is_null = F.greatest(F.lit(False), *[F.col(key).isNull() for key in keys])
+    is_null = ~all_present(*keys)
     offenders = df.groupBy(*keys).count().where(is_null | (F.col("count") > 1)).select(*keys)
     variants = Lookup(offenders, keys).attach(df, "semi").groupBy(*df.columns).count()
     return (

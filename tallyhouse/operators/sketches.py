@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.nulls import all_present
+
 # Three independent rows of 2**16 signed counters. Each row takes its own 21 bits of one 64-bit hash.
 _SKETCH_ROWS = 3
 _COUNTER_BITS = 16
@@ -24,7 +26,7 @@ def estimate_self_join_size(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     estimate with a standard error of at most 0.6% (Cormode and Garofalakis, "Sketching Streams Through the
     Net", VLDB 2005). The median of the rows guards against two heavy keys sharing a counter.
     """
-    hashed = df.dropna(subset=list(keys)).select(F.xxhash64(*keys).alias("hash"))
+    hashed = df.where(all_present(*keys)).select(F.xxhash64(*keys).alias("hash"))
     parts = F.array(*[F.shiftrightunsigned("hash", row * _HASH_BITS_PER_ROW) for row in range(_SKETCH_ROWS)])
     sign = F.shiftright("bits", _COUNTER_BITS).bitwiseAND(1) * 2 - 1
     key_rows = F.coalesce(F.max("rows"), F.lit(0))
@@ -55,7 +57,7 @@ def heavy_values(df: DataFrame, column: str, share: float, tolerance: float) ->
     merged = f"approx_top_k_combine(sketch, {tracked})"
     return (
         df.select(F.col(column).alias("value"))
-        .dropna()
+        .where(all_present("value"))
         .withColumn("merger", F.spark_partition_id() % _MERGE_FAN_IN)
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"), F.count("*").alias("rows"))

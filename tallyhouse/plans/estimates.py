@@ -11,12 +11,7 @@ from tallyhouse.functions.draws import Draws
 from tallyhouse.functions.measures import mean
 from tallyhouse.operators.lookup import join_null_safe
 from tallyhouse.operators.sampling import sample_per_group
-from tallyhouse.operators.sketches import (
-    distinct_estimate,
-    distinct_sketch,
-    estimate_self_join_size,
-    heavy_values,
-)
+from tallyhouse.operators.sketches import distinct_estimate, distinct_sketch, estimate_self_join_size, heavy_values
 from tallyhouse.operators.stacking import stack
 from tallyhouse.schemas import ORDERS, PEOPLE, TABLES
 from tallyhouse.session import session_settings

@@ -23,6 +23,11 @@ JOIN_SKEW_REPORT = """
     JOIN (SELECT country, count(*) AS order_count FROM orders_big GROUP BY country) USING (country)
 """
 
+NAMESAKE_GROUPS = """
+    SELECT a.id, first_name, last_name, country, a.salary, min(b.id) AS first_id, count(*) AS group_size
+    FROM people_big a JOIN people_big b USING (first_name, last_name, country) GROUP BY ALL HAVING count(*) > 1
+"""
+
 NAMESAKE_PAIRS = """
     SELECT a.id AS id_a, b.id AS id_b, first_name, last_name, country, abs(a.salary::BIGINT - b.salary) AS salary_gap
     FROM people_big a JOIN people_big b USING (first_name, last_name, country) WHERE a.id < b.id

@@ -56,6 +56,8 @@ LOAD_PEOPLE_CSV = f"SELECT * EXCLUDE (file_name, line_no) FROM ({_whole_files(_P
 
 LOAD_ORDERS_CSV = f"SELECT * EXCLUDE (file_name, line_no) FROM ({LOADED_ORDERS_WITH_ORIGIN})"
 
+TABLE_REPLACE = "SELECT * FROM people_big"
+
 APPEND_PEOPLE_CSV = f"""
     SELECT * FROM people_big
     UNION ALL

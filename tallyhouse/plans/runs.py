@@ -19,7 +19,7 @@ from tallyhouse.scratch import materialize
 from tallyhouse.sources.csv_files import read_csv_lines
 from tallyhouse.sources.loads import replace_from_csv
 from tallyhouse.sources.store import Release, Store
-from tallyhouse.sources.tables import Source, read_as_stored, read_for_many_scans, read_table
+from tallyhouse.sources.tables import Source, read_as_stored, read_delivery, read_for_many_scans, read_table
 
 log = logging.getLogger(__name__)
 
@@ -110,9 +110,11 @@ def _log_preview(loaded: Release, table: Table) -> None:
     log.info("First rows of %s:\n%s", table.name, "\n".join(map(str, rows)))
 
 
-def people_files_to_reports(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
+def people_files_to_reports(
+    spark: SparkSession, source: Source, *, files: str | None = None, target: str | None = None
+) -> DataFrame:
     """From delivered staff files to a loaded, verified table, its row count and the three salary reports."""
-    loaded = replace_from_csv(Store(spark, target), PEOPLE, read_table(spark, source, PEOPLE_CSV))
+    loaded = replace_from_csv(Store(spark, target), PEOPLE, read_delivery(spark, source, PEOPLE_CSV, files))
     _log_preview(loaded, PEOPLE)
 
     def report(rows: DataFrame, label: str | None, figure: str) -> DataFrame:
@@ -127,12 +129,14 @@ def people_files_to_reports(spark: SparkSession, source: Source, *, target: str
     return stack("report", reports)
 
 
-def orders_files_to_reports(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
+def orders_files_to_reports(
+    spark: SparkSession, source: Source, *, files: str | None = None, target: str | None = None
+) -> DataFrame:
     """From delivered order files to a loaded, verified table, its row count and the four sales reports.
 
     The highest-priced order is named by its file and line.
     """
-    lines = read_table(spark, source, ORDERS_CSV)
+    lines = read_delivery(spark, source, ORDERS_CSV, files)
     loaded = replace_from_csv(Store(spark, target), ORDERS, lines, keep_origin=True)
     _log_preview(loaded, ORDERS)
     return _sales_reports(loaded[ORDERS.name], F.concat_ws(":", "file_name", "line_no"), numbered=False)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.bands import price_band, verdict
 from tallyhouse.functions.literals import label_rows
 from tallyhouse.functions.measures import AMOUNT_SQL, amount, sum_of_totals, total_amount
+from tallyhouse.functions.nulls import all_present
 from tallyhouse.operators.ordering import sort_into_slices, unslice, with_row_number, with_running_sum
 from tallyhouse.operators.summary import Summary
 from tallyhouse.operators.top_k import largest_first, top, top_per_group
@@ -144,7 +145,7 @@ def monthly_category_revenue(spark: SparkSession, source: Source) -> DataFrame:
 
 def customer_cohorts(spark: SparkSession, source: Source) -> DataFrame:
     """Customers by the month of their first order: how many order in each later month, and what they spend."""
-    orders = read_table(spark, source, ORDERS).where("customer_name IS NOT NULL AND order_date IS NOT NULL")
+    orders = read_table(spark, source, ORDERS).where(all_present("customer_name", "order_date"))
     # Both windows run over one row per calendar month, even for a customer with most of the orders.
     return (
         spending(orders.withColumn("month", F.trunc("order_date", "month")), "customer_name", "month")

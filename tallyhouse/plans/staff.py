@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.bands import salary_band, verdict
 from tallyhouse.functions.measures import mean, mean_of_means, rounded_mean
+from tallyhouse.functions.nulls import all_present
 from tallyhouse.models.effects import backfit
 from tallyhouse.operators.histograms import exact_percentiles
 from tallyhouse.operators.join_size import ordered_pairs
@@ -143,7 +144,7 @@ def adjusted_country_salary(spark: SparkSession, source: Source, *, sweeps: int
     stays comparable between countries that lack some departments.
     """
     factors = ["country", "department"]
-    people = read_table(spark, source, PEOPLE).dropna(subset=[*factors, "salary"])
+    people = read_table(spark, source, PEOPLE).where(all_present(*factors, "salary"))
     cells = Lookup(
         people.groupBy(*factors).agg(F.count("*").alias("weight"), F.sum("salary").alias("total")), factors
     )

@@ -57,7 +57,8 @@ REFRESH_SALES_SUMMARY = f"SELECT order_date, product_category, {SALES_FIGURES} F
 
 PEOPLE_HISTORY = """
     WITH steps AS (
-        SELECT id, NULL AS change_id, NULL AS changed_at, {department: department, salary: salary, country: country} AS v
+        SELECT id, NULL AS change_id, NULL AS changed_at,
+               {department: department, salary: salary, country: country} AS v
         FROM people_big
         UNION ALL
         SELECT DISTINCT id, change_id, changed_at,

@@ -49,7 +49,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def observed(df: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
-    """Attach aggregates to ``df`` that its next action computes on the side, without a second scan."""
+    """Attach aggregates to ``df`` that writing it computes on the side, without a second scan.
+
+    Write the result as it is. Behind a further shuffle, retried tasks would count twice and an empty stage
+    would report nothing.
+    """
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return df.observe(observation, *named), observation

@@ -14,17 +14,18 @@ from tallyhouse.scratch import materialize_and_measure
 
 HEADER_LINE = 1
 BAD_FIELDS = "fields"
+_MAX_LINES_PER_RECORD = 100_000
 
 
-def read_csv_lines(spark: SparkSession, path: str, max_lines_per_record: int = 100_000) -> DataFrame:
+def read_csv_lines(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
     """``file_name``, ``line_no`` and ``line_text`` of every record in the files at ``path``.
 
-    Each file is read by as many tasks as its size calls for. Lines that a quoted line break holds together
-    become one record, under the number of their first line. A quote that stays open for longer than
-    ``max_lines_per_record`` joins nothing, which leaves its line to be rejected by :func:`parse_lines`.
+    Each file is read by as many tasks as its size calls for. With ``quoted_line_breaks``, the lines of a record
+    that spans several are joined under the number of the first. A quote that stays open for 100,000 lines is
+    taken to be unclosed: it joins nothing, and :func:`parse_lines` then rejects its line.
     """
     tagged, measured = materialize_and_measure(
-        spark.read.text(path, lineSep="\n").select(
+        spark.read.text(str(path), lineSep="\n").select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("tag"),
@@ -41,20 +42,20 @@ def read_csv_lines(spark: SparkSession, path: str, max_lines_per_record: int = 1
         .select("file_name", "split", (lines_before + 1 - F.col("first_tag")).alias("shift"))
     )
     lines = Lookup(shifts, ["file_name", "split"]).attach(tagged).withColumn("line_no", F.expr("tag + shift"))
-    if measured["any_toggles"] and max_lines_per_record > 1:
-        lines = _join_quoted_line_breaks(lines, max_lines_per_record)
+    if quoted_line_breaks and measured["any_toggles"]:
+        lines = _join_quoted_line_breaks(lines)
     without_return = F.expr(r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)")
     return lines.select("file_name", "line_no", without_return.alias("line_text"))
 
 
-def _join_quoted_line_breaks(lines: DataFrame, max_lines: int) -> DataFrame:
+def _join_quoted_line_breaks(lines: DataFrame) -> DataFrame:
     """A line with an odd number of quotes either opens a record or closes it; in a file they alternate."""
     place = ["file_name", "line_no"]
     marks = lines.where(F.col("toggles") & (F.col("line_no") != HEADER_LINE)).select(*place)
     marks = with_next(sort_into_slices(marks, place), "last_line", "line_no", ["file_name"])
     members = (
         with_running_sum(marks, "ordinal", F.lit(1), ["file_name"])
-        .where((F.col("ordinal") % 2 == 1) & (F.col("last_line") - F.col("line_no") < max_lines))
+        .where((F.col("ordinal") % 2 == 1) & (F.col("last_line") - F.col("line_no") < _MAX_LINES_PER_RECORD))
         .select(
             "file_name",
             F.col("line_no").alias("record"),

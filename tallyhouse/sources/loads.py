@@ -118,7 +118,7 @@ def _judge_blocks(lines: DataFrame, record: StructType) -> DataFrame:
 
 
 def _judge_files(blocks: DataFrame, record: StructType) -> DataFrame:
-    first_reason = F.element_at(F.lit(rejection_reasons(record)), F.min_by("reason_code", "first_bad_line"))
+    first_reason = F.get(F.lit(rejection_reasons(record)), F.min_by("reason_code", "first_bad_line") - 1)
     return blocks.groupBy("file_name").agg(
         (F.sum("bad_lines") == 0).alias("loaded"),
         F.sum("records").alias("records"),

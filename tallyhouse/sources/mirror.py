@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import DELETE, latest_per_key
 from tallyhouse.operators.summary import Summary
-from tallyhouse.scratch import materialize_and_measure, observed
+from tallyhouse.scratch import materialize_and_measure
 from tallyhouse.session import broadcast_limit, shuffle_partitions
 from tallyhouse.sources.layouts import Bucketed
 from tallyhouse.sources.store import Draft, Release, Store
@@ -90,10 +90,9 @@ class Mirror:
             draft.notes["update_rows"] = merged.count()
 
     def _write_base(self, draft: Draft, rows: DataFrame) -> None:
-        counted, seen = observed(rows, rows=F.count("*"))
-        draft.write(_BASE, counted, Bucketed("id", shuffle_partitions(self.store.spark)))
+        stored = draft.write(_BASE, rows, Bucketed("id", shuffle_partitions(self.store.spark)))
         draft.drop(_UPDATES)
-        draft.notes.update(base_rows=seen.get["rows"], update_rows=0)
+        draft.notes.update(base_rows=stored.count(), update_rows=0)
 
     def _write_summary(self, draft: Draft, summary: DataFrame) -> None:
         stored = draft.write(SUMMARY, summary)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import Table
 from tallyhouse.scratch import materialize
+from tallyhouse.sources.csv_files import read_csv_lines
 from tallyhouse.sources.database import Database
 
 Source = str | os.PathLike | Database | Mapping[str, DataFrame]
@@ -39,3 +40,10 @@ def read_for_many_scans(spark: SparkSession, source: Source, table: Table) -> Da
     """Like :func:`read_as_stored`, but a database is read only once and all scans see that same state."""
     rows = read_as_stored(spark, source, table)
     return materialize(rows) if isinstance(source, Database) else rows
+
+
+def read_delivery(
+    spark: SparkSession, source: Source, table: Table, files: str | None, quoted_line_breaks: bool = True
+) -> DataFrame:
+    """Delivered CSV lines: those of the files at a path if one is given, or else the source's line table."""
+    return read_csv_lines(spark, files, quoted_line_breaks) if files else read_table(spark, source, table)

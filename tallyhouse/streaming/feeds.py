@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.filesystem import Folder
 from tallyhouse.schemas import Table
 from tallyhouse.session import session_settings
 from tallyhouse.sources.store import Store
@@ -34,9 +34,12 @@ class Pace:
 
     def read(self, spark: SparkSession, folder: str, table: Table) -> DataFrame:
         """The table's rows as a stream with its declared schema."""
+        if not Folder(spark, folder).holds(f"{table.name}.parquet"):
+            raise FileNotFoundError(table_path(folder, table))
         # Spark streams from a single file only if it is named by a pattern; this one matches just the table.
-        pattern = re.sub(r"parquet$", "{parquet}", table_path(folder, table))
-        return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(pattern)
+        pattern = table_path(folder, table).removesuffix("parquet") + "{parquet}"
+        reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(pattern)
 
     def run(self, writer: DataStreamWriter, store: Store, large_state: bool = False) -> None:
         """Run a stream that writes to ``store``. A ``large_state`` is kept in RocksDB instead of on the heap."""
