@@ -1,0 +1,21 @@
+"""Looking at the physical plan of a DataFrame."""
+
+from __future__ import annotations
+
+import contextlib
+import io
+
+from pyspark.sql import DataFrame
+
+
+def plan_of(df: DataFrame, mode: str = "simple") -> str:
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain(mode)
+    return text.getvalue()
+
+
+def final_plan_of(df: DataFrame) -> str:
+    """The plan as adaptive execution left it after running the query."""
+    df.collect()
+    return plan_of(df).split("== Initial Plan ==")[0]
