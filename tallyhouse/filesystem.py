@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +33,19 @@ class Folder:
                 self._fs.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def passing_subfolder(self) -> Iterator[str]:
+        """Create a subfolder under a new random name, and remove that same subfolder when the block ends."""
+        name = uuid.uuid4().hex
+        try:
+            yield self.make(name)
+        finally:
+            self._fs.delete(self._child(name), True)
+
+    def matches(self, pattern: str) -> list[str]:
+        """The names of the files that match a glob pattern, in name order."""
+        return [status.getPath().getName() for status in self._fs.globStatus(self._child(pattern)) or []]
+
     def last_match(self, pattern: str) -> str | None:
         """The name of the last file, in name order, that matches a glob pattern."""
         matches = self._fs.globStatus(self._child(pattern))

@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def array_literal(values: Sequence, element_type: str) -> Column:
@@ -23,3 +24,8 @@ def label_rows(spark: SparkSession, column: str, labels: Sequence[str | int]) ->
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], columns: str) -> DataFrame:
     """A few rows as a DataFrame. Unlike ``createDataFrame``, reading it starts no Python worker."""
     return spark.range(1, numPartitions=1).select(F.inline(array_literal(rows, f"struct<{columns}>")))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame with the given columns."""
+    return literal_rows(spark, [], schema.toNullable().toDDL())

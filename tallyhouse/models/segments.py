@@ -18,65 +18,76 @@ _ROUNDING_NOISE = 1e-14
 class _Centers:
     """The mean profile of each segment, from weighted profiles with a ``segment`` counted from 1.
 
-    With few items the centers are constants in the plan, and measuring distances moves no data. With many they
-    stay a table that the profiles' entries are joined to.
+    The same pass finds the share of the weight that is marked as ``moved``. With few items the centers become
+    constants in the plan, and measuring distances moves no data. With many they stay a table that the profiles'
+    entries are joined to.
     """
 
     def __init__(self, assigned: DataFrame, count: int, few_items: bool):
-        weighted = F.col("weight") * F.col("share")
-        sums = [F.sum(F.when(F.col("segment") == k + 1, weighted).otherwise(0.0)) for k in range(count)]
-        by_item = (
-            assigned.select("segment", "weight", F.inline("profile"))
-            .groupBy("item")
-            .agg(F.array(*sums).alias("sums"))
-        )
+        memberships = [F.col("segment") == k + 1 for k in range(count)] + [F.col("moved")]
+        sums = [F.sum(F.when(member, F.col("weight") * F.col("share")).otherwise(0.0)) for member in memberships]
+        by_item = assigned.select("*", F.inline("profile")).groupBy("item").agg(F.array(*sums).alias("sums"))
         self._constant = None
         if few_items:
             rows = sorted(by_item.collect())
-            matrix = np.array([row.sums for row in rows])
-            sizes, squares = matrix.sum(axis=0), (matrix**2).sum(axis=0)
+            totals, squares = (np.power([row.sums for row in rows], power).sum(axis=0).tolist() for power in (1, 2))
             entries = array_literal([row.asDict() for row in rows], "struct<item string, sums array<double>>")
             self._constant = F.map_from_entries(entries)
         else:
+            columns = [F.col("sums")[k] for k in range(len(sums))]
             self._table, measured = materialize_and_measure(
                 by_item,
-                **{f"size{k}": F.sum(F.col("sums")[k]) for k in range(count)},
-                **{f"square{k}": F.sum(F.col("sums")[k] ** 2) for k in range(count)},
+                totals=F.array(*map(F.sum, columns)),
+                squares=F.array(*[F.sum(column * column) for column in columns]),
             )
-            sizes, squares = ([measured[f"{name}{k}"] for k in range(count)] for name in ("size", "square"))
-        # The shares of a profile add up to 1, so a segment's sums add up to its number of owners.
-        self._scales = [1 / float(size) if size else 0.0 for size in sizes]
-        self._norms = [float(square) * scale**2 for square, scale in zip(squares, self._scales)]
+            totals, squares = measured["totals"], measured["squares"]
+
+        # The shares of a profile add up to 1, so the sums over all items count owners.
+        *sizes, moved = totals
+        self.moved_share = moved / sum(sizes)
         self.empty_segments = [k + 1 for k, size in enumerate(sizes) if not size]
+        self._scales = [1 / size if size else 0.0 for size in sizes]
+        self._norms = [square * scale**2 for square, scale in zip(squares, self._scales)]
 
     def with_distances(self, profiles: DataFrame) -> DataFrame:
         """Add ``distances``: the squared distance of each distinct row's ``profile`` to every center."""
         if self._constant is not None:
-            located = profiles.withColumn(
-                "entries", F.transform("profile", lambda e: e.withField("sums", self._constant[e["item"]]))
-            )
+            entries = F.transform("profile", lambda e: e.withField("sums", self._constant[e["item"]]))
+            located = profiles.withColumn("entries", entries)
         else:
             located = (
                 profiles.select("*", F.inline("profile"))
-                .join(self._table, "item", "left")
+                .join(self._table, "item")
                 .groupBy(*profiles.columns)
                 .agg(F.sort_array(F.collect_list(F.struct("item", "share", "sums"))).alias("entries"))
             )
         distances = [
-            f"aggregate(entries, {norm!r}d, (d, e) -> d + e.share * (e.share - nvl(e.sums[{k}], 0) * {2 * scale!r}d))"
+            f"norm + {norm!r}d - {2 * scale!r}d * aggregate(entries, 0d, (dot, e) -> dot + e.share * e.sums[{k}])"
             for k, (norm, scale) in enumerate(zip(self._norms, self._scales))
         ]
         return located.select(*profiles.columns, F.expr(f"array({', '.join(distances)}) AS distances"))
 
     def assign(self, profiles: DataFrame) -> DataFrame:
-        """Add the nearest center as ``segment``, and the squared distance to it as ``gap``."""
+        """Set ``segment`` to the nearest center and ``gap`` to its squared distance; ``moved`` if that is a gain."""
         gap = F.array_min("distances")
-        segment = F.array_position("distances", gap).cast("int")
-        return self.with_distances(profiles).withColumns({"segment": segment, "gap": gap}).drop("distances")
+        nearest = {"segment": F.array_position("distances", gap), "gap": gap, "moved": gap < _own_distance()}
+        return self.with_distances(profiles).withColumns(nearest).drop("distances")
 
 
 def _own_distance() -> Column:
-    return F.element_at("distances", F.col("segment"))
+    return F.get("distances", F.col("segment").cast("int") - 1)
+
+
+def _owner_profiles(df: DataFrame, owner: str, item: str) -> DataFrame:
+    """Per owner: ``row_count``, the sparse ``profile``, its squared ``norm`` and a ``segment`` yet to be set."""
+    counts = df.where(all_present(owner, item)).groupBy(owner, F.col(item).cast("string").alias("item")).count()
+    return (
+        counts.groupBy(owner)
+        .agg(F.sum("count").alias("row_count"), F.sort_array(F.collect_list(F.struct("item", "count"))).alias("mix"))
+        .selectExpr(owner, "row_count", "transform(mix, m -> struct(m.item, m.count / row_count AS share)) AS profile")
+        .withColumn("norm", F.expr("aggregate(profile, 0d, (norm, e) -> norm + e.share * e.share)"))
+        .withColumn("segment", F.lit(None).cast("int"))
+    )
 
 
 def _fill_empty(assigned: DataFrame, empty: list[int]) -> DataFrame:
@@ -87,44 +98,48 @@ def _fill_empty(assigned: DataFrame, empty: list[int]) -> DataFrame:
     return assigned.withColumn("segment", F.coalesce(*moves, "segment"))
 
 
+def _settle(profiles: DataFrame, count: int, tolerance: float, few_items: bool) -> tuple[_Centers, _Centers]:
+    """Lloyd's iteration. Returns the centers that define the segments, and the means of those segments."""
+
+    def means_of(assigned: DataFrame) -> _Centers:
+        return _Centers(assigned, count, few_items)
+
+    seeds = top_with_place(profiles, [F.desc("weight"), F.xxhash64("profile")], count).select("profile", "place")
+    centers = means_of(
+        profiles.join(seeds, "profile", "left").withColumns({"segment": F.col("place"), "moved": F.lit(False)})
+    )
+    means = means_of(centers.assign(profiles))
+    for _ in range(_MAX_ITERATIONS):
+        if means.empty_segments:
+            centers = means_of(_fill_empty(centers.assign(profiles), means.empty_segments))
+            means = means_of(centers.assign(profiles))
+            continue
+        following = means_of(means.assign(centers.assign(profiles)))
+        if following.moved_share <= tolerance:
+            return centers, means
+        centers, means = means, following
+    raise RuntimeError(f"The segments did not settle within {_MAX_ITERATIONS} iterations.")
+
+
 def segment_by_mix(
     df: DataFrame, owner: str, item: str, segments: int, tolerance: float = 0.01, few_items: int = 256
 ) -> DataFrame:
     """Per owner: ``row_count``, a ``segment`` from 1, and the ``distance`` to the mean profile of that segment.
 
-    An owner's profile is the share of their rows in each item. Owners with equal profiles are clustered as one
-    weighted point, starting from the most common profiles. Lloyd's iteration stops once every segment is in
-    use and at most ``tolerance`` of the owners have another center nearer than their own.
+    An owner's profile is the share of their rows in each item; it is built from counts, so its size is bounded by
+    the number of items however many rows the owner has. Owners with equal profiles are clustered as one weighted
+    point, starting from the most common profiles. The iteration stops once every segment is in use and at most
+    ``tolerance`` of the owners have another center nearer than their own.
     """
-    counts = df.where(all_present(owner, item)).groupBy(owner, F.col(item).cast("string").alias("item")).count()
-    shares = F.expr("transform(counts, c -> named_struct('item', c.item, 'share', c.count / row_count))")
-    owners = materialize(
-        counts.groupBy(owner)
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.sort_array(F.collect_list(F.struct("item", "count"))).alias("counts"),
-        )
-        .select(owner, "row_count", shares.alias("profile"))
-    )
+    owners = materialize(_owner_profiles(df, owner, item))
     profiles, measured = materialize_and_measure(
-        owners.groupBy("profile").agg(F.count("*").alias("weight")), profiles=F.count("*")
+        owners.groupBy("profile", "norm", "segment").agg(F.count("*").alias("weight")), profiles=F.count("*")
     )
-    count = min(segments, measured["profiles"])
-    if count == 0:
-        return owners.select(owner, "row_count", F.lit(1).alias("segment"), F.lit(0.0).alias("distance"))
-    are_few = profiles.select(F.explode("profile.item")).distinct().count() <= few_items
-
-    seeds = top_with_place(profiles, [F.desc("weight"), F.xxhash64("profile")], count)
-    centers = _Centers(seeds.withColumnRenamed("place", "segment"), count, are_few)
-    would_move = F.when(_own_distance() > F.array_min("distances"), F.col("weight")).otherwise(0)
-    for _ in range(_MAX_ITERATIONS):
-        assigned = centers.assign(profiles)
-        means = _Centers(assigned, count, are_few)
-        if means.empty_segments:
-            means = _Centers(_fill_empty(assigned, means.empty_segments), count, are_few)
-        elif means.with_distances(assigned).agg(F.sum(would_move) / F.sum("weight")).first()[0] <= tolerance:
-            distance = F.when(_own_distance() > _ROUNDING_NOISE, F.sqrt(_own_distance())).otherwise(0.0)
-            placed = means.with_distances(centers.assign(owners))
-            return placed.select(owner, "row_count", "segment", distance.alias("distance"))
-        centers = means
-    raise RuntimeError(f"The segments did not settle within {_MAX_ITERATIONS} iterations.")
+    if not measured["profiles"]:
+        return owners.select(owner, "row_count", "segment", F.lit(0.0).alias("distance"))
+
+    items = profiles.select(F.explode("profile.item")).distinct().count()
+    centers, means = _settle(profiles, min(segments, measured["profiles"]), tolerance, items <= few_items)
+    distance = F.when(_own_distance() > _ROUNDING_NOISE, F.sqrt(_own_distance())).otherwise(0.0)
+    placed = means.with_distances(centers.assign(owners))
+    return placed.select(owner, "row_count", F.col("segment").cast("int"), distance.alias("distance"))

@@ -38,13 +38,14 @@ def version_history(base: DataFrame, changes: DataFrame, tracked: Sequence[str])
     never = F.lit(None).cast(changes.schema["changed_at"].dataType)
     values = F.struct(*tracked)
 
-    # An event's state is the tracked values after it, or null if the row is gone.
-    events = changes.select(
-        "id", "change_id", "changed_at", F.when(F.col("op") != DELETE, values).alias("state")
-    ).unionByName(changed.attach(base, "semi").select("id", values.alias("state")), allowMissingColumns=True)
+    # An event's state is the tracked values after it, or null if the row is gone. Copies of a change are merged
+    # before the sort, which could not cut between them.
+    state = F.when(F.col("op") != DELETE, values).alias("state")
+    events = changes.select("id", "change_id", "changed_at", state).distinct()
+    beginnings = changed.attach(base, "semi").select("id", values.alias("state"))
+    events = materialize(events.unionByName(beginnings, allowMissingColumns=True))
     events = sort_into_slices(events, ["id", F.asc_nulls_first("change_id")])
 
-    # A copy of a change has its original's state, so it drops out here with the changes that change nothing.
     turns = materialize(
         with_previous(events, "before", "state", ["id"])
         .where(~F.col("state").eqNullSafe(F.col("before")))

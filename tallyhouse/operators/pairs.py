@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.nulls import all_present
 from tallyhouse.operators.join_size import key_counts
 from tallyhouse.operators.lookup import Lookup
-from tallyhouse.scratch import materialize_and_measure
+from tallyhouse.scratch import materialize, materialize_and_measure
 from tallyhouse.session import shuffle_partitions
 
 
@@ -29,7 +29,7 @@ def matching_pairs(df: DataFrame, keys: Sequence[str], identity: str, tile_rows:
         .where(F.col("row_count") > 1)
         .select(*keys, F.ceil(F.col("row_count") / tile_rows).alias("_tiles"))
     )
-    members = Lookup(tiles, keys).attach(df, "inner")
+    members = materialize(Lookup(tiles, keys).attach(df, "inner"))
     row = F.struct(identity, *[name for name in df.columns if name != identity and name not in keys])
     own = F.pmod(F.xxhash64(identity), F.col("_tiles"))
     meeting = [*keys, "_low", "_high"]

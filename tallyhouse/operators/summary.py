@@ -20,13 +20,22 @@ class Summary:
     keys: tuple[str, ...]
     measures: Mapping[str, str]
 
-    def of(self, rows: DataFrame) -> DataFrame:
-        """The summary of ``rows``."""
+    def _figures(self) -> list[Column]:
         figures = [F.count("*").alias("row_count")]
         for name, expression in self.measures.items():
             value = F.expr(expression)
             figures += [F.count(value).alias(f"{name}_count"), F.sum(value).alias(f"{name}_sum")]
-        return rows.groupBy(*self.keys).agg(*figures)
+        return figures
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The summary of ``rows``."""
+        return rows.groupBy(*self.keys).agg(*self._figures())
+
+    def by_each_key(self, rows: DataFrame) -> DataFrame:
+        """The figures for each key by itself, in one scan: ``key`` is its name and ``label`` its value as text."""
+        labels = F.posexplode(F.array(*[F.col(key).cast("string") for key in self.keys])).alias("key", "label")
+        figures = rows.select("*", labels).groupBy("key", "label").agg(*self._figures())
+        return figures.withColumn("key", F.get(F.lit(list(self.keys)), "key"))
 
     def roll_up(self, summary: DataFrame, *keys: str) -> DataFrame:
         """The same figures, in the same types, for the coarser groups of ``keys``."""

@@ -8,7 +8,6 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import VerificationError
 from tallyhouse.functions.measures import rounded_mean
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.stacking import stack
@@ -160,7 +159,6 @@ def generate_load_report(
     files = Store(spark, csv_target)
     loading.generate_orders(spark, source, rows=rows, seed=seed, target=files.path)
     (folder,) = files.current().folders("orders")
-    loaded = replace_from_csv(Store(spark, target), ORDERS, read_csv_lines(spark, folder))[ORDERS.name]
-    if (stored := loaded.count()) != rows:
-        raise VerificationError(f"Generated {rows} orders but loaded {stored}.")
-    return sales.sales_summary("product_category").of(loaded).select("product_category", *sales.sales_figures())
+    loaded = replace_from_csv(Store(spark, target), ORDERS, read_csv_lines(spark, folder), expected_rows=rows)
+    categories = sales.sales_summary("product_category").of(loaded[ORDERS.name])
+    return categories.select("product_category", *sales.sales_figures())

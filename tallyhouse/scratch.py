@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,6 +15,7 @@ from tallyhouse.filesystem import Folder
 from tallyhouse.session import runs_in_one_process
 
 _RUN_FOLDER = f"scratch-{uuid.uuid4().hex}"
+_passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,13 +41,27 @@ def run_folder(spark: SparkSession) -> str:
     return Folder(spark, shared_folder(spark)).make(_RUN_FOLDER, remove_on_exit=True)
 
 
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[str]:
+    """A new folder that takes the block's intermediate tables, and is removed with them when the block ends.
+
+    This is for steps whose results are all published by then. A stream would otherwise pile them up for good.
+    """
+    with Folder(spark, run_folder(spark)).passing_subfolder() as folder:
+        outer = _passing_folder.set(folder)
+        try:
+            yield folder
+        finally:
+            _passing_folder.reset(outer)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table and read it back.
 
     This cuts the lineage, lets later steps prune columns, and gives the planner the true size of the result.
     """
     spark = df.sparkSession
-    path = f"{run_folder(spark)}/{uuid.uuid4().hex}"
+    path = f"{_passing_folder.get() or run_folder(spark)}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -49,10 +49,13 @@ class Database:
         """
         if not runs_in_one_process(spark):
             raise RuntimeError("Name a database that every executor can reach.")
-        folder = urlparse(run_folder(spark)).path
-        system_properties = spark._jvm.java.lang.System.getProperties()
-        system_properties.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-        return cls(f"jdbc:derby:{folder}/derby;create=true", {"user": f"run_{uuid.uuid4().hex}"})
+        folder = urlparse(run_folder(spark))
+        location = "memory:tallyhouse"
+        if folder.scheme == "file":
+            location = f"{folder.path}/derby"
+            spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{location}.log")
+        # Derby gives each user a schema of their own.
+        return cls(f"jdbc:derby:{location};create=true", {"user": f"run_{uuid.uuid4().hex}"})
 
     def read(self, spark: SparkSession, table: str, key: str = "id") -> DataFrame:
         """The whole table with its stored types, read in ranges of the integer column ``key``.

@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+_MIN_BUCKET_ROWS = 20_000
+_MAX_BUCKET_ROWS = 4_000_000
+
 
 @dataclass(frozen=True)
 class Layout(ABC):
@@ -93,8 +96,7 @@ class SplitBy(Layout):
 
     @staticmethod
     def _folder_name(value: Column) -> Column:
-        label = F.substring(F.regexp_replace(value, "[^A-Za-z0-9]+", "_"), 1, 24)
-        return F.concat_ws("-", label, F.hex(F.xxhash64(value)))
+        return F.concat_ws("-", F.regexp_extract(value, "[A-Za-z0-9]{1,24}", 0), F.hex(F.xxhash64(value)))
 
     def write(self, df: DataFrame, folder: str) -> None:
         # Rebalancing gives a small value one file, and spreads a hot one over as many tasks as it needs.
@@ -137,6 +139,13 @@ class Bucketed(Layout):
     column: str
     buckets: int
 
+    @classmethod
+    def sized_for(cls, spark: SparkSession, column: str, rows: int) -> Bucketed:
+        """Enough buckets to keep each a task's worth of rows, and to use all cores unless the table is tiny."""
+        for_cores = min(spark.sparkContext.defaultParallelism, rows // _MIN_BUCKET_ROWS)
+        most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        return cls(column, min(max(for_cores, rows // _MAX_BUCKET_ROWS + 1), most))
+
     def write(self, df: DataFrame, folder: str) -> None:
         # This is the bucket that the writer will choose. Rebalancing on it gives an ordinary bucket one file
         # and spreads a hot one over as many tasks as it needs.

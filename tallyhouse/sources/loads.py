@@ -13,7 +13,7 @@ from tallyhouse.operators.lookup import Lookup
 from tallyhouse.operators.ordering import sort_into_slices, with_running_sum
 from tallyhouse.operators.quality import key_census
 from tallyhouse.schemas import CSV_LINES, Table
-from tallyhouse.scratch import materialize_and_measure, observed
+from tallyhouse.scratch import materialize_and_measure, observed, passing_scratch
 from tallyhouse.sources.csv_files import HEADER_LINE, parse_lines, rejection_reasons, route_lines
 from tallyhouse.sources.store import Draft, Release, Store
 
@@ -43,17 +43,24 @@ def replace_table(store: Store, table: Table, rows: DataFrame) -> Release:
     return draft.publish()
 
 
-def replace_from_csv(store: Store, table: Table, lines: DataFrame, keep_origin: bool = False) -> Release:
+def replace_from_csv(
+    store: Store, table: Table, lines: DataFrame, keep_origin: bool = False, expected_rows: int | None = None
+) -> Release:
     """Replace a table by the records of all files that have no bad line.
 
     Ids count from 1 by file name, then line. The other files are reported in the file log and as warnings.
-    With ``keep_origin``, each row also keeps its ``file_name`` and ``line_no``.
+    With ``keep_origin``, each row also keeps its ``file_name`` and ``line_no``. Given ``expected_rows``, any
+    other number of loaded rows fails the load.
     """
     draft = store.draft()
     draft.drop(table.name)
     draft.drop(file_log_name(table))
     draft.notes.pop(table.name, None)
-    return _load(draft, table, lines, ["file_name", "line_no"] if keep_origin else [])
+    with passing_scratch(store.spark):
+        count = _load(draft, table, lines, ["file_name", "line_no"] if keep_origin else [])
+    if expected_rows not in (None, count):
+        raise VerificationError(f"Expected {expected_rows} rows for {table.name} but loaded {count}.")
+    return draft.publish()
 
 
 def append_from_csv(store: Store, table: Table, lines: DataFrame) -> Release:
@@ -63,15 +70,17 @@ def append_from_csv(store: Store, table: Table, lines: DataFrame) -> Release:
     be started again. An aborted file is tried again each time, in case it has been repaired.
     """
     draft = store.draft()
-    if file_log_name(table) in draft:
-        done = draft[file_log_name(table)].where("loaded").select("file_name")
-        lines = Lookup(done, ["file_name"]).attach(lines, "anti")
     stored_columns = draft[table.name].columns if table.name in draft else []
-    return _load(draft, table, lines, stored_columns[len(table.columns) :])
+    with passing_scratch(store.spark):
+        if file_log_name(table) in draft:
+            done = draft[file_log_name(table)].where("loaded").select("file_name")
+            lines = Lookup(done, ["file_name"]).attach(lines, "anti")
+        _load(draft, table, lines, stored_columns[len(table.columns) :])
+    return draft.publish()
 
 
-def _load(draft: Draft, table: Table, lines: DataFrame, origin: list[str]) -> Release:
-    """Two passes over the lines: one to judge and count them, one to write the accepted ones."""
+def _load(draft: Draft, table: Table, lines: DataFrame, origin: list[str]) -> int:
+    """Add the sound files to the draft and return their number of rows. One pass judges, a second writes."""
     last_id = draft.notes.get(table.name, {}).get("last_id", 0)
     lines = lines.withColumn("block", F.shiftright("line_no", _BLOCK_BITS))
     blocks, measured = materialize_and_measure(
@@ -95,7 +104,7 @@ def _load(draft: Draft, table: Table, lines: DataFrame, origin: list[str]) -> Re
         raise VerificationError(f"Expected {count} consecutive ids after {last_id}, but stored {census}.")
     draft.notes[table.name] = {"last_id": last_id + count}
     log.info("Loaded %d rows into %s.", count, table.name)
-    return draft.publish()
+    return count
 
 
 def _judge_blocks(lines: DataFrame, record: StructType) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import DELETE, latest_per_key
 from tallyhouse.operators.summary import Summary
-from tallyhouse.scratch import materialize_and_measure
-from tallyhouse.session import broadcast_limit, shuffle_partitions
+from tallyhouse.scratch import materialize_and_measure, observed, passing_scratch
+from tallyhouse.session import broadcast_limit
 from tallyhouse.sources.layouts import Bucketed
 from tallyhouse.sources.store import Draft, Release, Store
 
@@ -47,7 +47,7 @@ class Mirror:
         if _BASE in draft:
             return
         unchanged = {"last_change_id": F.lit(None).cast("long"), "deleted": F.lit(False)}
-        self._write_base(draft, rows.withColumns(unchanged))
+        self._write_base(draft, rows.withColumns(unchanged), rows.count())
         if self.summary:
             self._write_summary(draft, self.summary.of(draft[_BASE]))
         draft.publish()
@@ -55,23 +55,13 @@ class Mirror:
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of changes; readers see either all of them or none."""
         draft = self.store.draft()
-        base = draft[_BASE]
-        as_rows = changes.withColumns({"last_change_id": F.col("change_id"), "deleted": F.col("op") == DELETE})
-        incoming, measured = materialize_and_measure(
-            latest_per_key(as_rows.select(*base.columns), "id", "last_change_id"), ids=F.count("*")
-        )
-        # Without a summary only rows that were changed before matter, and file statistics skip the others.
-        stored = [base if self.summary else base.where(F.col("last_change_id").isNotNull())]
-        stored += [draft[_UPDATES]] if _UPDATES in draft else []
-        ids = _id_side(incoming, measured["ids"])
-        accepted, measured = materialize_and_measure(
-            _newer_than_stored(incoming, [part.join(ids, "id", "semi") for part in stored]), rows=F.count("*")
-        )
-        if not measured["rows"]:
+        with passing_scratch(self.store.spark):
+            news, seen = observed(self._news(draft, changes), rows=F.count("*"))
+            accepted = draft.append(_UPDATES, news)
+        if not seen.get["rows"]:
             return
 
-        draft.append(_UPDATES, accepted.drop("before"))
-        draft.notes["update_rows"] += measured["rows"]
+        draft.notes["update_rows"] += seen.get["rows"]
         if self.summary:
             removed, added = _live(accepted.select("before.*")), _live(accepted)
             self._write_summary(draft, self.summary.updated(draft[SUMMARY], removed, added))
@@ -82,17 +72,44 @@ class Mirror:
         """The table as last published, with the ``last_change_id`` of each row; null if it never changed."""
         return _live(_latest_rows(self.store.current()))
 
+    def _news(self, draft: Draft, changes: DataFrame) -> DataFrame:
+        """The changes that supersede what is stored, as rows, each with the row it replaces as ``before``."""
+        base = draft[_BASE]
+        as_rows = changes.withColumns({"last_change_id": F.col("change_id"), "deleted": F.col("op") == DELETE})
+        incoming, ids = materialize_and_measure(
+            latest_per_key(as_rows.select(*base.columns), "id", "last_change_id"),
+            count=F.count("*"),
+            low=F.min("id"),
+            high=F.max("id"),
+        )
+        # These conditions reach the file statistics. Without a summary, only rows changed before are of interest.
+        relevant = F.col("id").between(F.lit(ids["low"]), F.lit(ids["high"]))
+        if not self.summary:
+            relevant &= F.col("last_change_id").isNotNull()
+        needed = base.columns if self.summary else ["id", "last_change_id"]
+        touched = [
+            part.where(relevant).select(*needed).join(_id_side(incoming, ids["count"]), "id", "semi")
+            for part in ([base, draft[_UPDATES]] if _UPDATES in draft else [base])
+        ]
+        # In a struct, the null of a row that never changed sorts below every change.
+        before = F.max_by(F.struct(*needed), F.struct("last_change_id")).alias("before")
+        stored = reduce(DataFrame.union, touched).groupBy("id").agg(before)
+        applied = F.col("before.last_change_id")
+        return incoming.join(stored, "id", "left").where(applied.isNull() | (applied < F.col("last_change_id")))
+
     def _tidy(self, draft: Draft) -> None:
-        if draft.notes["update_rows"] > self.fold_share * draft.notes["base_rows"]:
-            self._write_base(draft, _latest_rows(draft))
+        base_rows, update_rows = draft.notes["base_rows"], draft.notes["update_rows"]
+        if update_rows > self.fold_share * base_rows:
+            folded = _latest_rows(draft)
+            self._write_base(draft, folded, folded.count())
         elif len(draft.folders(_UPDATES)) > self.max_update_folders:
             merged = draft.write(_UPDATES, latest_per_key(draft[_UPDATES], "id", "last_change_id"))
             draft.notes["update_rows"] = merged.count()
 
-    def _write_base(self, draft: Draft, rows: DataFrame) -> None:
-        stored = draft.write(_BASE, rows, Bucketed("id", shuffle_partitions(self.store.spark)))
+    def _write_base(self, draft: Draft, rows: DataFrame, count: int) -> None:
+        draft.write(_BASE, rows, Bucketed.sized_for(self.store.spark, "id", count))
         draft.drop(_UPDATES)
-        draft.notes.update(base_rows=stored.count(), update_rows=0)
+        draft.notes.update(base_rows=count, update_rows=0)
 
     def _write_summary(self, draft: Draft, summary: DataFrame) -> None:
         stored = draft.write(SUMMARY, summary)
@@ -110,18 +127,9 @@ def _id_side(rows: DataFrame, count: int) -> DataFrame:
     return rows.select("id").hint("broadcast" if fits else "merge")
 
 
-def _newer_than_stored(incoming: DataFrame, stored: list[DataFrame]) -> DataFrame:
-    """The incoming rows that supersede what is stored, each with the row it replaces as ``before``."""
-    # In a struct, the null of a row that never changed sorts below every change.
-    before = F.max_by(F.struct(*incoming.columns), F.struct("last_change_id")).alias("before")
-    current = reduce(DataFrame.unionByName, stored).groupBy("id").agg(before)
-    applied = F.col("before.last_change_id")
-    return incoming.join(current, "id", "left").where(applied.isNull() | (applied < F.col("last_change_id")))
-
-
 def _latest_rows(release: Release) -> DataFrame:
     if _UPDATES not in release:
         return release[_BASE]
-    updates = release[_UPDATES]
+    updates = release[_UPDATES].drop("before")
     untouched = release[_BASE].join(_id_side(updates, release.notes["update_rows"]), "id", "anti")
     return untouched.unionByName(latest_per_key(updates, "id", "last_change_id"))

@@ -39,8 +39,9 @@ class Store:
 
     def _latest_manifest(self) -> dict[str, Any]:
         name = self.folder.last_match(f"{_RELEASES}/*.json")
-        if name is None:
-            return {"number": 0, "tables": {}, "notes": {}}
+        return self._manifest(name) if name else {"number": 0, "tables": {}, "notes": {}}
+
+    def _manifest(self, name: str) -> dict[str, Any]:
         return json.loads(self.folder.read_text(f"{_RELEASES}/{name}"))
 
     def current(self) -> Release:
@@ -51,6 +52,14 @@ class Store:
         """Begin the next release. It starts out with the tables and notes of the current one."""
         return Draft(self, self._latest_manifest())
 
+    def superseded_folders(self, keep: int = 2) -> list[str]:
+        """The folders that none of the last ``keep`` releases uses any more, for a retention policy to remove."""
+        if keep < 1:
+            raise ValueError("The current release must be kept.")
+        releases = [Release(self, self._manifest(name)) for name in self.folder.matches(f"{_RELEASES}/*.json")]
+        used = [{folder for table in release for folder in release.folders(table)} for release in releases]
+        return sorted(set().union(*used[:-keep]).difference(*used[-keep:]))
+
 
 class Release(Mapping[str, DataFrame]):
     """The tables of a store at one moment, by name. Any job accepts it as its source."""

@@ -9,17 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.filesystem import Folder
 from tallyhouse.schemas import Table
-from tallyhouse.session import session_settings
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import table_path
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -41,11 +33,10 @@ class Pace:
         reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(pattern)
 
-    def run(self, writer: DataStreamWriter, store: Store, large_state: bool = False) -> None:
-        """Run a stream that writes to ``store``. A ``large_state`` is kept in RocksDB instead of on the heap."""
+    def run(self, writer: DataStreamWriter, store: Store) -> None:
+        """Run a stream that writes to ``store``, until it ends or is stopped."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with session_settings(store.spark, _STATE_ON_DISK if large_state else {}):
-            query = writer.option("checkpointLocation", f"{store.path}/_progress").trigger(**trigger).start()
+        query = writer.option("checkpointLocation", f"{store.path}/_progress").trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:

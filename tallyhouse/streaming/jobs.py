@@ -9,16 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.literals import no_rows
 from tallyhouse.functions.measures import AMOUNT_SQL, total_amount
 from tallyhouse.operators.changes import INSERT
-from tallyhouse.operators.lookup import Lookup
 from tallyhouse.operators.summary import Summary
 from tallyhouse.operators.top_k import largest_first, top_with_place
+from tallyhouse.plans.sales import sales_figures, sales_summary
 from tallyhouse.plans.staff import SALARY_SUMMARY, mean_of_department_means
-from tallyhouse.schemas import ORDER_CHANGES, ORDERS, ORDERS_CSV, PEOPLE, PEOPLE_CHANGES, Table
+from tallyhouse.schemas import ORDER_CHANGES, ORDERS, ORDERS_CSV, PEOPLE, PEOPLE_CHANGES
 from tallyhouse.sources.csv_files import route_lines
 from tallyhouse.sources.loads import QUARANTINE
-from tallyhouse.sources.mirror import Mirror
+from tallyhouse.sources.mirror import SUMMARY, Mirror
 from tallyhouse.sources.store import Store, publish
 from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming.feeds import Pace
@@ -26,14 +27,7 @@ from tallyhouse.streaming.feeds import Pace
 _INGESTED = "lines"
 
 
-def _latest(store: Store, name: str, stream: DataFrame) -> DataFrame:
-    """The table as last published, or an empty one like ``stream`` if no file has arrived yet."""
-    release = store.current()
-    return release[name] if name in release else store.spark.createDataFrame([], stream.schema)
-
-
-def _follow(mirror: Mirror, folder: str, feed: Table, pace: Pace) -> None:
-    changes = pace.read(mirror.store.spark, folder, feed)
+def _follow(mirror: Mirror, changes: DataFrame, pace: Pace) -> None:
     pace.run(changes.writeStream.foreachBatch(lambda batch, _: mirror.merge(batch)), mirror.store)
 
 
@@ -43,7 +37,7 @@ def _route_orders(lines: DataFrame) -> DataFrame:
 
 def ingested_tables(store: Store) -> dict[str, DataFrame]:
     """The typed orders and the quarantined lines that :func:`stream_ingest_orders_csv` has committed."""
-    schema = _route_orders(store.spark.createDataFrame([], ORDERS_CSV.schema)).schema
+    schema = _route_orders(no_rows(store.spark, ORDERS_CSV.schema)).schema
     lines = store.spark.read.schema(schema).parquet(f"{store.path}/{_INGESTED}")
     columns = {ORDERS.name: ["file_name", "line_no", *ORDERS.record.names], QUARANTINE.name: QUARANTINE.columns}
     return {name: lines.where(F.col("destination") == name).select(*kept) for name, kept in columns.items()}
@@ -80,7 +74,7 @@ def stream_revenue_by_category(
         )
     )
     pace.run(totals.writeStream.outputMode("complete").foreachBatch(lambda now, _: publish(store, name, now)), store)
-    return _latest(store, name, totals)
+    return store.current().get(name, no_rows(spark, totals.schema))
 
 
 def stream_hourly_sales(
@@ -88,28 +82,19 @@ def stream_hourly_sales(
 ) -> DataFrame:
     """Count and total newly placed orders per hour and category, from a feed with repeats and late rows.
 
-    There is no watermark, since a change counts in its own hour however late it is. The ids of all inserts
-    therefore stay in the state, which is kept on disk.
+    A change counts in its own hour however late it is, so no watermark could ever let its id be forgotten. The
+    counted inserts are therefore kept in a mirror keyed by ``change_id`` rather than in ever-growing stream state.
     """
-    store, name, keys = Store(spark, target), "hourly_sales", ["hour_start", "product_category"]
     # date_trunc would pass through the session's time zone and shift the hours around a clock change.
     midnight = F.col("changed_at").cast("date").cast("timestamp_ntz")
-    hour_start = F.timestamp_add("hour", F.hour("changed_at"), midnight).alias("hour_start")
-    totals = (
-        pace.read(spark, folder, ORDER_CHANGES)
-        .where(F.col("op") == INSERT)
-        .select("change_id", hour_start, "product_category", "price_per_unit", "quantity")
-        .dropDuplicates(["change_id"])
-        .groupBy(*keys)
-        .agg(F.count("*").alias("order_count"), total_amount().alias("total_revenue"))
-    )
-
-    def upsert(changed_hours: DataFrame, _batch_id: int) -> None:
-        changed = Lookup(changed_hours, keys)
-        publish(store, name, changed.attach(_latest(store, name, totals), "anti").unionByName(changed.table))
+    as_sale = {"id": F.col("change_id"), "hour_start": F.timestamp_add("hour", F.hour("changed_at"), midnight)}
+    hourly = sales_summary("hour_start", "product_category")
 
-    pace.run(totals.writeStream.outputMode("update").foreachBatch(upsert), store, large_state=True)
-    return _latest(store, name, totals)
+    mirror = Mirror(Store(spark, target), hourly)
+    no_sales = no_rows(spark, ORDER_CHANGES.schema).withColumns(as_sale)
+    mirror.seed(no_sales.select("id", *hourly.keys, "quantity", "price_per_unit"))
+    _follow(mirror, pace.read(spark, folder, ORDER_CHANGES).where(F.col("op") == INSERT).withColumns(as_sale), pace)
+    return mirror.store.current()[SUMMARY].select(*hourly.keys, *sales_figures()).drop("total_quantity")
 
 
 def stream_sync_people(
@@ -118,7 +103,7 @@ def stream_sync_people(
     """Mirror the staff table by applying its change feed; each row shows the change that last set it."""
     mirror = Mirror(Store(spark, target))
     mirror.seed(read_table(spark, folder, PEOPLE))
-    _follow(mirror, folder, PEOPLE_CHANGES, pace)
+    _follow(mirror, pace.read(spark, folder, PEOPLE_CHANGES), pace)
     return mirror.rows()
 
 
@@ -134,7 +119,7 @@ def stream_top_customers(
     spending = Summary(("customer_name",), {"spending": AMOUNT_SQL})
     mirror = Mirror(Store(spark, target), spending, {"top_customers": leaders})
     mirror.seed(read_table(spark, folder, ORDERS).select("id", "customer_name", "quantity", "price_per_unit"))
-    _follow(mirror, folder, ORDER_CHANGES, pace)
+    _follow(mirror, pace.read(spark, folder, ORDER_CHANGES), pace)
     return mirror.store.current()["top_customers"]
 
 
@@ -150,5 +135,5 @@ def stream_country_pairs(
 
     mirror = Mirror(Store(spark, target), SALARY_SUMMARY, {"country_pairs": countries})
     mirror.seed(read_table(spark, folder, PEOPLE).select("id", "country", "department", "salary"))
-    _follow(mirror, folder, PEOPLE_CHANGES, pace)
+    _follow(mirror, pace.read(spark, folder, PEOPLE_CHANGES), pace)
     return mirror.store.current()["country_pairs"]

@@ -13,8 +13,8 @@ from tallyhouse.sources.mirror import SUMMARY, Mirror
 from tallyhouse.sources.store import Store
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.datasets import awkward_tables, change, frame, person
+from tests.explaining import plan_of
 from tests.failures import Stopped, stopping_before_publish
-from tests.plans import plan_of
 
 BASE, CHANGES = (awkward_tables()[table] for table in (PEOPLE, PEOPLE_CHANGES))
 

@@ -122,3 +122,9 @@ def test_the_stored_sample_is_the_rows_with_the_smallest_draws(spark, many_keys,
     by_draw = values_by_group(people.orderBy(Draws(9).fraction("sample")), "department", "id")
     expected = [(id,) for ids in by_draw.values() for id in ids[:50]]
     assert_same_rows(Store(spark, tmp_path).current()["salary_sample"].select("id"), expected)
+
+
+def test_sketching_leaves_the_session_settings_alone(spark, blank):
+    before = spark.conf.getAll
+    estimates.approx_distinct_customers(spark, blank)
+    assert spark.conf.getAll == before

@@ -21,7 +21,7 @@ from tallyhouse.operators.summary import Summary
 from tallyhouse.session import broadcast_limit, session_settings
 from tests.comparing import assert_same_rows
 from tests.datasets import INT_MAX, INT_MIN
-from tests.plans import final_plan_of, plan_of
+from tests.explaining import final_plan_of, plan_of
 
 
 @pytest.fixture

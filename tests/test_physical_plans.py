@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyhouse.catalog import JOBS
-from tests.plans import plan_of
+from tests.explaining import plan_of
 
 
 @pytest.fixture

@@ -22,7 +22,7 @@ from tallyhouse.sources.store import Store, publish
 from tallyhouse.sources.tables import read_table
 from tests.comparing import assert_same_rows
 from tests.datasets import ODD_TEXTS
-from tests.plans import plan_of
+from tests.explaining import plan_of
 
 
 def files_of(store: Store, table: str) -> list[Path]:
@@ -41,6 +41,17 @@ def test_a_draft_is_invisible_until_it_is_published(spark, tmp_path):
     assert (store.current()["numbers"].count(), old.count()) == (7, 3)
 
 
+def test_superseded_folders_are_those_that_recent_releases_do_not_use(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    publish(store, "constant", spark.range(1))
+    folders = []
+    for count in range(3):
+        publish(store, "numbers", spark.range(count))
+        folders += store.current().folders("numbers")
+    assert store.superseded_folders(keep=1) == sorted(folders[:2])
+    assert store.superseded_folders(keep=2) == folders[:1]
+
+
 def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
     store = Store(spark, tmp_path)
     publish(store, "numbers", spark.range(3))
@@ -161,8 +172,21 @@ def test_cached_reports_read_the_source_once_and_release_it(spark, small):
     assert totals == {orders.count()} == {rows_read.value}
     assert "InMemoryTableScan" not in plan_of(reports["country"].select("label"))
 
+    together = warehouse.cached_reports(spark, {ORDERS.name: counted})
+    assert together.collect() and together.count()
+    assert rows_read.value == 2 * orders.count()
+
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in scratch.materialize(spark.range(3)).inputFiles())
     assert shared in Store(spark).path
+
+
+def test_passing_scratch_removes_only_the_tables_of_its_own_block(spark):
+    before = scratch.materialize(spark.range(3))
+    with scratch.passing_scratch(spark):
+        inside = scratch.materialize(spark.range(4)).inputFiles()
+    after = scratch.materialize(spark.range(5))
+    assert not any(Path(urlparse(path).path).exists() for path in inside)
+    assert (before.count(), after.count()) == (3, 5)

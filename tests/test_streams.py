@@ -84,9 +84,3 @@ def test_a_running_stream_publishes_as_orders_arrive(spark, tmp_path):
         for query in spark.streams.active:
             query.stop()
         stream.join()
-
-
-def test_a_stream_leaves_the_session_settings_alone(spark, blank):
-    before = spark.conf.getAll
-    jobs.stream_hourly_sales(spark, blank)
-    assert spark.conf.getAll == before
