@@ -30,7 +30,10 @@ def raw_fields(line: Column) -> Column:
 
 
 def is_whole_record(line: Column, fields: Column, width: int) -> Column:
-    """Whether ``fields``, taken from :func:`raw_fields`, are ``width`` in number and make up the line."""
+    """Whether ``fields``, taken from :func:`raw_fields`, are ``width`` in number and make up the line.
+
+    A line that is not valid UTF-8 fails too, since splitting it replaces the invalid bytes.
+    """
     return (F.size(fields) == width) & (F.array_join(fields, ",") == line)
 
 

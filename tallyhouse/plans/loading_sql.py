@@ -58,6 +58,8 @@ LOAD_ORDERS_CSV = f"SELECT * EXCLUDE (file_name, line_no) FROM ({LOADED_ORDERS_W
 
 TABLE_REPLACE = "SELECT * FROM people_big"
 
+SERIAL_ID = "SELECT row_number() OVER (ORDER BY id) AS id, id AS source_id, * EXCLUDE (id) FROM orders_big"
+
 APPEND_PEOPLE_CSV = f"""
     SELECT * FROM people_big
     UNION ALL

@@ -13,7 +13,6 @@ from tallyhouse.schemas import CSV_LINES
 from tallyhouse.scratch import materialize_and_measure
 
 HEADER_LINE = 1
-BAD_FIELDS = "fields"
 _MAX_LINES_PER_RECORD = 100_000
 
 
@@ -73,11 +72,6 @@ def _join_quoted_line_breaks(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("record").isNull()).select(*CSV_LINES.fieldNames()).unionByName(joined)
 
 
-def rejection_reasons(record: StructType) -> list[str]:
-    """Every ``reason`` that :func:`parse_lines` can give, in the order in which they are tried."""
-    return [BAD_FIELDS, *[field.name for field in record if not isinstance(field.dataType, StringType)]]
-
-
 def parse_lines(lines: DataFrame, record: StructType) -> DataFrame:
     """Add the typed columns of ``record`` to each line, and a ``reason`` that is null if the line is valid.
 
@@ -89,9 +83,10 @@ def parse_lines(lines: DataFrame, record: StructType) -> DataFrame:
     """
     line, fields = F.col("line_text"), F.col("_fields")
     texts = {field.name: f"_text_{index}" for index, field in enumerate(record)}
-    failures = [F.when(~is_whole_record(line, fields, len(record)), BAD_FIELDS)] + [
-        F.when(F.col(texts[name]).isNotNull() & F.col(name).isNull(), name)
-        for name in rejection_reasons(record)[1:]
+    failures = [F.when(~is_whole_record(line, fields, len(record)), "fields")] + [
+        F.when(F.col(texts[field.name]).isNotNull() & F.col(field.name).isNull(), field.name)
+        for field in record
+        if not isinstance(field.dataType, StringType)
     ]
     return (
         lines.withColumn("_fields", raw_fields(line))

@@ -11,6 +11,7 @@ from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import IntegralType, StructField
 
 from tallyhouse.errors import VerificationError
 from tallyhouse.scratch import run_folder
@@ -28,6 +29,10 @@ class _KeyRange(NamedTuple):
     rows: int
 
 
+def _is_whole_number(column: StructField) -> bool:
+    return isinstance(column.dataType, IntegralType) or getattr(column.dataType, "scale", None) == 0
+
+
 @dataclass(frozen=True)
 class Database:
     """How to reach a database, and how many connections it may be asked to serve at once.
@@ -61,14 +66,14 @@ class Database:
         """The whole table with its stored types, read in ranges of the integer column ``key``.
 
         The ranges hold about equally many rows however the keys are spread, and the outer two are open, so
-        that each row falls into exactly one. A table without that column is read over one connection.
+        that each row falls into exactly one. A table without such a column is read over one connection.
         """
         options = {**self.properties, "fetchsize": str(self.batch_rows)}
         if self._is_derby:
             # Derby cannot compare the type in which it keeps text of unlimited length.
             options["pushDownPredicate"] = "false"
         whole = spark.read.jdbc(self.url, table, properties=options)
-        stored_key = next((name for name in whole.columns if name.lower() == key.lower()), None)
+        stored_key = {item.name.lower(): item.name for item in whole.schema if _is_whole_number(item)}.get(key.lower())
         if stored_key is None or self.connections == 1:
             return whole
         column = self._dialect(spark).quoteIdentifier(stored_key)

@@ -14,7 +14,7 @@ from tallyhouse.operators.ordering import sort_into_slices, with_running_sum
 from tallyhouse.operators.quality import key_census
 from tallyhouse.schemas import CSV_LINES, Table
 from tallyhouse.scratch import materialize_and_measure, observed, passing_scratch
-from tallyhouse.sources.csv_files import HEADER_LINE, parse_lines, rejection_reasons, route_lines
+from tallyhouse.sources.csv_files import HEADER_LINE, parse_lines, route_lines
 from tallyhouse.sources.store import Draft, Release, Store
 
 log = logging.getLogger(__name__)
@@ -27,7 +27,7 @@ _ABORTED_FILES_LOGGED = 20
 
 
 def file_log_name(table: Table) -> str:
-    """The store table with one row per file and load: its records, or its first bad line and the reason."""
+    """The store table with one row per file and load: whether it was loaded, and else its first bad line."""
     return f"{table.name}_files"
 
 
@@ -87,18 +87,19 @@ def _load(draft: Draft, table: Table, lines: DataFrame, origin: list[str]) -> in
         _judge_blocks(lines, table.record), gaps=F.bool_or(F.expr("last_line - first_line + 1 > records"))
     )
     verdicts, totals = observed(
-        _judge_files(blocks, table.record).withColumn("release", F.lit(draft.number + 1)),
+        _judge_files(blocks).withColumn("release", F.lit(draft.number + 1)),
         records=F.coalesce(F.sum(F.when(F.col("loaded"), F.col("records"))), F.lit(0)),
         aborted=F.count_if(~F.col("loaded")),
     )
     files = draft.append(file_log_name(table), verdicts)
     _warn_of_aborted(files, totals.get["aborted"])
+    count = totals.get["records"]
+    if not count and table.name in draft:
+        return 0
 
     accepted = blocks.join(files.where("loaded"), "file_name", "semi")
     numbered = _with_serial_id(lines, accepted, last_id, has_gaps=bool(measured["gaps"]))
     stored = draft.append(table.name, parse_lines(numbered, table.record).select(*table.columns, *origin))
-
-    count = totals.get["records"]
     census = key_census(stored, "id")
     if not census.is_run_of(count, first=last_id + 1):
         raise VerificationError(f"Expected {count} consecutive ids after {last_id}, but stored {census}.")
@@ -108,39 +109,37 @@ def _load(draft: Draft, table: Table, lines: DataFrame, origin: list[str]) -> in
 
 
 def _judge_blocks(lines: DataFrame, record: StructType) -> DataFrame:
-    record_line = F.when(F.col("line_no") != HEADER_LINE, F.col("line_no"))
-    bad_line = F.when(F.col("reason").isNotNull(), record_line)
-    # With a number in place of the reason's text, Spark can aggregate by hashing instead of sorting.
-    reason_code = F.array_position(F.lit(rejection_reasons(record)), F.col("reason"))
+    is_record = F.col("line_no") != HEADER_LINE
+    fault = F.when(is_record & F.col("reason").isNotNull(), F.struct("line_no", "line_text", "reason"))
     return (
         parse_lines(lines, record)
+        .select("file_name", "block", F.when(is_record, F.col("line_no")).alias("line_no"), fault.alias("fault"))
         .groupBy("file_name", "block")
         .agg(
-            F.count(record_line).alias("records"),
-            F.min(record_line).alias("first_line"),
-            F.max(record_line).alias("last_line"),
-            F.count(bad_line).alias("bad_lines"),
-            F.min(bad_line).alias("first_bad_line"),
-            F.min_by(reason_code, bad_line).cast("int").alias("reason_code"),
+            F.count("line_no").alias("records"),
+            F.min("line_no").alias("first_line"),
+            F.max("line_no").alias("last_line"),
+            F.count("fault").alias("bad_lines"),
+            F.min("fault").alias("first_bad"),
         )
     )
 
 
-def _judge_files(blocks: DataFrame, record: StructType) -> DataFrame:
-    first_reason = F.get(F.lit(rejection_reasons(record)), F.min_by("reason_code", "first_bad_line") - 1)
+def _judge_files(blocks: DataFrame) -> DataFrame:
     return blocks.groupBy("file_name").agg(
         (F.sum("bad_lines") == 0).alias("loaded"),
         F.sum("records").alias("records"),
         F.sum("bad_lines").alias("bad_lines"),
-        F.min("first_bad_line").alias("first_bad_line"),
-        first_reason.alias("reason"),
+        F.min("first_bad").alias("first_bad"),
     )
 
 
 def _warn_of_aborted(files: DataFrame, aborted: int) -> None:
+    """The text of a line may be personal data, so it goes to the file log only."""
     if aborted:
-        first = files.where(~F.col("loaded")).orderBy("file_name").take(_ABORTED_FILES_LOGGED)
-        named = "; ".join(f"{row.file_name} at line {row.first_bad_line} ({row.reason})" for row in first)
+        faults = files.where(~F.col("loaded")).select("file_name", "first_bad.line_no", "first_bad.reason")
+        first = faults.orderBy("file_name").take(_ABORTED_FILES_LOGGED)
+        named = "; ".join(f"{name} at line {line_no} ({reason})" for name, line_no, reason in first)
         log.warning("Aborted %d files, all listed in the file log: %s", aborted, named)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import copy
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Mapping
 from typing import Any
@@ -21,6 +22,8 @@ from tallyhouse.filesystem import Folder
 from tallyhouse.scratch import output_folder
 from tallyhouse.sources.layouts import Layout, Parquet, layout_from_json
 
+log = logging.getLogger(__name__)
+
 _RELEASES = "_releases"
 
 
@@ -130,6 +133,7 @@ class Draft(Release):
             self.store.folder.create_text(f"{_RELEASES}/{self.number + 1:012d}.json", json.dumps(manifest))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"Another run has published to {self.store.path}.") from error
+        log.info("Published release %d of %s.", manifest["number"], self.store.path)
         return Release(self.store, copy.deepcopy(manifest))
 
 

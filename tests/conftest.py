@@ -15,7 +15,8 @@ from tests import datasets
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = start_session(
-        "local[*]",
+        # As on a cluster, a failed task gets another attempt.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

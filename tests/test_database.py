@@ -37,9 +37,13 @@ def test_readers_get_even_shares_however_the_ids_are_spread(spark, database, ids
     assert len(shares) == database.connections and max(shares) < 1.5 * len(ids) / len(shares)
 
 
-def test_a_table_without_the_key_is_read_whole(spark, database):
-    database.replace(spark.range(5).toDF("slot"), "slots", key=None)
-    assert database.read(spark, "slots").count() == 5
+@pytest.mark.parametrize(
+    ("column", "readers"), [("id AS slot", 1), ("'x' || id AS id", 1), ("cast(id AS decimal(19,0)) AS ID", 8)]
+)
+def test_only_a_whole_number_key_is_used_to_spread_the_read(spark, database, column, readers):
+    database.replace(spark.range(2000).selectExpr(column), "slots", key=None)
+    read = database.read(spark, "slots")
+    assert (read.count(), read.select(F.spark_partition_id()).distinct().count()) == (2000, readers)
 
 
 def test_writing_again_replaces_the_table(spark, database, blank, awkward):

@@ -86,7 +86,7 @@ def test_an_aborted_file_is_reported_with_its_first_bad_line(spark, tmp_path, ca
     assert salaries(loading.load_people_csv(spark, source(spark, people_csv=lines), target=tmp_path)) == [(1, 3)]
     assert_same_rows(
         Store(spark, tmp_path).current()[loads.file_log_name(PEOPLE)],
-        [("bad.csv", False, 4, 2, 3, "salary", 1), ("ok.csv", True, 1, 0, None, None, 1)],
+        [("bad.csv", False, 4, 2, (3, line_with("oops"), "salary"), 1), ("ok.csv", True, 1, 0, None, 1)],
     )
     assert "bad.csv at line 3 (salary)" in caplog.text
 
