@@ -9,6 +9,7 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.scratch import materialize
 
 _NOTHING_DELETED = 0
+_SHORT_FORM = 64
 
 
 def plain_form(name: Column) -> Column:
@@ -21,6 +22,35 @@ def _remainder() -> Column:
     return F.expr("concat(left(form, position - 1), substr(form, position + 1))")
 
 
+def _positions_to_try(forms: DataFrame) -> DataFrame:
+    """Each form with every ``position`` at which an edit could separate it from another, and with position 0.
+
+    Building a remainder takes as long as the form is, so trying all positions of a long form would be quadratic.
+    It is cut into stretches of about the square root of its length instead. An edit can only lie in a stretch
+    outside which the form agrees with another of the same length or of one less.
+    """
+    stretches = (
+        forms.selectExpr("node", "form", "explode(array(length(form), length(form) + 1)) AS n")
+        .where(F.col("n") > _SHORT_FORM)
+        .selectExpr("*", "explode(sequence(1, n, int(sqrt(n)))) AS first")
+        .selectExpr("*", "least(first + int(sqrt(n)) - 1, n) AS last")
+        .selectExpr(
+            "if(n = length(form), node, null) AS node",
+            "first",
+            "last",
+            "xxhash64(n, first, left(form, first - 1), right(form, n - last)) AS outside",
+        )
+    )
+    shared = stretches.groupBy("outside").count().where(F.col("count") > 1)
+    in_long_forms = stretches.join(shared, "outside", "semi").join(forms.where(F.length("form") > _SHORT_FORM), "node")
+    last = F.when(F.length("form") <= _SHORT_FORM, F.length("form")).otherwise(_NOTHING_DELETED)
+    return (
+        forms.select("node", "form", F.lit(_NOTHING_DELETED).alias("first"), last.alias("last"))
+        .unionByName(in_long_forms.drop("outside"))
+        .select("node", "form", F.explode(F.sequence("first", "last")).alias("position"))
+    )
+
+
 def one_edit_links(forms: DataFrame) -> DataFrame:
     """Edges ``a``, ``b`` between the ``node`` ids of different ``form`` texts that lie one edit apart.
 
@@ -32,10 +62,10 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
 
     The one large shuffle carries hashes of the remainders. Those that meet are then compared as texts.
     """
-    filed = forms.withColumn("position", F.explode(F.sequence(F.lit(_NOTHING_DELETED), F.length("form"))))
     under_hash = Window.partitionBy("hash")
     met = (
-        filed.select("node", "position", F.xxhash64(_remainder()).alias("hash"))
+        _positions_to_try(forms)
+        .select("node", "position", F.xxhash64(_remainder()).alias("hash"))
         .withColumn("shared", F.min("node").over(under_hash) < F.max("node").over(under_hash))
         .where("shared")
         .join(forms, "node")

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,9 +16,6 @@ from tallyhouse.session import broadcast_limit
 from tallyhouse.sources.layouts import Bucketed
 from tallyhouse.sources.store import Draft, Release, Store
 
-SUMMARY = "summary"
-_BASE = "base"
-_UPDATES = "updates"
 _BROADCAST_BYTES_PER_ID = 16
 
 
@@ -26,61 +23,80 @@ _BROADCAST_BYTES_PER_ID = 16
 class Mirror:
     """Merges changes into a stored table without rewriting or shuffling the rows that they leave alone.
 
-    The copy is a ``base`` bucketed by id, plus the ``updates`` accepted since. A merge appends to the updates;
-    they are folded into the base once they number more than ``fold_share`` of its rows. Every row carries its
+    The copy is a base bucketed by id, plus the updates accepted since. A merge appends to the updates; they are
+    folded into the base once they number more than ``fold_share`` of its rows. Every row carries its
     ``last_change_id`` and a deleted row stays as a marker, so a change that is older or already applied has no
     effect. That makes a merge safe to repeat, and the order of deliveries irrelevant.
 
-    A ``summary`` is adjusted by the rows that each merge removes and adds. ``reports`` are tables derived from
-    the summary. All of these are published together with the rows.
+    A ``summary`` is adjusted by the rows that each merge removes and adds, and a ``report`` is derived from the
+    summary. Both are published together with the rows. The store's tables for all of this begin with ``name``,
+    which by itself names the report.
     """
 
     store: Store
+    name: str
     summary: Summary | None = None
-    reports: Mapping[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
+    report: Callable[[DataFrame], DataFrame] | None = None
     fold_share: float = 0.5
     max_update_folders: int = 32
 
     def seed(self, rows: DataFrame) -> None:
-        """Store the table's first state, unless the store holds a copy already."""
+        """Store the table's first state, unless the store holds this mirror already."""
         draft = self.store.draft()
-        if _BASE in draft:
+        if self._base in draft:
             return
         unchanged = {"last_change_id": F.lit(None).cast("long"), "deleted": F.lit(False)}
-        self._write_base(draft, rows.withColumns(unchanged), rows.count())
+        self._write_base(draft, rows.withColumns(unchanged))
         if self.summary:
-            self._write_summary(draft, self.summary.of(draft[_BASE]))
+            self._write_summary(draft, self.summary.of(draft[self._base]))
         draft.publish()
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of changes; readers see either all of them or none."""
         draft = self.store.draft()
         with passing_scratch(self.store.spark):
-            news, seen = observed(self._news(draft, changes), rows=F.count("*"))
-            accepted = draft.append(_UPDATES, news)
+            superseding, seen = observed(self._superseding(draft, changes), rows=F.count("*"))
+            accepted = draft.append(self._updates, superseding)
         if not seen.get["rows"]:
             return
 
-        draft.notes["update_rows"] += seen.get["rows"]
+        draft.notes[self.name]["update_rows"] += seen.get["rows"]
         if self.summary:
             removed, added = _live(accepted.select("before.*")), _live(accepted)
-            self._write_summary(draft, self.summary.updated(draft[SUMMARY], removed, added))
+            self._write_summary(draft, self.summary.updated(draft[self._summary], removed, added))
         self._tidy(draft)
         draft.publish()
 
-    def rows(self) -> DataFrame:
+    def current_rows(self) -> DataFrame:
         """The table as last published, with the ``last_change_id`` of each row; null if it never changed."""
-        return _live(_latest_rows(self.store.current()))
+        return _live(self._latest_rows(self.store.current()))
 
-    def _news(self, draft: Draft, changes: DataFrame) -> DataFrame:
-        """The changes that supersede what is stored, as rows, each with the row it replaces as ``before``."""
-        base = draft[_BASE]
+    def current_summary(self) -> DataFrame:
+        """The summary as last published."""
+        return self.store.current()[self._summary]
+
+    def current_report(self) -> DataFrame:
+        """The report as last published."""
+        return self.store.current()[self.name]
+
+    @property
+    def _base(self) -> str:
+        return f"{self.name}_base"
+
+    @property
+    def _updates(self) -> str:
+        return f"{self.name}_updates"
+
+    @property
+    def _summary(self) -> str:
+        return f"{self.name}_summary"
+
+    def _superseding(self, draft: Draft, changes: DataFrame) -> DataFrame:
+        """The changes that are newer than what is stored, as rows, each with the row it replaces as ``before``."""
+        base = draft[self._base]
         as_rows = changes.withColumns({"last_change_id": F.col("change_id"), "deleted": F.col("op") == DELETE})
         incoming, ids = materialize_and_measure(
-            latest_per_key(as_rows.select(*base.columns), "id", "last_change_id"),
-            count=F.count("*"),
-            low=F.min("id"),
-            high=F.max("id"),
+            _latest(as_rows.select(*base.columns)), count=F.count("*"), low=F.min("id"), high=F.max("id")
         )
         # These conditions reach the file statistics. Without a summary, only rows changed before are of interest.
         relevant = F.col("id").between(F.lit(ids["low"]), F.lit(ids["high"]))
@@ -89,7 +105,7 @@ class Mirror:
         needed = base.columns if self.summary else ["id", "last_change_id"]
         touched = [
             part.where(relevant).select(*needed).join(_id_side(incoming, ids["count"]), "id", "semi")
-            for part in ([base, draft[_UPDATES]] if _UPDATES in draft else [base])
+            for part in ([base, draft[self._updates]] if self._updates in draft else [base])
         ]
         # In a struct, the null of a row that never changed sorts below every change.
         before = F.max_by(F.struct(*needed), F.struct("last_change_id")).alias("before")
@@ -97,24 +113,34 @@ class Mirror:
         applied = F.col("before.last_change_id")
         return incoming.join(stored, "id", "left").where(applied.isNull() | (applied < F.col("last_change_id")))
 
+    def _latest_rows(self, release: Release) -> DataFrame:
+        if self._updates not in release:
+            return release[self._base]
+        updates = release[self._updates].drop("before")
+        updated_ids = _id_side(updates, release.notes[self.name]["update_rows"])
+        return release[self._base].join(updated_ids, "id", "anti").unionByName(_latest(updates))
+
     def _tidy(self, draft: Draft) -> None:
-        base_rows, update_rows = draft.notes["base_rows"], draft.notes["update_rows"]
-        if update_rows > self.fold_share * base_rows:
-            folded = _latest_rows(draft)
-            self._write_base(draft, folded, folded.count())
-        elif len(draft.folders(_UPDATES)) > self.max_update_folders:
-            merged = draft.write(_UPDATES, latest_per_key(draft[_UPDATES], "id", "last_change_id"))
-            draft.notes["update_rows"] = merged.count()
-
-    def _write_base(self, draft: Draft, rows: DataFrame, count: int) -> None:
-        draft.write(_BASE, rows, Bucketed.sized_for(self.store.spark, "id", count))
-        draft.drop(_UPDATES)
-        draft.notes.update(base_rows=count, update_rows=0)
+        sizes = draft.notes[self.name]
+        if sizes["update_rows"] > self.fold_share * sizes["base_rows"]:
+            self._write_base(draft, self._latest_rows(draft))
+        elif len(draft.folders(self._updates)) > self.max_update_folders:
+            sizes["update_rows"] = draft.write(self._updates, _latest(draft[self._updates])).count()
+
+    def _write_base(self, draft: Draft, rows: DataFrame) -> None:
+        count = rows.count()
+        draft.write(self._base, rows, Bucketed.sized_for(self.store.spark, "id", count))
+        draft.drop(self._updates)
+        draft.notes[self.name] = {"base_rows": count, "update_rows": 0}
 
     def _write_summary(self, draft: Draft, summary: DataFrame) -> None:
-        stored = draft.write(SUMMARY, summary)
-        for name, report in self.reports.items():
-            draft.write(name, report(stored))
+        stored = draft.write(self._summary, summary)
+        if self.report:
+            draft.write(self.name, self.report(stored))
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, "id", "last_change_id")
 
 
 def _live(rows: DataFrame) -> DataFrame:
@@ -125,11 +151,3 @@ def _id_side(rows: DataFrame, count: int) -> DataFrame:
     """The ids of ``count`` rows: broadcast if they fit, and otherwise shuffled to the base's buckets."""
     fits = count * _BROADCAST_BYTES_PER_ID <= broadcast_limit(rows.sparkSession)
     return rows.select("id").hint("broadcast" if fits else "merge")
-
-
-def _latest_rows(release: Release) -> DataFrame:
-    if _UPDATES not in release:
-        return release[_BASE]
-    updates = release[_UPDATES].drop("before")
-    untouched = release[_BASE].join(_id_side(updates, release.notes["update_rows"]), "id", "anti")
-    return untouched.unionByName(latest_per_key(updates, "id", "last_change_id"))

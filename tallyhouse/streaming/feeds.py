@@ -33,10 +33,10 @@ class Pace:
         reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(pattern)
 
-    def run(self, writer: DataStreamWriter, store: Store) -> None:
-        """Run a stream that writes to ``store``, until it ends or is stopped."""
+    def run(self, writer: DataStreamWriter, store: Store, name: str) -> None:
+        """Run a stream until it ends or is stopped, keeping its progress in ``store`` under ``name``."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        query = writer.option("checkpointLocation", f"{store.path}/_progress").trigger(**trigger).start()
+        query = writer.option("checkpointLocation", f"{store.path}/_progress/{name}").trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:

@@ -19,16 +19,16 @@ from tallyhouse.plans.staff import SALARY_SUMMARY, mean_of_department_means
 from tallyhouse.schemas import ORDER_CHANGES, ORDERS, ORDERS_CSV, PEOPLE, PEOPLE_CHANGES
 from tallyhouse.sources.csv_files import route_lines
 from tallyhouse.sources.loads import QUARANTINE
-from tallyhouse.sources.mirror import SUMMARY, Mirror
+from tallyhouse.sources.mirror import Mirror
 from tallyhouse.sources.store import Store, publish
 from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming.feeds import Pace
 
-_INGESTED = "lines"
+_INGESTED = "ingested_order_lines"
 
 
 def _follow(mirror: Mirror, changes: DataFrame, pace: Pace) -> None:
-    pace.run(changes.writeStream.foreachBatch(lambda batch, _: mirror.merge(batch)), mirror.store)
+    pace.run(changes.writeStream.foreachBatch(lambda batch, _: mirror.merge(batch)), mirror.store, mirror.name)
 
 
 def _route_orders(lines: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def stream_ingest_orders_csv(
     store = Store(spark, target)
     routed = _route_orders(pace.read(spark, folder, ORDERS_CSV))
     sink = routed.writeStream.format("parquet").partitionBy("destination")
-    pace.run(sink.option("path", f"{store.path}/{_INGESTED}"), store)
+    pace.run(sink.option("path", f"{store.path}/{_INGESTED}"), store, _INGESTED)
     return ingested_tables(store)[ORDERS.name]
 
 
@@ -73,7 +73,8 @@ def stream_revenue_by_category(
             total_amount().alias("total_revenue"),
         )
     )
-    pace.run(totals.writeStream.outputMode("complete").foreachBatch(lambda now, _: publish(store, name, now)), store)
+    writer = totals.writeStream.outputMode("complete").foreachBatch(lambda now, _: publish(store, name, now))
+    pace.run(writer, store, name)
     return store.current().get(name, no_rows(spark, totals.schema))
 
 
@@ -90,21 +91,21 @@ def stream_hourly_sales(
     as_sale = {"id": F.col("change_id"), "hour_start": F.timestamp_add("hour", F.hour("changed_at"), midnight)}
     hourly = sales_summary("hour_start", "product_category")
 
-    mirror = Mirror(Store(spark, target), hourly)
+    mirror = Mirror(Store(spark, target), "hourly_sales", hourly)
     no_sales = no_rows(spark, ORDER_CHANGES.schema).withColumns(as_sale)
     mirror.seed(no_sales.select("id", *hourly.keys, "quantity", "price_per_unit"))
     _follow(mirror, pace.read(spark, folder, ORDER_CHANGES).where(F.col("op") == INSERT).withColumns(as_sale), pace)
-    return mirror.store.current()[SUMMARY].select(*hourly.keys, *sales_figures()).drop("total_quantity")
+    return mirror.current_summary().select(*hourly.keys, *sales_figures()).drop("total_quantity")
 
 
 def stream_sync_people(
     spark: SparkSession, folder: str, *, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Mirror the staff table by applying its change feed; each row shows the change that last set it."""
-    mirror = Mirror(Store(spark, target))
+    mirror = Mirror(Store(spark, target), "people_mirror")
     mirror.seed(read_table(spark, folder, PEOPLE))
     _follow(mirror, pace.read(spark, folder, PEOPLE_CHANGES), pace)
-    return mirror.rows()
+    return mirror.current_rows()
 
 
 def stream_top_customers(
@@ -117,10 +118,10 @@ def stream_top_customers(
         return best.select("place", "customer_name", F.col("spending_sum").alias("total_spending"))
 
     spending = Summary(("customer_name",), {"spending": AMOUNT_SQL})
-    mirror = Mirror(Store(spark, target), spending, {"top_customers": leaders})
+    mirror = Mirror(Store(spark, target), "top_customers", spending, leaders)
     mirror.seed(read_table(spark, folder, ORDERS).select("id", "customer_name", "quantity", "price_per_unit"))
     _follow(mirror, pace.read(spark, folder, ORDER_CHANGES), pace)
-    return mirror.store.current()["top_customers"]
+    return mirror.current_report()
 
 
 def stream_country_pairs(
@@ -133,7 +134,7 @@ def stream_country_pairs(
         pairs = F.when(F.col("country").isNull(), 0).otherwise(people * people)
         return cells.groupBy("country").agg(people.alias("cnt"), pairs.alias("total_pairs"), mean_of_department_means())
 
-    mirror = Mirror(Store(spark, target), SALARY_SUMMARY, {"country_pairs": countries})
+    mirror = Mirror(Store(spark, target), "country_pairs", SALARY_SUMMARY, countries)
     mirror.seed(read_table(spark, folder, PEOPLE).select("id", "country", "department", "salary"))
     _follow(mirror, pace.read(spark, folder, PEOPLE_CHANGES), pace)
-    return mirror.store.current()["country_pairs"]
+    return mirror.current_report()

@@ -9,7 +9,7 @@ import pytest
 from tallyhouse.plans import warehouse, warehouse_sql
 from tallyhouse.plans.staff import SALARY_SUMMARY
 from tallyhouse.schemas import PEOPLE, PEOPLE_CHANGES
-from tallyhouse.sources.mirror import SUMMARY, Mirror
+from tallyhouse.sources.mirror import Mirror
 from tallyhouse.sources.store import Store
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.datasets import awkward_tables, change, frame, person
@@ -37,31 +37,31 @@ def applied_by_hand(changes) -> list[tuple]:
     ids=["appending", "folding into the base", "merging updates"],
 )
 def test_the_mirror_is_right_after_every_batch_in_any_order(spark, tmp_path, summary, upkeep):
-    mirror = Mirror(Store(spark, tmp_path), summary, **upkeep)
+    mirror = Mirror(Store(spark, tmp_path), "people", summary, **upkeep)
     mirror.seed(frame(spark, PEOPLE, BASE))
     shuffled = random.Random(5).sample(CHANGES, len(CHANGES))
     for end in (90, 180, 270, 360):
         mirror.merge(frame(spark, PEOPLE_CHANGES, shuffled[end - 90 : end] + shuffled[:20]))
-        assert_same_rows(mirror.rows(), applied_by_hand(shuffled[:end]))
+        assert_same_rows(mirror.current_rows(), applied_by_hand(shuffled[:end]))
     if summary:
-        assert_same_rows(mirror.store.current()[SUMMARY], summary.of(mirror.rows()).collect())
+        assert_same_rows(mirror.current_summary(), summary.of(mirror.current_rows()).collect())
 
 
 def test_a_late_update_does_not_revive_a_row_whose_delete_was_folded_in(spark, tmp_path):
-    mirror = Mirror(Store(spark, tmp_path), fold_share=0)
+    mirror = Mirror(Store(spark, tmp_path), "people", fold_share=0)
     mirror.seed(frame(spark, PEOPLE, [person(1, 10)]))
     mirror.merge(frame(spark, PEOPLE_CHANGES, [change(9, "D", person(1)), change(8, "D", person(2))]))
     mirror.merge(frame(spark, PEOPLE_CHANGES, [change(5, "U", person(1, 20)), change(4, "I", person(2, 30))]))
-    assert mirror.rows().count() == 0
+    assert mirror.current_rows().count() == 0
 
 
 def test_a_merge_neither_rewrites_nor_shuffles_the_base(spark, tmp_path, as_if_large):
-    mirror = Mirror(Store(spark, tmp_path))
+    mirror = Mirror(Store(spark, tmp_path), "people")
     mirror.seed(frame(spark, PEOPLE, BASE))
-    seeded = mirror.store.current().folders("base")
+    seeded = mirror.store.current().folders("people_base")
     mirror.merge(frame(spark, PEOPLE_CHANGES, CHANGES))
-    assert mirror.store.current().folders("base") == seeded
-    assert "Bucketed: true" in plan_of(mirror.rows(), "formatted")
+    assert mirror.store.current().folders("people_base") == seeded
+    assert "Bucketed: true" in plan_of(mirror.current_rows(), "formatted")
 
 
 @pytest.mark.parametrize(
@@ -81,6 +81,14 @@ def test_a_stop_between_deliveries_and_a_replay_change_nothing(spark, awkward, t
     assert Store(spark, tmp_path).current().number == published == 3
 
 
+def test_two_jobs_share_a_store_and_take_the_later_deliveries_first(spark, awkward, tmp_path):
+    for since in (3, None):
+        table = warehouse.merge_order_changes(spark, awkward, since=since, target=tmp_path)
+        summary = warehouse.refresh_sales_summary(spark, awkward, since=since, target=tmp_path)
+    assert_matches_sql(table, warehouse_sql.MERGE_ORDER_CHANGES, awkward)
+    assert_matches_sql(summary, warehouse_sql.REFRESH_SALES_SUMMARY, awkward)
+
+
 def test_the_history_equals_one_kept_change_by_change(spark, awkward, as_if_large, tmp_path):
     versions = {row[0]: [[*row[4:], None, None]] for row in BASE}
     for _, op, changed_at, _, id, *values in in_order(CHANGES):

@@ -36,9 +36,12 @@ def typos(spark):
     """Made-up names that lie densely together, a long chain of edits, and long names that differ late."""
     rng = random.Random(6)
     names = ["".join(rng.choices("abB é\U0001f33f", k=rng.randrange(5, 9))) for _ in range(400)]
-    names += ["x" * length + "yz" for length in range(5, 60)] + ["", " ", "q", "kl", "lk"]
+    names += ["x" * length + "yz" for length in range(5, 90)] + ["", " ", "q", "kl", "lk"]
     long = "".join(rng.choices("mnop", k=3000))
     names += [long, long[:-1], "!" + long, long[:1500] + "!" + long[1501:], long + "!!", "?" + long[1:-1] + "??"]
+    for length, at in itertools.product((64, 65, 66, 81), (0, 7, 8, 9, 62, 63)):
+        name = "".join(rng.choices("stuv", k=length))
+        names += [name, name[:at] + rng.choice(["", "!"]) + name[at + 1 :], name[:-1] + "?"]
     return source(spark, orders_big=[order(id, name, "Tea", 1, "1.50") for id, name in enumerate(names)])
 
 
