@@ -19,6 +19,7 @@ from tallyhouse.session import runs_in_one_process
 
 log = logging.getLogger(__name__)
 
+_DENSE = 0.8
 _CELLS_PER_SPLIT = 64
 _WRITE_ATTEMPTS = 3
 
@@ -67,6 +68,7 @@ class Database:
 
         The ranges hold about equally many rows however the keys are spread, and the outer two are open, so
         that each row falls into exactly one. A table without such a column is read over one connection.
+        The connections do not share a transaction, so rows that change during the read may be seen in either state.
         """
         options = {**self.properties, "fetchsize": str(self.batch_rows)}
         if self._is_derby:
@@ -149,15 +151,17 @@ class Database:
     def _even_cuts(self, spark: SparkSession, table: str, column: str) -> list[int]:
         """Key values that cut the table into about equal parts, one for each connection.
 
-        The database counts the rows in cells of equal width, and again within every cell that is still too
-        full. Only those counts leave it.
+        Serial ids with few gaps are simply cut at equal distances. Otherwise the database counts the rows in cells
+        of equal width, and again within every cell that is still too full. Only those counts leave it.
         """
         bounds = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi, COUNT({column}) AS n FROM {table}"
-        (everything,) = self._select(spark, bounds)
-        if not everything[2]:
+        low, high, rows = (int(value or 0) for value in self._select(spark, bounds)[0])
+        if not rows:
             return []
-        pending, cells = [_KeyRange(*map(int, everything))], []
-        share = pending[0].rows / self.connections
+        if rows >= _DENSE * (high - low + 1):
+            return sorted({low + (high - low + 1) * part // self.connections for part in range(1, self.connections)})
+
+        pending, cells, share = [_KeyRange(low, high, rows)], [], rows / self.connections
         while pending:
             cell = pending.pop()
             if cell.low == cell.high or cell.rows <= max(share / 4, _CELLS_PER_SPLIT):

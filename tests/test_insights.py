@@ -115,9 +115,9 @@ def test_each_of_a_few_profiles_has_its_own_segment(spark):
 
 
 def test_a_segment_that_runs_empty_is_started_anew(spark):
-    # From seeds at 0, 2 and 20, the middle segment first takes 2 and 10 and then loses both.
-    twentieths = [0] * 5 + [2] * 5 + [20] * 5 + [10] * 4 + [12, 13, 14] * 4
-    tables = orders_with_mixes(spark, [(share, 20 - share) for share in twentieths])
+    # From seeds at 0, 4 and 40, the middle segment first takes 4 and 21 and then loses both.
+    fortieths = [0, 4, 40] * 5 + [21, 23, 24, 25, 26] * 4
+    tables = orders_with_mixes(spark, [(share, 40 - share) for share in fortieths])
     assert_settled(insights.customer_segments(spark, tables, segments=3), tables["orders_big"], segments=3)
 
 

@@ -15,7 +15,7 @@ from tallyhouse.errors import VerificationError
 from tallyhouse.plans import exports, loading
 from tallyhouse.schemas import ORDERS, ORDERS_CSV, PEOPLE, PEOPLE_CSV
 from tallyhouse.session import session_settings
-from tallyhouse.sources import loads
+from tallyhouse.sources import csv_files, loads
 from tallyhouse.sources.csv_files import parse_lines, read_csv_lines
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import read_table
@@ -108,6 +108,26 @@ def test_rows_whose_id_is_no_key_do_not_replace_the_table(spark, tmp_path, ids):
     assert salaries(Store(spark, tmp_path).current()[PEOPLE.name]) == [(7, 70)]
 
 
+@pytest.mark.parametrize("job", [loading.load_orders_csv, loading.quarantine_orders_csv])
+def test_a_load_that_lost_a_row_is_not_published(spark, tmp_path, monkeypatch, job):
+    def parse_all_but_one(lines, record):
+        parsed = parse_lines(lines, record)
+        return parsed if "block" in lines.columns else parsed.where("line_no <> 3")
+
+    for module in (loads, csv_files):
+        monkeypatch.setattr(module, "parse_lines", parse_all_but_one)
+    with pytest.raises(VerificationError):
+        job(spark, source(spark, orders_csv=csv_file("f", GOOD_ORDER_LINES)), target=tmp_path)
+    assert len(Store(spark, tmp_path).current()) == 0
+
+
+def test_a_load_with_fewer_rows_than_announced_is_not_published(spark, tmp_path):
+    store, lines = Store(spark, tmp_path), frame(spark, PEOPLE_CSV, csv_file("f", [line_with(1)]))
+    with pytest.raises(VerificationError):
+        loads.replace_from_csv(store, PEOPLE, lines, expected_rows=2)
+    assert len(store.current()) == 0
+
+
 def test_appending_loads_each_file_once_through_stops_and_repairs(spark, tmp_path):
     def append(**files):
         lines = [line for name, salary in files.items() for line in csv_file(name, [line_with(salary)])]

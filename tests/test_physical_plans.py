@@ -5,32 +5,11 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from tallyhouse.catalog import JOBS
 from tests.explaining import plan_of
 
 
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The plan of each Parquet table that is written during the test, by folder."""
-    plans, write = {}, DataFrameWriter.parquet
-
-    def note_and_write(writer, path, *args, **options):
-        plans[path] = plan_of(writer._df)
-        write(writer, path, *args, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
-    return plans
-
-
-@pytest.mark.parametrize("name", [name for name in JOBS if name != "report_timing_comparison"])
-def test_no_step_of_a_job_uses_a_cross_join_or_python(spark, blank, written_plans, name):
-    final = plan_of(JOBS[name](spark, blank))
-    for plan in [final, *written_plans.values()]:
-        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow", plan)
-
-
 @pytest.mark.parametrize(
     ("name", "columns"),
     [

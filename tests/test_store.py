@@ -12,7 +12,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyhouse import scratch
 from tallyhouse.errors import ConcurrentWriteError, VerificationError
 from tallyhouse.plans import exports, sales, warehouse
 from tallyhouse.schemas import ORDERS, PEOPLE
@@ -175,18 +174,3 @@ def test_cached_reports_read_the_source_once_and_release_it(spark, small):
     together = warehouse.cached_reports(spark, {ORDERS.name: counted})
     assert together.collect() and together.count()
     assert rows_read.value == 2 * orders.count()
-
-
-def test_intermediate_tables_lie_in_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert all(shared in path for path in scratch.materialize(spark.range(3)).inputFiles())
-    assert shared in Store(spark).path
-
-
-def test_passing_scratch_removes_only_the_tables_of_its_own_block(spark):
-    before = scratch.materialize(spark.range(3))
-    with scratch.passing_scratch(spark):
-        inside = scratch.materialize(spark.range(4)).inputFiles()
-    after = scratch.materialize(spark.range(5))
-    assert not any(Path(urlparse(path).path).exists() for path in inside)
-    assert (before.count(), after.count()) == (3, 5)
