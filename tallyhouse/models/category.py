@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import all_present
 from tallyhouse.operators.lookup import Lookup
-from tallyhouse.scratch import materialize, materialize_and_measure
+from tallyhouse.scratch import materialize
 
 _CATEGORY, _CUSTOMER = "product_category", "customer_name"
 _PRICE_STEP = 50
@@ -25,10 +25,10 @@ def _best(score: Column) -> Column:
     return F.min(F.struct((-score).alias("minus_score"), F.col(_CATEGORY).alias("category")))
 
 
-def _best_per(scored: DataFrame, keys: list[str], score: Column, name: str) -> Lookup:
-    best = scored.groupBy(*keys).agg(_best(score).alias("best"))
+def _best_per(scored: DataFrame, keys: list[str], score: Column, weight: Column, name: str) -> Lookup:
+    best = scored.groupBy(*keys).agg(_best(score).alias("best"), weight.alias(f"{name}_weight"))
     columns = [(-F.col("best.minus_score")).alias(f"{name}_score"), F.col("best.category").alias(name)]
-    return Lookup(best.select(*keys, *columns), keys)
+    return Lookup(best.select(*keys, *columns, f"{name}_weight"), keys, weight=f"{name}_weight")
 
 
 @dataclass(frozen=True)
@@ -45,19 +45,19 @@ class CategoryModel:
         price_counts = Lookup(
             training.groupBy(_price_bin(), _CATEGORY).agg(F.count("*").alias("orders")), ["price_bin", _CATEGORY]
         )
-        categories, overall = materialize_and_measure(
-            price_counts.table.groupBy(_CATEGORY).agg(F.sum("orders").cast("double").alias("total")),
-            orders=F.sum("total"),
-            chance=F.sum(F.col("total") ** 2) / F.sum("total") ** 2,
-            most_frequent=_best(F.col("total"))["category"],
-        )
+        total = F.col("total").cast("double")
+        totals = price_counts.table.groupBy(_CATEGORY).agg(F.sum("orders").alias("total"))
+        categories = Lookup(totals, [_CATEGORY], weight="total")
+        orders, chance, most_frequent = categories.table.agg(
+            F.sum(total), F.sum(total**2) / F.sum(total) ** 2, _best(total)["category"]
+        ).first()
+
         bought = materialize(training.where(all_present(_CUSTOMER)).groupBy(_CUSTOMER, _CATEGORY).count())
-        loyalty = _loyalty(bought, overall["chance"] or 1.0)
-        weight = loyalty / (1 - loyalty) * (overall["orders"] or 0.0)
-        boosts = bought.join(categories, _CATEGORY).select(
-            _CUSTOMER, _CATEGORY, (F.col("count") / F.col("total") * weight + 1).alias("boost")
-        )
-        return cls(price_counts, boosts, overall["most_frequent"])
+        loyalty = _loyalty(bought, chance) if orders else 0.0
+        # How much likelier a customer's history makes a category than it is for a newcomer.
+        boost = 1 + F.col("count") * (loyalty / (1 - loyalty)) / (total / F.lit(orders))
+        boosts = categories.attach(bought).select(_CUSTOMER, _CATEGORY, boost.alias("boost"))
+        return cls(price_counts, boosts, most_frequent)
 
     def with_prediction(self, orders: DataFrame, name: str) -> DataFrame:
         """Add the category with the highest score as ``name``.
@@ -67,10 +67,10 @@ class CategoryModel:
         """
         binned = orders.select("*", _price_bin())
         case = [_CUSTOMER, "price_bin"]
-        own = binned.select(*case).distinct().join(self.customer_boosts, _CUSTOMER)
+        own = binned.groupBy(*case).count().join(self.customer_boosts, _CUSTOMER)
         own = self.price_counts.attach(own, "inner")
-        by_habit = _best_per(own, case, F.col("orders") * F.col("boost"), "by_habit")
-        by_price = _best_per(self.price_counts.table, ["price_bin"], F.col("orders"), "by_price")
+        by_habit = _best_per(own, case, F.col("orders") * F.col("boost"), F.max("count"), "by_habit")
+        by_price = _best_per(self.price_counts.table, ["price_bin"], F.col("orders"), F.sum("orders"), "by_price")
         prediction = F.coalesce(
             F.when(F.col("by_habit_score") > F.col("by_price_score"), F.col("by_habit")),
             "by_price",

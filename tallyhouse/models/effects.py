@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.literals import literal_rows
 from tallyhouse.operators.lookup import Lookup, join_null_safe
 
+MAX_IN_MEMORY_BYTES = 8 << 20
+
 
 @dataclass(frozen=True)
 class AdditiveModel:
@@ -40,10 +42,10 @@ def backfit(cells: Lookup, sweeps: int, intercept: float = 0.0, ridge: float = 0
     level to the mean residual of its rows, counting ``ridge`` further rows with no residual so that rare
     levels stay near zero.
 
-    The cells are all that the fit needs, however many rows they sum up. If they are small enough to
-    broadcast, the sweeps are a few array operations. Otherwise each step is a join and an aggregation.
+    The cells are all that the fit needs, however many rows they sum up. Up to ``MAX_IN_MEMORY_BYTES`` of
+    them, the sweeps are a few array operations. Beyond that, each step is a join and an aggregation.
     """
-    solve = _backfit_in_memory if cells.fits_broadcast else _backfit_by_joins
+    solve = _backfit_in_memory if cells.size_in_bytes <= MAX_IN_MEMORY_BYTES else _backfit_by_joins
     return AdditiveModel(intercept, solve(cells.table, cells.keys, sweeps, intercept, ridge))
 
 

@@ -26,7 +26,8 @@ def fit_salary_model(training: DataFrame, seed: int = 42) -> AdditiveModel | Non
     the plain department mean. Where country and gender say nothing about pay, they would only add noise.
     """
     training = training.withColumn("validates", Draws(seed).fraction("validation") < _VALIDATION_SHARE)
-    limits = Lookup(exact_percentiles(training, ["department"], "salary", [10, 90]), ["department"])
+    percentiles = exact_percentiles(training, ["department"], "salary", [10, 90])
+    limits = Lookup(percentiles, ["department"], weight="value_count")
     cells, measured = materialize_and_measure(
         limits.attach(training)
         .groupBy(*_FACTORS, "validates")

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.scratch import materialize, materialize_and_measure
+from tallyhouse.operators.lookup import Lookup
+from tallyhouse.scratch import materialize_and_measure
 
 
-def _relabel(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    renamed = leaders.select(F.col("node").alias(column), F.col("component").alias("_leader"))
-    return df.join(renamed, column, "left").withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+def _relabel(df: DataFrame, column: str, leaders: Lookup) -> DataFrame:
+    led = leaders.attach(df.withColumn("_node", F.col(column)))
+    return led.withColumn(column, F.coalesce("_leader", column)).select(*df.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     2020). The graph shrinks by a constant factor each time, so even a chain takes a logarithmic number of
     steps. Neighbours are only ever aggregated, never listed, so a hub of any degree is fine.
     """
-    levels: list[DataFrame] = []
+    levels: list[Lookup] = []
     while True:
         proper = edges.where(F.col("a") != F.col("b"))
         edges, measured = materialize_and_measure(
@@ -32,15 +33,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         step = F.lit(len(levels))
         first_end = F.when(F.xxhash64(step, "a") <= F.xxhash64(step, "b"), F.col("a")).otherwise(F.col("b"))
-        leaders = materialize(
-            edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("candidate"))
-            .groupBy("node")
-            .agg(F.min_by("candidate", F.xxhash64(step, "candidate")).alias("component"))
+        choices = (
+            edges.select(F.explode(F.array("a", "b")).alias("_node"), first_end.alias("candidate"))
+            .groupBy("_node")
+            .agg(F.min_by("candidate", F.xxhash64(step, "candidate")).alias("_leader"), F.count("*").alias("_degree"))
         )
-        levels.append(leaders)
-        edges = _relabel(_relabel(edges, "a", leaders), "b", leaders)
-
-    components = levels.pop()
-    while levels:
-        components = _relabel(levels.pop(), "component", components)
-    return components.select("node", "component")
+        levels.append(Lookup(choices, ["_node"], weight="_degree"))
+        edges = _relabel(_relabel(edges, "a", levels[-1]), "b", levels[-1])
+
+    # Going back from the last and smallest level, each node takes the component of its leader.
+    components = levels.pop().table.selectExpr("_node AS node", "_leader AS component")
+    for level in reversed(levels):
+        led = level.table.join(components, F.col("_leader") == F.col("node"), "left")
+        components = led.selectExpr("_node AS node", "coalesce(component, _leader) AS component")
+    return components

@@ -82,11 +82,12 @@ def with_peer_figures(df: DataFrame, key: str, value: str) -> DataFrame:
     figures = cumulative_histogram(df, [key], value).select(
         key,
         value,
+        "frequency",
         F.when(has_peers, F.col("group_rows") - 1).otherwise(0).alias("peer_count"),
         F.when(has_value, above).alias("peers_above"),
         F.when(has_peers, peer_mean).alias("peer_mean"),
     )
-    return Lookup(figures, [key, value]).attach(df)
+    return Lookup(figures, [key, value], weight="frequency").attach(df).drop("frequency")
 
 
 def close_pair_counts(df: DataFrame, keys: Sequence[str], value: str, max_gap: int) -> DataFrame:

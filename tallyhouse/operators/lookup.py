@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
 from tallyhouse.scratch import materialize_and_measure
-from tallyhouse.session import broadcast_limit
+from tallyhouse.session import broadcast_limit, shuffle_partitions
 
 _BYTES_PER_FIELD = 8
+_SALTS_PER_PARTITION = 4
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,18 +35,44 @@ def _row_bytes(schema: StructType) -> Column:
 class Lookup:
     """A table of figures by key, stored once and measured while it is written.
 
-    If its uncompressed size is within ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast, and the rows
-    that look it up never move. Otherwise both sides are shuffled and adaptive execution splits the partition
-    of a hot key. Joining straight to an aggregate would allow neither: its size is unknown until the rows are
-    already shuffled, and Spark does not split a join that reuses an aggregate's partitioning.
+    If its uncompressed size is within ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast, and the rows that
+    look it up never move. Joining straight to an aggregate would not allow that, since its size is unknown until
+    the rows are already shuffled.
+
+    Otherwise both sides are shuffled. ``weight`` names a figure that tells how many rows have each key; keys that
+    would overfill a partition are then salted. Without it, hot keys are left for adaptive execution to split.
     """
 
-    def __init__(self, figures: DataFrame, keys: Sequence[str]):
+    def __init__(self, figures: DataFrame, keys: Sequence[str], weight: str | None = None):
         self.keys = list(keys)
-        self.table, measured = materialize_and_measure(figures, size=F.sum(_row_bytes(figures.schema)))
-        self.fits_broadcast = (measured["size"] or 0) <= broadcast_limit(figures.sparkSession)
-        self.join_side = self.table.hint("broadcast" if self.fits_broadcast else "merge")
+        self._weight = F.col(weight) if weight else F.lit(0)
+        self.table, measured = materialize_and_measure(
+            figures, size=F.sum(_row_bytes(figures.schema)), rows=F.sum(self._weight), hottest=F.max(self._weight)
+        )
+        spark = figures.sparkSession
+        self.size_in_bytes: int = measured["size"] or 0
+        self._fits_broadcast = self.size_in_bytes <= broadcast_limit(spark)
+        self.join_side = self.table.hint("broadcast" if self._fits_broadcast else "merge")
+        self._rows_per_salt = (measured["rows"] or 0) // (_SALTS_PER_PARTITION * shuffle_partitions(spark)) + 1
+        self._has_hot_keys = (measured["hottest"] or 0) > self._rows_per_salt
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join ``rows`` to the figures of their key. Null is a key like any other."""
-        return join_null_safe(rows, self.join_side, self.keys, how)
+        if self._fits_broadcast or not self._has_hot_keys:
+            return join_null_safe(rows, self.join_side, self.keys, how)
+
+        # Salting by input partition gives a retried task the same salts, and parts even identical rows.
+        salted = self._with_salt(rows, lambda salts: F.spark_partition_id() % salts)
+        copies = self._with_salt(self.table, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
+        return join_null_safe(salted, copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+
+    def _with_salt(self, df: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        key = F.xxhash64(*self.keys)
+        # Only a few keys per shuffle partition can be this heavy, so the broadcast does not grow with the data.
+        hot_keys = (
+            self.table.where(self._weight > self._rows_per_salt)
+            .groupBy(key.alias("_hot_key"))
+            .agg(F.ceil(F.max(self._weight) / self._rows_per_salt).alias("_salts"))
+        )
+        marked = df.join(F.broadcast(hot_keys), key == F.col("_hot_key"), "left")
+        return marked.select(*df.columns, salt(F.coalesce("_salts", F.lit(1))).alias("_salt"))

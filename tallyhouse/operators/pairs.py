@@ -24,23 +24,19 @@ def matching_pairs(df: DataFrame, keys: Sequence[str], identity: str, tile_rows:
     ``tile_rows``, and every two tiles meet under a join key of their own, so that the group's pairs are
     spread over the cluster instead of being listed by one task.
     """
-    tiles = (
-        key_counts(df, keys)
-        .where(F.col("row_count") > 1)
-        .select(*keys, F.ceil(F.col("row_count") / tile_rows).alias("_tiles"))
-    )
-    members = materialize(Lookup(tiles, keys).attach(df, "inner"))
+    groups = key_counts(df, keys, "_size").where(F.col("_size") > 1)
+    members = materialize(Lookup(groups, keys, weight="_size").attach(df.where(all_present(*keys)), "inner"))
     row = F.struct(identity, *[name for name in df.columns if name != identity and name not in keys])
-    own = F.pmod(F.xxhash64(identity), F.col("_tiles"))
+    tiles = F.ceil(F.col("_size") / tile_rows)
+    own = F.pmod(F.xxhash64(identity), tiles)
     meeting = [*keys, "_low", "_high"]
-    lower = members.select(
-        *keys, own.alias("_low"), F.explode(F.sequence(own, F.col("_tiles") - 1)).alias("_high"), row.alias("x")
-    )
-    higher = members.select(
-        *keys, F.explode(F.sequence(F.lit(0), own)).alias("_low"), own.alias("_high"), row.alias("y")
-    )
+    lower = members.select(*keys, own.alias("_low"), F.explode(F.sequence(own, tiles - 1)).alias("_high"), row)
+    higher = members.select(*keys, F.explode(F.sequence(F.lit(0), own)).alias("_low"), own.alias("_high"), row)
     # A fixed partition count, since adaptive execution would merge partitions by the size of their input.
-    lower, higher = (side.repartition(shuffle_partitions(df.sparkSession), *meeting) for side in (lower, higher))
+    lower, higher = (
+        side.toDF(*meeting, name).repartition(shuffle_partitions(df.sparkSession), *meeting)
+        for side, name in ((lower, "x"), (higher, "y"))
+    )
     in_order = F.col("x")[identity] < F.col("y")[identity]
     return (
         lower.join(higher.hint("merge"), meeting)

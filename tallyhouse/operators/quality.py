@@ -47,8 +47,8 @@ def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     Only the key columns of the whole table are read; the other columns are compared for offenders alone.
     """
     is_null = ~all_present(*keys)
-    offenders = df.groupBy(*keys).count().where(is_null | (F.col("count") > 1)).select(*keys)
-    variants = Lookup(offenders, keys).attach(df, "semi").groupBy(*df.columns).count()
+    offenders = df.groupBy(*keys).count().where(is_null | (F.col("count") > 1))
+    variants = Lookup(offenders, keys, weight="count").attach(df, "semi").groupBy(*df.columns).count()
     return (
         variants.groupBy(*keys)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
@@ -86,10 +86,11 @@ def repeated_rows(df: DataFrame, key: str) -> DataFrame:
     """
     columns = [name for name in df.columns if name != key]
     hashed = df.withColumn("_hash", F.xxhash64(*columns))
-    shared = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
-    suspects = materialize(Lookup(shared, ["_hash"]).attach(hashed, "semi").drop("_hash"))
-    firsts = suspects.groupBy(*columns).agg(F.min(key).alias("first_id"))
-    return Lookup(firsts, columns).attach(suspects, "inner").where(F.col(key) > F.col("first_id"))
+    shared = hashed.groupBy("_hash").count().where(F.col("count") > 1)
+    suspects = materialize(Lookup(shared, ["_hash"], weight="count").attach(hashed, "semi").drop("_hash"))
+    firsts = suspects.groupBy(*columns).agg(F.min(key).alias("first_id"), F.count("*").alias("_alike"))
+    compared = Lookup(firsts, columns, weight="_alike").attach(suspects, "inner")
+    return compared.where(F.col(key) > F.col("first_id")).drop("_alike")
 
 
 def reconcile(source: DataFrame, replica: DataFrame, key: str) -> DataFrame:

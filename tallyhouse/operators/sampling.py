@@ -28,7 +28,7 @@ def sample_per_group(
     candidates to sort (Meng, "Scalable Simple Random Sampling and Stratified Sampling", ICML 2013).
     """
     candidates = size + _SAFETY + math.sqrt(_SAFETY**2 + 2 * _SAFETY * size)
-    sizes = Lookup(df.groupBy(*keys).agg(F.count_if(eligible).alias("group_rows")), keys)
+    sizes = Lookup(df.groupBy(*keys).agg(F.count_if(eligible).alias("group_rows")), keys, weight="group_rows")
     draw = draws.fraction("sample")
     shortlist = sizes.attach(df.where(eligible), "inner").where(draw * F.col("group_rows") <= candidates)
     return top_per_group(shortlist, keys, [draw, F.col(draws.key)], size).drop("place"), sizes.table

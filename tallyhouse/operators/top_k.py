@@ -42,11 +42,11 @@ def top_per_group_with_ties(df: DataFrame, keys: Sequence[str], value: str, k: i
     come from the counts of each group's ``k`` highest values instead, and the rows only look theirs up.
     """
     rows = df.where(F.col(value).isNotNull())
-    highest = top_per_group(rows.groupBy(*keys, value).count(), keys, [F.desc(value)], k)
-    at_or_above = F.sum("count").over(Window.partitionBy(*keys).orderBy(F.desc(value)))
+    highest = top_per_group(rows.groupBy(*keys, value).agg(F.count("*").alias("_ties")), keys, [F.desc(value)], k)
+    at_or_above = F.sum("_ties").over(Window.partitionBy(*keys).orderBy(F.desc(value)))
     ranks = (
-        highest.select(*keys, value, (at_or_above - F.col("count") + 1).alias(rank))
+        highest.select(*keys, value, "_ties", (at_or_above - F.col("_ties") + 1).alias(rank))
         .where(F.col(rank) <= k)
         .withColumn(rank, F.col(rank).cast("int"))
     )
-    return Lookup(ranks, [*keys, value]).attach(rows, "inner")
+    return Lookup(ranks, [*keys, value], weight="_ties").attach(rows, "inner").drop("_ties")

@@ -36,7 +36,7 @@ def customer_name_groups(spark: SparkSession, source: Source) -> DataFrame:
         F.count("*").alias("group_size"),
         sum_of_totals("spending").alias("group_spending"),
     )
-    return Lookup(groups, ["spelling_group"]).attach(names).drop("spending", "spelling_group")
+    return Lookup(groups, ["spelling_group"], weight="group_size").attach(names).drop("spending", "spelling_group")
 
 
 def customer_segments(spark: SparkSession, source: Source, *, segments: int = 6) -> DataFrame:

@@ -12,12 +12,12 @@ from tallyhouse.functions.bands import SALARY_BANDS, SalaryBand, price_band, sal
 from tallyhouse.functions.draws import Draws
 from tallyhouse.functions.literals import array_literal
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.session import broadcast_limit
 
 # The values that generated orders draw from, ends included.
 QUANTITY_RANGE = (1, 5)
 ORDER_DATE_RANGE = (datetime.date(2024, 1, 1), datetime.date(2025, 12, 31))
 
+MAX_INLINE_BYTES = 4 << 20
 _ROWS_PER_TASK = 2_000_000
 _BYTES_PER_ENTRY = 32
 
@@ -25,7 +25,7 @@ _BYTES_PER_ENTRY = 32
 class _WordLists:
     """Draws from the named lists of a ``word_lists`` table. Every slot is equally likely.
 
-    Lists within the session's broadcast limit are written into the plan as constant arrays. Longer ones are
+    Lists of up to ``MAX_INLINE_BYTES`` in all are written into the plan as constant arrays. Longer ones are
     numbered and joined.
     """
 
@@ -35,7 +35,7 @@ class _WordLists:
         size = F.sum(F.octet_length("entry") + _BYTES_PER_ENTRY).alias("size")
         lists = table.groupBy("list_name").agg(F.count("*").alias("slots"), size).collect()
         self._slots = {row.list_name: row.slots for row in lists}
-        self._inline = sum(row.size for row in lists) <= broadcast_limit(table.sparkSession)
+        self._inline = sum(row.size for row in lists) <= MAX_INLINE_BYTES
         if self._inline:
             ordered = sorted(table.select("list_name", "slot", "entry").collect())
             self._entries = array_literal([row.entry for row in ordered], "string")

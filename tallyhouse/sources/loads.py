@@ -70,11 +70,11 @@ def append_from_csv(store: Store, table: Table, lines: DataFrame) -> Release:
     be started again. An aborted file is tried again each time, in case it has been repaired.
     """
     draft = store.draft()
-    stored_columns = draft[table.name].columns if table.name in draft else []
+    stored_columns = draft.columns(table.name) if table.name in draft else []
     with passing_scratch(store.spark):
         if file_log_name(table) in draft:
-            done = draft[file_log_name(table)].where("loaded").select("file_name")
-            lines = Lookup(done, ["file_name"]).attach(lines, "anti")
+            done = draft[file_log_name(table)].where("loaded").select("file_name", "records")
+            lines = Lookup(done, ["file_name"], weight="records").attach(lines, "anti")
         _load(draft, table, lines, stored_columns[len(table.columns) :])
     return draft.publish()
 
@@ -151,13 +151,13 @@ def _with_serial_id(lines: DataFrame, blocks: DataFrame, last_id: int, has_gaps:
     """
     keys = ["file_name", "block"]
     offsets = with_running_sum(sort_into_slices(blocks, keys), "through", F.col("records")).select(
-        *keys, "first_line", (F.col("through") - F.col("records") + last_id).alias("id_offset")
+        *keys, "first_line", "records", (F.col("through") - F.col("records") + last_id).alias("id_offset")
     )
     if has_gaps:
         place = F.row_number().over(Window.partitionBy(*keys).orderBy("line_no"))
     else:
         place = F.col("line_no") - F.col("first_line") + 1
-    records = Lookup(offsets, keys).attach(lines.where(F.col("line_no") != HEADER_LINE), "inner")
+    records = Lookup(offsets, keys, weight="records").attach(lines.where(F.col("line_no") != HEADER_LINE), "inner")
     return records.select((F.col("id_offset") + place).alias("id"), *CSV_LINES.fieldNames())
 
 

@@ -93,16 +93,17 @@ class Mirror:
 
     def _superseding(self, draft: Draft, changes: DataFrame) -> DataFrame:
         """The changes that are newer than what is stored, as rows, each with the row it replaces as ``before``."""
-        base = draft[self._base]
+        columns = draft.columns(self._base)
         as_rows = changes.withColumns({"last_change_id": F.col("change_id"), "deleted": F.col("op") == DELETE})
         incoming, ids = materialize_and_measure(
-            _latest(as_rows.select(*base.columns)), count=F.count("*"), low=F.min("id"), high=F.max("id")
+            _latest(as_rows.select(*columns)), count=F.count("*"), low=F.min("id"), high=F.max("id")
         )
         # These conditions reach the file statistics. Without a summary, only rows changed before are of interest.
         relevant = F.col("id").between(F.lit(ids["low"]), F.lit(ids["high"]))
         if not self.summary:
             relevant &= F.col("last_change_id").isNotNull()
-        needed = base.columns if self.summary else ["id", "last_change_id"]
+        needed = columns if self.summary else ["id", "last_change_id"]
+        base = self._base_to_join(draft, ids["count"])
         touched = [
             part.where(relevant).select(*needed).join(_id_side(incoming, ids["count"]), "id", "semi")
             for part in ([base, draft[self._updates]] if self._updates in draft else [base])
@@ -116,9 +117,14 @@ class Mirror:
     def _latest_rows(self, release: Release) -> DataFrame:
         if self._updates not in release:
             return release[self._base]
-        updates = release[self._updates].drop("before")
-        updated_ids = _id_side(updates, release.notes[self.name]["update_rows"])
-        return release[self._base].join(updated_ids, "id", "anti").unionByName(_latest(updates))
+        updates, count = release[self._updates].drop("before"), release.notes[self.name]["update_rows"]
+        untouched = self._base_to_join(release, count).join(_id_side(updates, count), "id", "anti")
+        return untouched.unionByName(_latest(updates))
+
+    def _base_to_join(self, release: Release, other_rows: int) -> DataFrame:
+        """The base; shuffled if it is the smaller side, since its buckets would be too few for the other."""
+        base = release[self._base]
+        return base.repartition("id") if other_rows > release.notes[self.name]["base_rows"] else base
 
     def _tidy(self, draft: Draft) -> None:
         sizes = draft.notes[self.name]

@@ -87,6 +87,10 @@ class Release(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._tables)
 
+    def columns(self, name: str) -> list[str]:
+        """A table's column names, without listing its files."""
+        return StructType.fromJson(self._tables[name]["schema"]).fieldNames()
+
     def folders(self, name: str) -> list[str]:
         """Where a table's files lie, for tools that read them directly."""
         return [f"{self.store.path}/{folder}" for folder in self._tables[name]["folders"]]

@@ -8,7 +8,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tallyhouse.models import effects
 from tallyhouse.session import session_settings, start_session
+from tallyhouse.sources import generators
 from tests import datasets
 from tests.explaining import plan_of
 
@@ -32,8 +34,10 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark):
-    """Make small tables take the routes of large ones: no broadcasts, and no merging of small partitions."""
+def as_if_large(spark, monkeypatch):
+    """Make small tables take the routes of large ones: nothing is broadcast, inlined or merged for being small."""
+    monkeypatch.setattr(effects, "MAX_IN_MEMORY_BYTES", -1)
+    monkeypatch.setattr(generators, "MAX_INLINE_BYTES", -1)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

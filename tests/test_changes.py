@@ -64,6 +64,13 @@ def test_a_merge_neither_rewrites_nor_shuffles_the_base(spark, tmp_path, as_if_l
     assert "Bucketed: true" in plan_of(mirror.current_rows(), "formatted")
 
 
+def test_a_large_batch_is_not_squeezed_into_the_buckets_of_a_small_base(spark, tmp_path, as_if_large):
+    mirror = Mirror(Store(spark, tmp_path), "people", fold_share=99)
+    mirror.seed(frame(spark, PEOPLE, BASE[:1]))
+    mirror.merge(frame(spark, PEOPLE_CHANGES, CHANGES))
+    assert len(mirror.store.current()["people_updates"].inputFiles()) > 4
+
+
 @pytest.mark.parametrize(
     ("job", "statement"),
     [

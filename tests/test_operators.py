@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import ordering
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.histograms import close_pair_counts
-from tallyhouse.operators.lookup import Lookup
+from tallyhouse.operators.lookup import Lookup, join_null_safe
 from tallyhouse.operators.pairs import co_occurrence, matching_pairs
 from tallyhouse.operators.quality import differing_rows, key_census, key_violations
 from tallyhouse.operators.summary import Summary
@@ -67,7 +67,17 @@ def test_a_lookup_is_broadcast_by_its_uncompressed_size(spark):
             assert join in plan_of(Lookup(figures, ["id"]).attach(rows))
 
 
-def test_a_shuffled_lookup_splits_the_partition_of_a_hot_key(spark, as_if_large):
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_weighted_lookup_salts_its_hot_keys(spark, as_if_large, how):
+    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 3 = 1 THEN id END"
+    rows = spark.range(0, 9_000, numPartitions=24).withColumn("key", F.expr(key))
+    figures = rows.groupBy("key").count().where("key IS NULL OR key < 4500")
+    joined = Lookup(figures, ["key"], weight="count").attach(rows, how).select("*", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in joined], join_null_safe(rows, figures, ["key"], how).collect())
+    assert max(Counter(row[-1] for row in joined).values()) < 2_500
+
+
+def test_an_unweighted_lookup_lets_spark_split_the_partition_of_a_hot_key(spark, as_if_large):
     rows = spark.range(0, 90_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, -1, id)"))
     scaled_down = {
         "spark.sql.shuffle.partitions": "64",
