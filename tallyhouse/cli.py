@@ -32,13 +32,21 @@ def _setting(text: str) -> tuple[str, Any]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Jobs on staff and order tables.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list all jobs")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    commands.add_parser("list", help="list all jobs").set_defaults(command=_list_jobs)
+
     describe = commands.add_parser("describe", help="show what a job does and its options")
-    run = commands.add_parser("run", help="run a job")
-    for command in (describe, run):
-        command.add_argument("job", choices=JOBS, metavar="JOB")
+    describe.set_defaults(command=_describe_job)
+    describe.add_argument("job", choices=JOBS, metavar="JOB")
+
+    tables = commands.add_parser("tables", help="show in which folders a store's tables lie")
+    tables.set_defaults(command=_show_tables)
+    tables.add_argument("store")
+    tables.add_argument("--superseded", action="store_true", help="show the folders that are no longer used instead")
 
+    run = commands.add_parser("run", help="run a job")
+    run.set_defaults(command=_run_job)
+    run.add_argument("job", choices=JOBS, metavar="JOB")
     origin = run.add_mutually_exclusive_group()
     origin.add_argument("--folder", help="read the tables from a folder of <table>.parquet")
     origin.add_argument("--store", help="read the tables from a store that another job published")
@@ -90,30 +98,45 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
     return _database(args) if args.jdbc_url else _NoSource()
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Carry out one command."""
-    parser = _parser()
-    args = parser.parse_args(argv)
-    if args.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
-        return
-
-    job = JOBS[args.job]
-    if args.command == "describe":
-        print(inspect.getdoc(job), *[f"  {name} = {value!r}" for name, value in _defaults(job).items()], sep="\n")
-        return
-
-    options = _options(args)
+def _list_jobs(_args: argparse.Namespace) -> None:
+    for name, job in JOBS.items():
+        print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _describe_job(args: argparse.Namespace) -> None:
+    print(inspect.getdoc(JOBS[args.job]))
+    for name, default in _defaults(JOBS[args.job]).items():
+        print(f"  {name} = {default!r}")
+
+
+def _show_tables(args: argparse.Namespace) -> None:
+    store = Store(start_session(), args.store)
+    if args.superseded:
+        lines = store.superseded_folders()
+    else:
+        release = store.current()
+        lines = [f"{name}\t{folder}" for name in release for folder in release.folders(name)]
+    for line in lines:
+        print(line)
+
+
+def _run_job(args: argparse.Namespace) -> None:
+    job, options = JOBS[args.job], _options(args)
     if unknown := sorted(options.keys() - _defaults(job).keys()):
-        parser.error(f"{args.job} does not take: {', '.join(unknown)}")
+        raise SystemExit(f"{args.job} does not take: {', '.join(unknown)}")
     if "folder" in inspect.signature(job).parameters and not args.folder:
-        parser.error(f"{args.job} is a stream and needs --folder")
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("tallyhouse").setLevel(logging.INFO)
+        raise SystemExit(f"{args.job} is a stream and needs --folder.")
     spark = start_session(args.master)
     result = job(spark, _source(spark, args), **options)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(args.show, truncate=40)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Carry out one command."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
+    args.command(args)
