@@ -44,7 +44,7 @@ def key_census(df: DataFrame, key: str) -> KeyCensus:
 def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The key values that are 'null' or 'duplicate', with their numbers of rows and of different rows.
 
-    Only the key columns of the whole table are read; the other columns are compared for offenders alone.
+    The offenders are found from the key columns alone, and only their rows are compared in full.
     """
     is_null = ~all_present(*keys)
     offenders = df.groupBy(*keys).count().where(is_null | (F.col("count") > 1))
@@ -81,8 +81,8 @@ def profile_columns(df: DataFrame) -> DataFrame:
 def repeated_rows(df: DataFrame, key: str) -> DataFrame:
     """The rows that equal a row with a smaller ``key`` in all other columns, with the smallest as ``first_id``.
 
-    A hash of each row finds the suspects, so the shuffle of the whole table carries eight bytes a row. The
-    suspects are then compared on their real values.
+    The whole table is grouped on a hash of each row only. Rows that share a hash are then compared on their real
+    values.
     """
     columns = [name for name in df.columns if name != key]
     hashed = df.withColumn("_hash", F.xxhash64(*columns))

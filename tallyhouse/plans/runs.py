@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import rounded_mean
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.stacking import stack
-from tallyhouse.operators.top_k import largest_first, top, top_with_place
+from tallyhouse.operators.top_k import largest_first, top_with_place
 from tallyhouse.plans import loading, sales, staff
 from tallyhouse.schemas import MONEY_TOTAL, ORDERS, ORDERS_CSV, PEOPLE, PEOPLE_CSV, TABLES, Table
 from tallyhouse.scratch import materialize
@@ -105,7 +105,8 @@ def _sales_reports(orders: DataFrame, order_label: Column, numbered: bool) -> Da
 
 
 def _log_preview(loaded: Release, table: Table) -> None:
-    rows = top(loaded[table.name], [F.asc("id")], _PREVIEW_ROWS).collect()
+    """Ids count from 1 after a load, so the file statistics lead straight to the first rows."""
+    rows = sorted(loaded[table.name].where(F.col("id") <= _PREVIEW_ROWS).collect())
     log.info("First rows of %s:\n%s", table.name, "\n".join(map(str, rows)))
 
 

@@ -19,6 +19,7 @@ from tallyhouse.sources.store import Draft, Release, Store
 
 log = logging.getLogger(__name__)
 
+TYPED_ORDERS = "typed_orders"
 QUARANTINE = Table("quarantine", StructType([*CSV_LINES, StructField("reason", StringType())]))
 
 # Files are handled in blocks of 2**20 lines, so that one huge file is as parallel as many small ones.
@@ -31,15 +32,25 @@ def file_log_name(table: Table) -> str:
     return f"{table.name}_files"
 
 
+def drop_with_file_log(draft: Draft, table: Table) -> None:
+    """Leave out a table that is about to be replaced. The files that it held no longer count as loaded."""
+    draft.drop(table.name)
+    draft.drop(file_log_name(table))
+
+
+def _verified_last_id(rows: DataFrame, table: Table) -> int:
+    census = key_census(rows, "id")
+    if census.distinct != census.rows:
+        raise VerificationError(f"{table.name} has {census.rows} rows but {census.distinct} different ids.")
+    return census.high or 0
+
+
 def replace_table(store: Store, table: Table, rows: DataFrame) -> Release:
     """Replace a table by ``rows``, cast to its types. Fails, keeping the old one, unless ``id`` is a key."""
     draft = store.draft()
-    draft.drop(file_log_name(table))
+    drop_with_file_log(draft, table)
     typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in table.schema])
-    census = key_census(draft.write(table.name, typed), "id")
-    if census.distinct != census.rows:
-        raise VerificationError(f"{table.name} has {census.rows} rows but {census.distinct} different ids.")
-    draft.notes[table.name] = {"last_id": census.high or 0}
+    _verified_last_id(draft.write(table.name, typed), table)
     return draft.publish()
 
 
@@ -53,9 +64,7 @@ def replace_from_csv(
     other number of loaded rows fails the load.
     """
     draft = store.draft()
-    draft.drop(table.name)
-    draft.drop(file_log_name(table))
-    draft.notes.pop(table.name, None)
+    drop_with_file_log(draft, table)
     with passing_scratch(store.spark):
         count = _load(draft, table, lines, ["file_name", "line_no"] if keep_origin else [])
     if expected_rows not in (None, count):
@@ -80,14 +89,14 @@ def append_from_csv(store: Store, table: Table, lines: DataFrame) -> Release:
 
 
 def _load(draft: Draft, table: Table, lines: DataFrame, origin: list[str]) -> int:
-    """Add the sound files to the draft and return their number of rows. One pass judges, a second writes."""
-    last_id = draft.notes.get(table.name, {}).get("last_id", 0)
+    """Add the sound files to the draft and return their number of rows. One pass checks, a second writes."""
+    last_id = _verified_last_id(draft[table.name], table) if table.name in draft else 0
     lines = lines.withColumn("block", F.shiftright("line_no", _BLOCK_BITS))
     blocks, measured = materialize_and_measure(
-        _judge_blocks(lines, table.record), gaps=F.bool_or(F.expr("last_line - first_line + 1 > records"))
+        _check_blocks(lines, table.record), gaps=F.bool_or(F.expr("last_line - first_line + 1 > records"))
     )
     verdicts, totals = observed(
-        _judge_files(blocks).withColumn("release", F.lit(draft.number + 1)),
+        _check_files(blocks).withColumn("release", F.lit(draft.number + 1)),
         records=F.coalesce(F.sum(F.when(F.col("loaded"), F.col("records"))), F.lit(0)),
         aborted=F.count_if(~F.col("loaded")),
     )
@@ -103,12 +112,11 @@ def _load(draft: Draft, table: Table, lines: DataFrame, origin: list[str]) -> in
     census = key_census(stored, "id")
     if not census.is_run_of(count, first=last_id + 1):
         raise VerificationError(f"Expected {count} consecutive ids after {last_id}, but stored {census}.")
-    draft.notes[table.name] = {"last_id": last_id + count}
     log.info("Loaded %d rows into %s.", count, table.name)
     return count
 
 
-def _judge_blocks(lines: DataFrame, record: StructType) -> DataFrame:
+def _check_blocks(lines: DataFrame, record: StructType) -> DataFrame:
     is_record = F.col("line_no") != HEADER_LINE
     fault = F.when(is_record & F.col("reason").isNotNull(), F.struct("line_no", "line_text", "reason"))
     return (
@@ -125,7 +133,7 @@ def _judge_blocks(lines: DataFrame, record: StructType) -> DataFrame:
     )
 
 
-def _judge_files(blocks: DataFrame) -> DataFrame:
+def _check_files(blocks: DataFrame) -> DataFrame:
     return blocks.groupBy("file_name").agg(
         (F.sum("bad_lines") == 0).alias("loaded"),
         F.sum("records").alias("records"),
@@ -135,7 +143,6 @@ def _judge_files(blocks: DataFrame) -> DataFrame:
 
 
 def _warn_of_aborted(files: DataFrame, aborted: int) -> None:
-    """The text of a line may be personal data, so it goes to the file log only."""
     if aborted:
         faults = files.where(~F.col("loaded")).select("file_name", "first_bad.line_no", "first_bad.reason")
         first = faults.orderBy("file_name").take(_ABORTED_FILES_LOGGED)
@@ -161,22 +168,22 @@ def _with_serial_id(lines: DataFrame, blocks: DataFrame, last_id: int, has_gaps:
     return records.select((F.col("id_offset") + place).alias("id"), *CSV_LINES.fieldNames())
 
 
-def load_with_quarantine(store: Store, table: Table, lines: DataFrame) -> Release:
-    """Write each valid record to the table and each bad line to ``quarantine``, parsing every line once.
+def load_with_quarantine(store: Store, name: str, record: StructType, lines: DataFrame) -> Release:
+    """Write each valid record to the table ``name`` and each bad line to ``quarantine``, parsing every line once.
 
     Both keep ``file_name`` and ``line_no``. They are published together, once every file's header, valid and
     bad lines are found to add up to its length.
     """
     draft = store.draft()
     schemas = {
-        table.name: StructType([CSV_LINES["file_name"], CSV_LINES["line_no"], *table.record]),
+        name: StructType([CSV_LINES["file_name"], CSV_LINES["line_no"], *record]),
         QUARANTINE.name: QUARANTINE.schema,
     }
-    draft.write_split(route_lines(lines, table.record, table.name, QUARANTINE.name), "destination", schemas)
+    draft.write_split(route_lines(lines, record, name, QUARANTINE.name), "destination", schemas)
 
     ledger = lines.select("file_name", (F.col("line_no") != HEADER_LINE).cast("int").alias("open"))
-    for name in schemas:
-        ledger = ledger.union(draft[name].select("file_name", F.lit(-1)))
+    for written in schemas:
+        ledger = ledger.union(draft[written].select("file_name", F.lit(-1)))
     unbalanced = ledger.groupBy("file_name").agg(F.sum("open").alias("open")).where("open <> 0").first()
     if unbalanced is not None:
         raise VerificationError(f"{unbalanced.open} lines of {unbalanced.file_name} are unaccounted for.")

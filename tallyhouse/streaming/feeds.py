@@ -30,8 +30,9 @@ class Pace:
             raise FileNotFoundError(table_path(folder, table))
         # Spark streams from a single file only if it is named by a pattern; this one matches just the table.
         pattern = table_path(folder, table).removesuffix("parquet") + "{parquet}"
-        reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(pattern)
+        # By default, a file that was written a week before the newest one would be passed over in silence.
+        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
+        return spark.readStream.schema(table.schema).options(**options).parquet(pattern)
 
     def run(self, writer: DataStreamWriter, store: Store, name: str) -> None:
         """Run a stream until it ends or is stopped, keeping its progress in ``store`` under ``name``."""

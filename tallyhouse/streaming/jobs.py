@@ -18,7 +18,7 @@ from tallyhouse.plans.sales import sales_figures, sales_summary
 from tallyhouse.plans.staff import SALARY_SUMMARY, mean_of_department_means
 from tallyhouse.schemas import ORDER_CHANGES, ORDERS, ORDERS_CSV, PEOPLE, PEOPLE_CHANGES
 from tallyhouse.sources.csv_files import route_lines
-from tallyhouse.sources.loads import QUARANTINE
+from tallyhouse.sources.loads import QUARANTINE, TYPED_ORDERS
 from tallyhouse.sources.mirror import Mirror
 from tallyhouse.sources.store import Store, publish
 from tallyhouse.sources.tables import read_table
@@ -32,14 +32,14 @@ def _follow(mirror: Mirror, changes: DataFrame, pace: Pace) -> None:
 
 
 def _route_orders(lines: DataFrame) -> DataFrame:
-    return route_lines(lines, ORDERS.record, ORDERS.name, QUARANTINE.name)
+    return route_lines(lines, ORDERS.record, TYPED_ORDERS, QUARANTINE.name)
 
 
 def ingested_tables(store: Store) -> dict[str, DataFrame]:
     """The typed orders and the quarantined lines that :func:`stream_ingest_orders_csv` has committed."""
     schema = _route_orders(no_rows(store.spark, ORDERS_CSV.schema)).schema
     lines = store.spark.read.schema(schema).parquet(f"{store.path}/{_INGESTED}")
-    columns = {ORDERS.name: ["file_name", "line_no", *ORDERS.record.names], QUARANTINE.name: QUARANTINE.columns}
+    columns = {TYPED_ORDERS: ["file_name", "line_no", *ORDERS.record.names], QUARANTINE.name: QUARANTINE.columns}
     return {name: lines.where(F.col("destination") == name).select(*kept) for name, kept in columns.items()}
 
 
@@ -55,7 +55,7 @@ def stream_ingest_orders_csv(
     routed = _route_orders(pace.read(spark, folder, ORDERS_CSV))
     sink = routed.writeStream.format("parquet").partitionBy("destination")
     pace.run(sink.option("path", f"{store.path}/{_INGESTED}"), store, _INGESTED)
-    return ingested_tables(store)[ORDERS.name]
+    return ingested_tables(store)[TYPED_ORDERS]
 
 
 def stream_revenue_by_category(

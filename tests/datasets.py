@@ -97,13 +97,13 @@ def source(spark, **rows_by_table):
     return {name: frame(spark, schemas.TABLES[name], rows) for name, rows in rows_by_table.items()}
 
 
-def add_file(folder, table: Table, rows) -> None:
+def add_file(folder, table: Table, rows) -> Path:
     parts = Path(folder) / f"{table.name}.parquet"
     parts.mkdir(parents=True, exist_ok=True)
     name = f"part-{len(list(parts.iterdir()))}.parquet"
     # Spark skips hidden files, so a running stream cannot meet this one half written.
     pq.write_table(arrow_table(table, rows), parts / f".{name}")
-    (parts / f".{name}").rename(parts / name)
+    return (parts / f".{name}").rename(parts / name)
 
 
 def write_folder(folder, tables: dict[Table, list], files: int = 1) -> str:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import VerificationError
-from tallyhouse.plans import exports, loading
+from tallyhouse.plans import exports, loading, warehouse
 from tallyhouse.schemas import ORDERS, ORDERS_CSV, PEOPLE, PEOPLE_CSV
 from tallyhouse.session import session_settings
 from tallyhouse.sources import csv_files, loads
@@ -75,7 +75,7 @@ def test_quarantine_keeps_the_good_lines_of_a_damaged_file(spark, tmp_path):
     tables = source(spark, orders_csv=csv_file("f", [*BAD_ORDER_LINES, *GOOD_ORDER_LINES]))
     rejected = loading.quarantine_orders_csv(spark, tables, target=tmp_path)
     assert {row.line_text: row.reason for row in rejected.collect()} == BAD_ORDER_LINES
-    valid = Store(spark, tmp_path).current()[ORDERS.name]
+    valid = Store(spark, tmp_path).current()[loads.TYPED_ORDERS]
     assert valid.columns == ["file_name", "line_no", *ORDERS.record.names]
     assert valid.count() == len(GOOD_ORDER_LINES)
 
@@ -141,6 +141,14 @@ def test_appending_loads_each_file_once_through_stops_and_repairs(spark, tmp_pat
     assert append(a=1, b=2, c=2) == [(40, 0), (41, 2), (42, 1), (43, 2)]
 
 
+def test_appending_continues_from_a_snapshot_that_replaced_the_table(spark, tmp_path):
+    lines = csv_file("f", [line_with(5)])
+    tables = source(spark, people_big=[person(1, 0), person(9, 0)], orders_big=[], people_csv=lines)
+    loading.load_people_csv(spark, tables, target=tmp_path)
+    warehouse.warehouse_snapshot(spark, tables, target=tmp_path)
+    assert salaries(loading.append_people_csv(spark, tables, target=tmp_path)) == [(1, 0), (9, 0), (10, 5)]
+
+
 def test_ids_follow_file_order_when_files_are_read_in_many_splits(spark, tmp_path, at_both_sizes):
     def content(first, last, end):
         return end.join(["header", *map(line_with, range(first, last + 1))]).encode()

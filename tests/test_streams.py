@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import threading
 import time
 
@@ -50,6 +51,14 @@ def test_a_stream_resumes_without_losing_or_repeating_input(spark, tmp_path, nam
     assert_matches_sql(run(), statement, folder)
 
 
+def test_a_file_that_was_written_long_before_it_arrived_still_counts(spark, tmp_path):
+    folder = write_folder(tmp_path / "source", {ORDERS: [order(1)]})
+    jobs.stream_revenue_by_category(spark, folder, target=tmp_path / "store")
+    a_year_ago = time.time() - 365 * 24 * 3600
+    os.utime(add_file(folder, ORDERS, [order(2)]), (a_year_ago, a_year_ago))
+    assert jobs.stream_revenue_by_category(spark, folder, target=tmp_path / "store").first().order_count == 2
+
+
 def test_ingestion_sets_the_bad_lines_aside(spark, awkward, tmp_path):
     jobs.stream_ingest_orders_csv(spark, awkward, target=tmp_path, pace=Pace(files_per_batch=2))
     quarantine = jobs.ingested_tables(Store(spark, tmp_path))["quarantine"]
