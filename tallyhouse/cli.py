@@ -17,6 +17,7 @@ from tallyhouse.session import start_session
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import Source
+from tallyhouse.sources.vocabulary import starter_vocabulary
 from tallyhouse.streaming.feeds import Pace
 
 
@@ -84,7 +85,7 @@ def _options(args: argparse.Namespace) -> dict[str, Any]:
 
 
 class _NoSource(dict):
-    """Stands in where no source was named, which is fine for a job that is given files or a database."""
+    """Stands in where no source was named, which is fine for a job that generates data or is given files."""
 
     def __missing__(self, table: str):
         raise SystemExit(f"This job reads {table}: name a source with --folder, --store or --jdbc-url.")
@@ -95,7 +96,7 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
         return args.folder
     if args.store:
         return Store(spark, args.store).current()
-    return _database(args) if args.jdbc_url else _NoSource()
+    return _database(args) if args.jdbc_url else _NoSource(starter_vocabulary(spark))
 
 
 def _list_jobs(_args: argparse.Namespace) -> None:
