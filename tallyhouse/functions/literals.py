@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 def array_literal(values: Sequence, element_type: str) -> Column:
     """A constant array. It reaches the JVM as one string, which the optimizer folds into one literal."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+    return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
 
 
 def label_rows(spark: SparkSession, column: str, labels: Sequence[str | int]) -> DataFrame:

@@ -1,17 +1,20 @@
 """Row numbers, running sums and neighbours along an order that no single task could hold.
 
-A window sends each of its partitions to one task. Here the sorted rows are cut into slices of even size
-instead, whatever the size of their groups. Each slice is worked on by itself, and a table with one or two
-rows per slice carries what is needed across the cuts.
+A window sends each of its partitions to one task. Here the sorted rows are cut into slices of even size instead,
+whatever the size of their groups. Each slice is worked on by itself, and one or two values per slice carry what is
+needed across the cuts.
 """
 
 from __future__ import annotations
 
+import decimal
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType
 
+from tallyhouse.functions.literals import array_literal
 from tallyhouse.operators.lookup import join_null_safe
 from tallyhouse.scratch import checkpoint
 
@@ -23,15 +26,12 @@ _CARRIED = "_carried"
 def sort_into_slices(df: DataFrame, order: Sequence[Column | str], slices: int | None = None) -> DataFrame:
     """Sort ``df`` for the other functions of this module; :func:`unslice` removes the added columns.
 
-    The cuts come from a random sample, so the result is checkpointed: every later step, and every retried
-    task, must see the same ones.
+    The cuts come from a random sample, so the result is checkpointed: every later step, and every retried task, must
+    see the same ones. Rows that are equal in ``order`` stay in one slice, so end the order with a key.
     """
     cut = df.repartitionByRange(slices, *order) if slices else df.repartitionByRange(*order)
-    return checkpoint(
-        cut.sortWithinPartitions(*order).withColumns(
-            {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
-        )
-    )
+    marks = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
+    return checkpoint(cut.sortWithinPartitions(*order).withColumns(marks))
 
 
 def unslice(sliced: DataFrame) -> DataFrame:
@@ -39,28 +39,17 @@ def unslice(sliced: DataFrame) -> DataFrame:
     return sliced.drop(_SLICE, _POSITION)
 
 
-def _within_slice(groups: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(_SLICE, *groups).orderBy(_POSITION)
-
-
-def _with_sum_of_earlier_slices(sliced: DataFrame, value: Column, groups: Sequence[str]) -> DataFrame:
-    earlier = Window.partitionBy(*groups).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(_SLICE, *groups)
-        .agg(F.sum(value).alias(_CARRIED))
-        .withColumn(_CARRIED, F.sum(_CARRIED).over(earlier))
-        .where(F.col(_CARRIED).isNotNull())
-    )
-    # Only a slice's first group can have begun earlier, so this holds at most one row per slice.
-    return join_null_safe(sliced, F.broadcast(carried), [_SLICE, *groups], "left")
+def number_rows(df: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
+    """``df`` sorted, with consecutive 64-bit numbers from ``first`` in the column ``name``."""
+    return unslice(with_row_number(sort_into_slices(df, order), name, first))
 
 
 def with_row_number(sliced: DataFrame, name: str, first: int = 1) -> DataFrame:
     """Number all rows of :func:`sort_into_slices` without gaps. They stay where they are, still sorted."""
     # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
     index_in_slice = F.col(_POSITION).bitwiseAND(2**33 - 1)
-    number = F.coalesce(_CARRIED, F.lit(0)) + index_in_slice + first
-    return _with_sum_of_earlier_slices(sliced, F.lit(1), ()).withColumn(name, number).drop(_CARRIED)
+    rows_before = F.coalesce(_sum_of_earlier_slices(sliced, F.lit(1)), F.lit(0))
+    return sliced.withColumn(name, rows_before + index_in_slice + first)
 
 
 def with_running_sum(sliced: DataFrame, name: str, value: Column, groups: Sequence[str] = ()) -> DataFrame:
@@ -68,22 +57,60 @@ def with_running_sum(sliced: DataFrame, name: str, value: Column, groups: Sequen
 
     The sum starts afresh in each of the ``groups``, which must be the leading columns of the sort order.
     """
+    if groups:
+        carrying = _with_group_sum_of_earlier_slices(sliced, value, groups)
+    else:
+        carrying = sliced.withColumn(_CARRIED, _sum_of_earlier_slices(sliced, value))
     so_far = _within_slice(groups).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own, carried = (F.col(part).cast(_addend_type(sliced, value)) for part in (name, _CARRIED))
     return (
-        _with_sum_of_earlier_slices(sliced, value, groups)
-        .withColumn(name, F.sum(value).over(so_far))
-        .withColumn(name, _add_non_null(sliced, value, name))
+        carrying.withColumn(name, F.sum(value).over(so_far))
+        .withColumn(name, F.coalesce(own + carried, own, carried))
         .drop(_CARRIED)
     )
 
 
-def _add_non_null(sliced: DataFrame, value: Column, name: str) -> Column:
-    own, carried = F.col(name), F.col(_CARRIED)
-    scale = getattr(sliced.select(value).schema[0].dataType, "scale", None)
-    if scale is not None:
-        # Spark gives up a decimal place when it adds two numbers of the full 38 digits.
-        own, carried = (part.cast(f"decimal(37,{scale})") for part in (own, carried))
-    return F.coalesce(own + carried, own, carried)
+def with_previous(sliced: DataFrame, name: str, value: str, groups: Sequence[str]) -> DataFrame:
+    """``lag(value)`` within each of the ``groups``, which must be the leading columns of the sort order."""
+    return _with_neighbour(sliced, name, value, groups, F.lag)
+
+
+def with_next(sliced: DataFrame, name: str, value: str, groups: Sequence[str]) -> DataFrame:
+    """``lead(value)`` within each of the ``groups``, which must be the leading columns of the sort order."""
+    return _with_neighbour(sliced, name, value, groups, F.lead)
+
+
+def _within_slice(groups: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(_SLICE, *groups).orderBy(_POSITION)
+
+
+def _addend_type(sliced: DataFrame, value: Column) -> DataType:
+    """The type of a partial sum. Spark gives up a decimal place when it adds two numbers of the full 38 digits."""
+    total = sliced.agg(F.sum(value)).schema[0].dataType
+    return DecimalType(37, total.scale) if isinstance(total, DecimalType) else total
+
+
+def _sum_of_earlier_slices(sliced: DataFrame, value: Column) -> Column:
+    """Fetches one number per slice, and returns their running sums as a constant indexed by the slice."""
+    totals = dict(sliced.where(value.isNotNull()).groupBy(_SLICE).agg(F.sum(value)).collect())
+    sums = [None]
+    with decimal.localcontext(decimal.Context(prec=decimal.MAX_PREC)):
+        for index in range(max(totals, default=-1) + 1):
+            sums.append((sums[-1] or 0) + totals[index] if index in totals else sums[-1])
+    by_slice = array_literal(sums, _addend_type(sliced, value).simpleString())
+    return F.get(by_slice, F.least(_SLICE, F.lit(len(sums) - 1)))
+
+
+def _with_group_sum_of_earlier_slices(sliced: DataFrame, value: Column, groups: Sequence[str]) -> DataFrame:
+    earlier = Window.partitionBy(*groups).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        sliced.groupBy(_SLICE, *groups)
+        .agg(F.sum(value).alias(_CARRIED))
+        .withColumn(_CARRIED, F.sum(_CARRIED).over(earlier))
+        .where(F.col(_CARRIED).isNotNull())
+    )
+    # Only a slice's first group can have begun earlier, so this holds at most one row per slice.
+    return join_null_safe(sliced, F.broadcast(carried), [_SLICE, *groups], "left")
 
 
 def _with_neighbour(
@@ -96,22 +123,5 @@ def _with_neighbour(
     carried = F.broadcast(edges.select(_POSITION, across_cuts.alias(_CARRIED)))
 
     inside = _within_slice(groups)
-    neighbour = F.when(shift(_POSITION).over(inside).isNull(), F.col(_CARRIED)).otherwise(
-        shift(value).over(inside)
-    )
+    neighbour = F.when(shift(_POSITION).over(inside).isNull(), F.col(_CARRIED)).otherwise(shift(value).over(inside))
     return sliced.join(carried, _POSITION, "left").withColumn(name, neighbour).drop(_CARRIED)
-
-
-def with_previous(sliced: DataFrame, name: str, value: str, groups: Sequence[str]) -> DataFrame:
-    """``lag(value)`` within each of the ``groups``, which must be the leading columns of the sort order."""
-    return _with_neighbour(sliced, name, value, groups, F.lag)
-
-
-def with_next(sliced: DataFrame, name: str, value: str, groups: Sequence[str]) -> DataFrame:
-    """``lead(value)`` within each of the ``groups``, which must be the leading columns of the sort order."""
-    return _with_neighbour(sliced, name, value, groups, F.lead)
-
-
-def number_rows(df: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
-    """``df`` sorted, with consecutive 64-bit numbers from ``first`` in the column ``name``."""
-    return unslice(with_row_number(sort_into_slices(df, order), name, first))

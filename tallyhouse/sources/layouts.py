@@ -46,6 +46,9 @@ class Parquet(Layout):
         return spark.read.schema(schema).parquet(*folders)
 
 
+PARQUET = Parquet()
+
+
 @dataclass(frozen=True)
 class Csv(Layout):
     """UTF-8 RFC 4180 files with a header each. Null is an unquoted empty field, empty text a quoted one.

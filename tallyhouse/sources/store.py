@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.errors import ConcurrentWriteError
 from tallyhouse.filesystem import Folder
 from tallyhouse.scratch import output_folder
-from tallyhouse.sources.layouts import Layout, Parquet, layout_from_json
+from tallyhouse.sources.layouts import PARQUET, Layout, layout_from_json
 
 log = logging.getLogger(__name__)
 
@@ -99,12 +99,12 @@ class Release(Mapping[str, DataFrame]):
 class Draft(Release):
     """A release in the making. Its tables can be read and checked, but nobody else sees them yet."""
 
-    def write(self, name: str, df: DataFrame, layout: Layout = Parquet()) -> DataFrame:
+    def write(self, name: str, df: DataFrame, layout: Layout = PARQUET) -> DataFrame:
         """Make ``df`` the whole of a table, and return the rows as written."""
         self.drop(name)
         return self.append(name, df, layout)
 
-    def append(self, name: str, df: DataFrame, layout: Layout = Parquet()) -> DataFrame:
+    def append(self, name: str, df: DataFrame, layout: Layout = PARQUET) -> DataFrame:
         """Add ``df`` to a table, and return the added rows as written."""
         folder = f"{name}/{uuid.uuid4().hex}"
         path = f"{self.store.path}/{folder}"
@@ -120,7 +120,7 @@ class Draft(Release):
             folder = f"{parent}/{by}={name}"
             self.store.folder.make(folder)
             self.drop(name)
-            self._register(name, folder, schema, Parquet())
+            self._register(name, folder, schema, PARQUET)
 
     def drop(self, name: str) -> None:
         """Leave a table out of this release. Its files stay, for readers of earlier ones."""
@@ -141,7 +141,7 @@ class Draft(Release):
         return Release(self.store, copy.deepcopy(manifest))
 
 
-def publish(store: Store, name: str, df: DataFrame, layout: Layout = Parquet()) -> DataFrame:
+def publish(store: Store, name: str, df: DataFrame, layout: Layout = PARQUET) -> DataFrame:
     """Replace one table of a store and return the stored rows."""
     draft = store.draft()
     stored = draft.write(name, df, layout)

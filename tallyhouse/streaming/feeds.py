@@ -42,3 +42,6 @@ class Pace:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+CATCH_UP = Pace()

@@ -22,7 +22,7 @@ from tallyhouse.sources.loads import QUARANTINE, TYPED_ORDERS
 from tallyhouse.sources.mirror import Mirror
 from tallyhouse.sources.store import Store, publish
 from tallyhouse.sources.tables import read_table
-from tallyhouse.streaming.feeds import Pace
+from tallyhouse.streaming.feeds import CATCH_UP, Pace
 
 _INGESTED = "ingested_order_lines"
 
@@ -44,7 +44,7 @@ def ingested_tables(store: Store) -> dict[str, DataFrame]:
 
 
 def stream_ingest_orders_csv(
-    spark: SparkSession, folder: str, *, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, folder: str, *, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Load order lines as they arrive, each valid one exactly once, and set the bad ones aside.
 
@@ -59,7 +59,7 @@ def stream_ingest_orders_csv(
 
 
 def stream_revenue_by_category(
-    spark: SparkSession, folder: str, *, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, folder: str, *, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep orders, units, the highest price and revenue per category current as orders arrive."""
     store, name = Store(spark, target), "revenue_by_category"
@@ -79,7 +79,7 @@ def stream_revenue_by_category(
 
 
 def stream_hourly_sales(
-    spark: SparkSession, folder: str, *, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, folder: str, *, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Count and total newly placed orders per hour and category, from a feed with repeats and late rows.
 
@@ -99,7 +99,7 @@ def stream_hourly_sales(
 
 
 def stream_sync_people(
-    spark: SparkSession, folder: str, *, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, folder: str, *, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Mirror the staff table by applying its change feed; each row shows the change that last set it."""
     mirror = Mirror(Store(spark, target), "people_mirror")
@@ -109,7 +109,7 @@ def stream_sync_people(
 
 
 def stream_top_customers(
-    spark: SparkSession, folder: str, *, limit: int = 10, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, folder: str, *, limit: int = 10, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the highest-spending customers current while orders are placed, corrected and cancelled."""
 
@@ -125,7 +125,7 @@ def stream_top_customers(
 
 
 def stream_country_pairs(
-    spark: SparkSession, folder: str, *, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, folder: str, *, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each country's head count, pairs and mean of department means current as staff come, move and go."""
 

@@ -59,6 +59,12 @@ def test_running_sums_keep_every_decimal_place(spark, as_if_large):
     assert_same_rows(summed.select("id", "sum"), [(id, Decimal("1e-12") * (id + 1)) for id in range(40)])
 
 
+def test_a_running_sum_is_null_until_the_first_value_and_lasts_beyond_the_last(spark, as_if_large):
+    values = spark.range(80).withColumn("value", F.expr("if(id IN (30, 31, 50), id - 31, null)"))
+    summed = ordering.with_running_sum(ordering.sort_into_slices(values, ["id"]), "sum", F.col("value"))
+    assert_same_rows(summed.select("id", "sum"), enumerate([None] * 30 + [-1] * 20 + [18] * 30))
+
+
 def test_a_lookup_is_broadcast_by_its_uncompressed_size(spark):
     rows = spark.range(10)
     figures = spark.range(100).withColumn("text", F.repeat(F.lit("x"), 10_000))
