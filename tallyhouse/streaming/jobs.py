@@ -48,8 +48,8 @@ def stream_ingest_orders_csv(
 ) -> DataFrame:
     """Load order lines as they arrive, each valid one exactly once, and set the bad ones aside.
 
-    The typed table and the quarantine are two partitions of one file sink, so a line is parsed once and one
-    commit covers both.
+    The input is the line table ``orders_csv``. The typed table and the quarantine are two partitions of one file
+    sink, so a line is parsed once and one commit covers both; :func:`ingested_tables` reads them.
     """
     store = Store(spark, target)
     routed = _route_orders(pace.read(spark, folder, ORDERS_CSV))

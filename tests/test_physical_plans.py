@@ -53,6 +53,11 @@ def test_pairs_are_counted_in_one_scan_without_a_join(spark, small, name):
     assert "Join" not in plan and plan.count("FileScan") == 1
 
 
+def test_a_preview_of_any_rows_stops_at_its_limit(spark, small):
+    preview = JOBS["preview_rows"](spark, small, by_id=False)
+    assert "CollectLimit 10" in plan_of(preview) and preview.count() == 10
+
+
 def test_the_top_of_each_group_is_cut_before_the_shuffle(spark, small):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(JOBS["top_customers_per_country"](spark, small)))
 
