@@ -60,20 +60,32 @@ def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column, from one scan: rows, nulls, exact distinct values, the heaviest value's rows, longest text."""
-    cells = df.select(F.posexplode(F.array(*[F.col(name).cast("string") for name in df.columns])))
-    values = cells.groupBy("pos", F.col("col").alias("value")).count()
-    every_column = label_rows(df.sparkSession, "pos", range(len(df.columns))).withColumn("count", F.lit(0))
-    is_null, rows = F.col("value").isNull(), F.col("count")
-    is_text = F.get(F.lit([isinstance(field.dataType, StringType) for field in df.schema]), "pos")
+    # Each group is one value of one column; the other columns are null in it.
+    column_name = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in df.columns])
+    texts = [field.name for field in df.schema if isinstance(field.dataType, StringType)]
+    values = (
+        df.groupingSets([[name] for name in df.columns], *df.columns)
+        .agg(column_name.alias("_column"), F.count("*").alias("_rows"))
+        .select(
+            F.col("_column").alias("column_name"),
+            "_rows",
+            F.coalesce(*[F.when(F.col(name).isNotNull(), F.col("_rows")) for name in df.columns]).alias("_filled"),
+            F.length(F.coalesce(*texts, F.lit(None).cast("string"))).alias("_length"),
+        )
+    )
+
+    def or_zero(figure: Column) -> Column:
+        return F.coalesce(figure, F.lit(0))
+
     return (
-        values.unionByName(every_column, allowMissingColumns=True)
-        .groupBy(F.get(F.lit(df.columns), "pos").alias("column_name"))
+        values.unionByName(label_rows(df.sparkSession, "column_name", df.columns), allowMissingColumns=True)
+        .groupBy("column_name")
         .agg(
-            F.sum(rows).alias("row_count"),
-            F.sum(F.when(is_null, rows).otherwise(0)).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-            F.max(F.when(is_null, 0).otherwise(rows)).alias("top_count"),
-            F.max(F.when(is_text, F.length("value"))).alias("max_length"),
+            or_zero(F.sum("_rows")).alias("row_count"),
+            (or_zero(F.sum("_rows")) - or_zero(F.sum("_filled"))).alias("null_count"),
+            F.count("_filled").alias("distinct_count"),
+            or_zero(F.max("_filled")).alias("top_count"),
+            F.max("_length").alias("max_length"),
         )
     )
 

@@ -89,7 +89,11 @@ def append_from_csv(store: Store, table: Table, lines: DataFrame) -> Release:
 
 
 def _load(draft: Draft, table: Table, lines: DataFrame, origin: list[str]) -> int:
-    """Add the sound files to the draft and return their number of rows. One pass checks, a second writes."""
+    """Add the sound files to the draft and return their number of rows.
+
+    No row can get its id before every earlier file is known to be sound, so one pass checks and a second writes.
+    Parsing twice is cheaper than staging the parsed rows in between.
+    """
     last_id = _verified_last_id(draft[table.name], table) if table.name in draft else 0
     lines = lines.withColumn("block", F.shiftright("line_no", _BLOCK_BITS))
     blocks, measured = materialize_and_measure(
