@@ -6,13 +6,10 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
-from tallyhouse.models import effects
-from tallyhouse.session import session_settings, start_session
-from tallyhouse.sources import generators
+from tallyhouse.session import start_session
 from tests import datasets
-from tests.explaining import plan_of
+from tests.running import routes_of_large_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,15 +31,8 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small tables take the routes of large ones: nothing is broadcast, inlined or merged for being small."""
-    monkeypatch.setattr(effects, "MAX_IN_MEMORY_BYTES", -1)
-    monkeypatch.setattr(generators, "MAX_INLINE_BYTES", -1)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+def as_if_large(spark):
+    with routes_of_large_tables(spark):
         yield
 
 
@@ -76,16 +66,3 @@ def blank(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return datasets.write_folder(tmp_path_factory.mktemp("empty"), {})
-
-
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The plan of each Parquet table that is written during the test, by folder."""
-    plans, write = {}, DataFrameWriter.parquet
-
-    def note_and_write(writer, path, *args, **options):
-        plans[path] = plan_of(writer._df)
-        write(writer, path, *args, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
-    return plans

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import contextlib
 import io
+import threading
+from collections.abc import Iterator
+from unittest import mock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+
+_STDOUT_IN_USE = threading.Lock()
 
 
 def plan_of(df: DataFrame, mode: str = "simple") -> str:
     text = io.StringIO()
-    with contextlib.redirect_stdout(text):
+    with _STDOUT_IN_USE, contextlib.redirect_stdout(text):
         df.explain(mode)
     return text.getvalue()
 
@@ -19,3 +24,16 @@ def final_plan_of(df: DataFrame) -> str:
     """The plan as adaptive execution left it after running the query."""
     df.collect()
     return plan_of(df).split("== Initial Plan ==")[0]
+
+
+@contextlib.contextmanager
+def noting_written_plans() -> Iterator[dict[str, str]]:
+    """The plan of each Parquet table that is written inside the block, by folder."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def note_and_write(writer, path, *args, **options):
+        plans[path] = plan_of(writer._df)
+        write(writer, path, *args, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield plans

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import pytest
@@ -15,6 +16,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.datasets import awkward_tables, change, frame, person
 from tests.explaining import plan_of
 from tests.failures import Stopped, stopping_before_publish
+from tests.running import side_by_side
 
 BASE, CHANGES = (awkward_tables()[table] for table in (PEOPLE, PEOPLE_CHANGES))
 
@@ -30,21 +32,33 @@ def applied_by_hand(changes) -> list[tuple]:
     return [row for row in rows.values() if row]
 
 
-@pytest.mark.parametrize("summary", [None, SALARY_SUMMARY], ids=["rows", "rows and summary"])
-@pytest.mark.parametrize(
-    "upkeep",
-    [{"fold_share": 99}, {"fold_share": 0.1}, {"fold_share": 99, "max_update_folders": 1}],
-    ids=["appending", "folding into the base", "merging updates"],
-)
-def test_the_mirror_is_right_after_every_batch_in_any_order(spark, tmp_path, summary, upkeep):
-    mirror = Mirror(Store(spark, tmp_path), "people", summary, **upkeep)
-    mirror.seed(frame(spark, PEOPLE, BASE))
-    shuffled = random.Random(5).sample(CHANGES, len(CHANGES))
-    for end in (90, 180, 270, 360):
-        mirror.merge(frame(spark, PEOPLE_CHANGES, shuffled[end - 90 : end] + shuffled[:20]))
-        assert_same_rows(mirror.current_rows(), applied_by_hand(shuffled[:end]))
-    if summary:
-        assert_same_rows(mirror.current_summary(), summary.of(mirror.current_rows()).collect())
+UPKEEP = {
+    "appending": {"fold_share": 99},
+    "folding into the base": {"fold_share": 0.1},
+    "merging updates": {"fold_share": 99, "max_update_folders": 1},
+}
+MIRRORS = list(itertools.product(UPKEEP, ["rows", "rows and summary"]))
+
+
+@pytest.fixture(scope="module")
+def merged_in_random_order(spark):
+    def check(case):
+        upkeep, kept = case
+        mirror = Mirror(Store(spark), "people", SALARY_SUMMARY if "summary" in kept else None, **UPKEEP[upkeep])
+        mirror.seed(frame(spark, PEOPLE, BASE))
+        shuffled = random.Random(5).sample(CHANGES, len(CHANGES))
+        for end in (90, 180, 270, 360):
+            mirror.merge(frame(spark, PEOPLE_CHANGES, shuffled[end - 90 : end] + shuffled[:20]))
+            assert_same_rows(mirror.current_rows(), applied_by_hand(shuffled[:end]))
+        if mirror.summary:
+            assert_same_rows(mirror.current_summary(), mirror.summary.of(mirror.current_rows()).collect())
+
+    return side_by_side(check, MIRRORS)
+
+
+@pytest.mark.parametrize("case", MIRRORS, ids=", ".join)
+def test_the_mirror_is_right_after_every_batch_in_any_order(merged_in_random_order, case):
+    merged_in_random_order[case].result()
 
 
 def test_a_late_update_does_not_revive_a_row_whose_delete_was_folded_in(spark, tmp_path):

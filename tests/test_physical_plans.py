@@ -7,7 +7,7 @@ import re
 import pytest
 
 from tallyhouse.catalog import JOBS
-from tests.explaining import plan_of
+from tests.explaining import noting_written_plans, plan_of
 
 
 @pytest.mark.parametrize(
@@ -62,8 +62,9 @@ def test_the_top_of_each_group_is_cut_before_the_shuffle(spark, small):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(JOBS["top_customers_per_country"](spark, small)))
 
 
-def test_a_load_numbers_its_rows_without_shuffling_them(spark, small, written_plans):
-    JOBS["load_orders_csv"](spark, small)
+def test_a_load_numbers_its_rows_without_shuffling_them(spark, small):
+    with noting_written_plans() as written_plans:
+        JOBS["load_orders_csv"](spark, small)
     (plan,) = [plan for path, plan in written_plans.items() if "/orders_big/" in path]
     assert "BroadcastHashJoin" in plan and not re.search(r"\bExchange|Window", plan)
 
