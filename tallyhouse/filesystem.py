@@ -51,6 +51,11 @@ class Folder:
         matches = self._fs.globStatus(self._child(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder another name. Raises ``FileExistsError`` if that name is taken."""
+        if self.holds(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name}")
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))
@@ -61,11 +66,10 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
-        pending = self._child(f"{name}.{uuid.uuid4().hex}.pending")
-        stream = self._fs.create(pending, False)
+        pending = f"{name}.{uuid.uuid4().hex}.pending"
+        stream = self._fs.create(self._child(pending), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.holds(name) or not self._fs.rename(pending, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.rename(pending, name)

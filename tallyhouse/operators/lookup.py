@@ -37,13 +37,14 @@ class Lookup:
 
     If its uncompressed size is within ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast, and the rows that
     look it up never move. Joining straight to an aggregate would not allow that, since its size is unknown until
-    the rows are already shuffled.
+    the rows are already shuffled. Where rows are very costly to move, ``broadcast_up_to`` allows that many bytes
+    instead, unless the session forbids broadcasts altogether.
 
     Otherwise both sides are shuffled. ``weight`` names a figure that tells how many rows have each key; keys that
     would overfill a partition are then salted. Without it, hot keys are left for adaptive execution to split.
     """
 
-    def __init__(self, figures: DataFrame, keys: Sequence[str], weight: str | None = None):
+    def __init__(self, figures: DataFrame, keys: Sequence[str], weight: str | None = None, broadcast_up_to: int = 0):
         self.keys = list(keys)
         self._weight = F.col(weight) if weight else F.lit(0)
         self.table, measured = materialize_and_measure(
@@ -51,7 +52,8 @@ class Lookup:
         )
         spark = figures.sparkSession
         self.size_in_bytes: int = measured["size"] or 0
-        self._fits_broadcast = self.size_in_bytes <= broadcast_limit(spark)
+        limit = broadcast_limit(spark)
+        self._fits_broadcast = limit >= 0 and self.size_in_bytes <= max(limit, broadcast_up_to)
         self.join_side = self.table.hint("broadcast" if self._fits_broadcast else "merge")
         self._rows_per_salt = (measured["rows"] or 0) // (_SALTS_PER_PARTITION * shuffle_partitions(spark)) + 1
         self._has_hot_keys = (measured["hottest"] or 0) > self._rows_per_salt

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -12,9 +12,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyhouse.filesystem import Folder
-from tallyhouse.session import runs_in_one_process
+from tallyhouse.session import runs_in_one_process, session_settings
 
 _RUN_FOLDER = f"scratch-{uuid.uuid4().hex}"
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
 
 
@@ -55,15 +56,32 @@ def passing_scratch(spark: SparkSession) -> Iterator[str]:
             _passing_folder.reset(outer)
 
 
+def new_scratch_path(spark: SparkSession) -> str:
+    """An unused path for an intermediate result, which goes when the step or the application ends."""
+    return f"{_passing_folder.get() or run_folder(spark)}/{uuid.uuid4().hex}"
+
+
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table and read it back.
 
     This cuts the lineage, lets later steps prune columns, and gives the planner the true size of the result.
     """
-    spark = df.sparkSession
-    path = f"{_passing_folder.get() or run_folder(spark)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _write_and_read(df, new_scratch_path(df.sparkSession))
+
+
+def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Run ``steps`` and :func:`materialize` what they return, leaving nothing else of theirs on disk.
+
+    The shuffle files behind each of their tables go as soon as it is written, and the tables themselves at the end.
+    """
+    path = new_scratch_path(spark)
+    with passing_scratch(spark), session_settings(spark, _DROP_SHUFFLE_FILES):
+        return _write_and_read(steps(), path)
 
 
 def observed(df: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
