@@ -129,7 +129,7 @@ def write_warc(
 
 
 def _open(uri: str) -> BinaryIO:
-    filesystem, path = fs.FileSystem.from_uri(uri)
+    filesystem, path = fs.FileSystem.from_uri(quote(uri, "/:@"))
     return io.BufferedReader(filesystem.open_input_stream(path, compression=None), _BYTES_AT_ONCE)
 
 
