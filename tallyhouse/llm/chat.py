@@ -76,10 +76,11 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     of at most that many turns, by different tasks; ordered by ``part``, they join up to the whole.
 
     A null role or text is empty, and null ids form one conversation. Every row is a turn, repeated or not. Equal turn
-    numbers are ordered by role and text, and null ones come last. No rows give no rows; other columns are ignored.
+    numbers are ordered by role and text, and null ones make a last part. No rows give no rows, and other columns are
+    ignored.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    stretch = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(2**63 - 1)).alias("stretch")
+    stretch = F.floor(F.greatest(F.coalesce("turn", F.lit(2**63 - 1)), F.lit(0)) / part_turns).alias("stretch")
     in_order = Window.partitionBy("conv_id", "stretch").orderBy("turn", "role", "text")
     escaped = [template.escape(F.col(name)).alias(name) for name in ("role", "text")]
     parts = (
