@@ -64,7 +64,7 @@ ALLOW_LIST = (
     r"(?i)example|sample|dummy|changeme|placeholder|redacted",
     r"(?i)0123456|1234567|abcdefg|qwerty",
     r"^sha(1|256|384|512)-",
-    r"^([A-Z]?[a-z]{3,}(?![a-z])|[A-Z]{3,}(?![A-Za-z])|v?[0-9]+(?![0-9])|[/_+-]([a-z]{1,2}(?=[/_+-]))?)+$",
+    r"^([A-Za-z][a-z]{2,}(?![a-z])|[A-Z]{3,}(?![A-Za-z])|v?[0-9]+(?![0-9])|[/_+-]([a-z]{1,2}(?=[/_+-]))?)+$",
 )
 
 _SPANS = "array<struct<kind: string, start: long, end: long, secret_start: long>>"
