@@ -23,7 +23,7 @@ UNDETERMINED = "und"
 
 _MAX_LANGUAGES = 256
 _MAX_EXHAUSTIVE_CODE = 5
-_ORDERS = (1, 2, 3, 4)
+_ORDERS = (2, 3, 4)
 _FEATURE_BITS = 16
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _POSITIONS_AT_ONCE = 1 << 14
