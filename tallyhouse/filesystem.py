@@ -17,14 +17,19 @@ class Folder:
         location = self._hadoop_path(str(path))
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._fs.makeQualified(location).toString()
+        self._own_names: set[str] = set()
 
     def _child(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+        return self._hadoop_path(f"{self.path.removesuffix('/')}/{name}")
 
     def holds(self, name: str) -> bool:
         """Whether the file or subfolder exists."""
         return self._fs.exists(self._child(name))
 
+    def is_folder(self) -> bool:
+        """Whether the path is that of an existing folder, rather than of a file or of nothing."""
+        return self._fs.isDirectory(self._hadoop_path(self.path))
+
     def make(self, name: str, *, remove_on_exit: bool = False) -> str:
         """Create a subfolder unless it exists. Only a folder that this call created is removed on exit."""
         if not self.holds(name):
@@ -33,23 +38,36 @@ class Folder:
                 self._fs.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
+    def new_name(self, parent: str = "") -> str:
+        """A random name for a subfolder that this run is about to write, optionally within another."""
+        name = f"{parent}/{uuid.uuid4().hex}".lstrip("/")
+        self._own_names.add(name)
+        return name
+
+    def remove_own(self, name: str) -> None:
+        """Remove a subfolder that :meth:`new_name` named, or one inside it. Nothing else can be removed."""
+        if not self._own_names & {name, name.rpartition("/")[0]}:
+            raise PermissionError(f"{self.path}/{name} was not made by this run.")
+        self._fs.delete(self._child(name), True)
+        self._own_names.discard(name)
+
     @contextmanager
-    def passing_subfolder(self) -> Iterator[str]:
-        """Create a subfolder under a new random name, and remove that same subfolder when the block ends."""
-        name = uuid.uuid4().hex
+    def passing_subfolder(self, parent: str = "") -> Iterator[str]:
+        """The name for a new subfolder, which is removed when the block ends if it is still there."""
+        name = self.new_name(parent)
         try:
-            yield self.make(name)
+            yield name
         finally:
-            self._fs.delete(self._child(name), True)
+            self.remove_own(name)
 
     def matches(self, pattern: str) -> list[str]:
-        """The names of the files that match a glob pattern, in name order."""
-        return [status.getPath().getName() for status in self._fs.globStatus(self._child(pattern)) or []]
+        """The paths, relative to this folder and in name order, that match a glob pattern."""
+        found = self._fs.globStatus(self._child(pattern)) or []
+        return [status.getPath().toString()[len(self.path) :].lstrip("/") for status in found]
 
-    def last_match(self, pattern: str) -> str | None:
-        """The name of the last file, in name order, that matches a glob pattern."""
-        matches = self._fs.globStatus(self._child(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def has_match(self, pattern: str) -> bool:
+        """Whether anything matches a glob pattern."""
+        return bool(self._fs.globStatus(self._child(pattern)))
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or subfolder another name. Raises ``FileExistsError`` if that name is taken."""

@@ -48,7 +48,9 @@ def passing_scratch(spark: SparkSession) -> Iterator[str]:
 
     This is for steps whose results are all published by then. A stream would otherwise pile them up for good.
     """
-    with Folder(spark, run_folder(spark)).passing_subfolder() as folder:
+    run = Folder(spark, run_folder(spark))
+    with run.passing_subfolder() as name:
+        folder = run.make(name)
         outer = _passing_folder.set(folder)
         try:
             yield folder
@@ -102,6 +104,13 @@ def materialize_and_measure(df: DataFrame, **measures: Column) -> tuple[DataFram
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """A reliable checkpoint. Unlike :func:`materialize`, it keeps the partitions and their row order."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """A reliable checkpoint. Unlike :func:`materialize`, it keeps the partitions and their row order.
+
+    Its files are removed when the application ends, or sooner if the session cleans up checkpoints.
+    """
+    spark = df.sparkSession
+    shared_folder(spark)
+    saved = df.checkpoint()
+    written = spark._jvm.org.apache.hadoop.fs.Path(saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
+    return saved

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression costs more than planning a short report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

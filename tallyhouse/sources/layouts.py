@@ -57,12 +57,14 @@ class Csv(Layout):
     """
 
     rows_per_file: int = 2_000_000
+    delimiter: str = ","
 
     _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 
     def write(self, df: DataFrame, folder: str) -> None:
         df.write.options(
             **self._DIALECT,
+            sep=self.delimiter,
             nullValue="",
             emptyValue='""',
             ignoreLeadingWhiteSpace=False,
@@ -73,6 +75,7 @@ class Csv(Layout):
     def read(self, spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
         reader = spark.read.schema(schema).options(
             **self._DIALECT,
+            sep=self.delimiter,
             multiLine=True,
             mode="FAILFAST",
             # By default "" would be read as null, and a NUL character inside quotes as an escape.
@@ -143,11 +146,19 @@ class Bucketed(Layout):
     buckets: int
 
     @classmethod
-    def sized_for(cls, spark: SparkSession, column: str, rows: int) -> Bucketed:
-        """Enough buckets to keep each a task's worth of rows, and to use all cores unless the table is tiny."""
+    def sized_for(cls, spark: SparkSession, column: str, rows: int, keys: int | None = None) -> Bucketed:
+        """Enough buckets to keep each a task's worth of rows, and to use all cores unless the table is tiny.
+
+        Where the column has only ``keys`` different values, more buckets than that would stay empty.
+        """
         for_cores = min(spark.sparkContext.defaultParallelism, rows // _MIN_BUCKET_ROWS)
         most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        return cls(column, min(max(for_cores, rows // _MAX_BUCKET_ROWS + 1), most))
+        return cls(column, min(max(for_cores, rows // _MAX_BUCKET_ROWS + 1), keys or most, most))
+
+    @classmethod
+    def measured_for(cls, df: DataFrame, column: str) -> Bucketed:
+        """:meth:`sized_for` the rows and the different values that one scan of the column finds."""
+        return cls.sized_for(df.sparkSession, column, *df.agg(F.count("*"), F.approx_count_distinct(column)).first())
 
     def write(self, df: DataFrame, folder: str) -> None:
         # This is the bucket that the writer will choose. Rebalancing on it gives an ordinary bucket one file

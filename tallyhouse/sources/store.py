@@ -1,8 +1,10 @@
 """Replacing a job's output all at once.
 
 Spark's overwrite mode deletes the old files before it writes the new ones, so a failed run leaves nothing and
-a reader can catch half a table. A store never changes or deletes a file. A run writes its tables to new
-folders, checks them, and then publishes one small file that names the folders now in force.
+a reader can catch half a table. A store never changes a file. A run writes its tables to new folders, checks
+them, and then publishes one small file that names the folders now in force.
+
+A run clears up after itself, so a stream does not fill the disk. It never removes what another run wrote.
 """
 
 from __future__ import annotations
@@ -10,11 +12,10 @@ from __future__ import annotations
 import copy
 import json
 import logging
-import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import ConcurrentWriteError
@@ -24,44 +25,89 @@ from tallyhouse.sources.layouts import PARQUET, Layout, layout_from_json
 
 log = logging.getLogger(__name__)
 
-_RELEASES = "_releases"
+_PART = "part"
+_RANDOM_NAME = "[0-9a-f]" * 32
+
+
+def _release_file(number: int) -> str:
+    return f"_releases/{number:012d}.json"
+
+
+def _parent(folder: str) -> str:
+    return folder.rpartition("/")[0]
+
+
+def _part_number(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
 
 
 class Store:
     """A folder of named tables that change together, from one release to the next."""
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
-        """Without a path, the store is a new one in the cluster's shared folder."""
+    def __init__(self, spark: SparkSession, path: str | None = None, keep_releases: int = 3):
+        """Without a path, the store is a new one in the cluster's shared folder.
+
+        What was written through this object is removed once none of the last ``keep_releases`` uses it.
+        """
         self.spark = spark
         self.folder = Folder(spark, output_folder(spark, path, "store"))
+        self._keep_releases = keep_releases
+        self._last_seen = 0
+        self._written: set[str] = set()
 
     @property
     def path(self) -> str:
         """The store's full location."""
         return self.folder.path
 
-    def _latest_manifest(self) -> dict[str, Any]:
-        name = self.folder.last_match(f"{_RELEASES}/*.json")
-        return self._manifest(name) if name else {"number": 0, "tables": {}, "notes": {}}
-
-    def _manifest(self, name: str) -> dict[str, Any]:
-        return json.loads(self.folder.read_text(f"{_RELEASES}/{name}"))
+    def _latest_number(self) -> int:
+        """Releases are numbered without gaps, so a few probes beyond the last one seen replace a listing."""
+        number, step = self._last_seen, 1
+        while self.folder.holds(_release_file(number + step)):
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            if self.folder.holds(_release_file(number + step)):
+                number += step
+        self._last_seen = number
+        return number
+
+    def _manifest(self, number: int) -> dict[str, Any]:
+        if not number:
+            return {"number": 0, "tables": {}, "notes": {}}
+        return json.loads(self.folder.read_text(_release_file(number)))
 
     def current(self) -> Release:
         """The latest release; one without tables if nothing has been published."""
-        return Release(self, self._latest_manifest())
+        return Release(self, self._manifest(self._latest_number()))
 
     def draft(self) -> Draft:
-        """Begin the next release. It starts out with the tables and notes of the current one."""
-        return Draft(self, self._latest_manifest())
+        """Begin the next release, for use in a ``with`` block. It starts out as a copy of the current one."""
+        return Draft(self, self._manifest(self._latest_number()))
 
     def superseded_folders(self, keep: int = 2) -> list[str]:
-        """The folders that none of the last ``keep`` releases uses any more, for a retention policy to remove."""
+        """What earlier runs left that none of the last ``keep`` releases uses, for a retention policy to remove.
+
+        That includes replaced exports and the drafts of killed runs, so ask while no run is writing.
+        """
+        used = self._folders_in_use(keep)
+        parts = [name for name in self.folder.matches(f"*/{_RANDOM_NAME}/{_PART}=*") if _parent(name) in used]
+        found = {*self.folder.matches(f"*/{_RANDOM_NAME}"), *parts}
+        return [f"{self.path}/{name}" for name in sorted(found - used)]
+
+    def _folders_in_use(self, keep: int) -> set[str]:
         if keep < 1:
             raise ValueError("The current release must be kept.")
-        releases = [Release(self, self._manifest(name)) for name in self.folder.matches(f"{_RELEASES}/*.json")]
-        used = [{folder for table in release for folder in release.folders(table)} for release in releases]
-        return sorted(set().union(*used[:-keep]).difference(*used[-keep:]))
+        latest = self._latest_number()
+        manifests = map(self._manifest, range(max(latest - keep, 0) + 1, latest + 1))
+        used = {name for manifest in manifests for table in manifest["tables"].values() for name in table["folders"]}
+        return used | set(map(_parent, used))
+
+    def clear_up(self, written: Collection[str]) -> None:
+        """Take charge of a finished draft's folders, and remove those in this object's charge that are out of use."""
+        self._written.update(written)
+        for name in sorted(self._written - self._folders_in_use(self._keep_releases), reverse=True):
+            self.folder.remove_own(name)
+            self._written.remove(name)
 
 
 class Release(Mapping[str, DataFrame]):
@@ -74,9 +120,11 @@ class Release(Mapping[str, DataFrame]):
         self._tables: dict[str, dict[str, Any]] = manifest["tables"]
 
     def __getitem__(self, name: str) -> DataFrame:
+        return self._read(name, self.folders(name))
+
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
         entry = self._tables[name]
-        schema = StructType.fromJson(entry["schema"])
-        return layout_from_json(entry["layout"]).read(self.store.spark, self.folders(name), schema)
+        return layout_from_json(entry["layout"]).read(self.store.spark, folders, StructType.fromJson(entry["schema"]))
 
     def __contains__(self, name: object) -> bool:
         return name in self._tables
@@ -95,9 +143,26 @@ class Release(Mapping[str, DataFrame]):
         """Where a table's files lie, for tools that read them directly."""
         return [f"{self.store.path}/{folder}" for folder in self._tables[name]["folders"]]
 
+    def parts(self, name: str, numbers: Collection[int]) -> DataFrame:
+        """The rows in some parts of a table that :meth:`Draft.write_parts` wrote."""
+        return self._read(name, [folder for folder in self.folders(name) if _part_number(folder) in numbers])
+
 
 class Draft(Release):
-    """A release in the making. Its tables can be read and checked, but nobody else sees them yet."""
+    """A release in the making. Its tables can be read and checked, but nobody else sees them yet.
+
+    When its ``with`` block ends, whatever it wrote and did not publish is removed.
+    """
+
+    def __init__(self, store: Store, manifest: dict[str, Any]):
+        super().__init__(store, manifest)
+        self._written: list[str] = []
+
+    def __enter__(self) -> Draft:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.store.clear_up(self._written)
 
     def write(self, name: str, df: DataFrame, layout: Layout = PARQUET) -> DataFrame:
         """Make ``df`` the whole of a table, and return the rows as written."""
@@ -106,7 +171,7 @@ class Draft(Release):
 
     def append(self, name: str, df: DataFrame, layout: Layout = PARQUET) -> DataFrame:
         """Add ``df`` to a table, and return the added rows as written."""
-        folder = f"{name}/{uuid.uuid4().hex}"
+        folder = self._new_folder(name)
         path = f"{self.store.path}/{folder}"
         layout.write(df, path)
         self._register(name, folder, df.schema, layout)
@@ -114,13 +179,32 @@ class Draft(Release):
 
     def write_split(self, df: DataFrame, by: str, schemas: Mapping[str, StructType]) -> None:
         """Write several tables in one pass. The column ``by`` names the table that each row belongs to."""
-        parent = f"{'-'.join(schemas)}/{uuid.uuid4().hex}"
-        df.write.partitionBy(by).parquet(f"{self.store.path}/{parent}")
-        for name, schema in schemas.items():
-            folder = f"{parent}/{by}={name}"
-            self.store.folder.make(folder)
+        for name, folder in self._write_by("-".join(schemas), df, by, schemas).items():
             self.drop(name)
-            self._register(name, folder, schema, PARQUET)
+            self._register(name, folder, schemas[name], PARQUET)
+
+    def write_parts(self, name: str, df: DataFrame, part: Column, numbers: Collection[int]) -> None:
+        """Replace the numbered parts of a table by ``df``, each of whose rows belongs to one of them by ``part``."""
+        written = self._write_by(name, df.withColumn(_PART, part).hint("rebalance", _PART), _PART, numbers)
+        if name in self:
+            entry = self._tables[name]
+            entry["folders"] = [folder for folder in entry["folders"] if _part_number(folder) not in numbers]
+        for folder in written.values():
+            self._register(name, folder, df.schema, PARQUET)
+
+    def _write_by(self, label: str, df: DataFrame, column: str, values: Collection) -> dict[Any, str]:
+        """Write a subfolder for each of the column's values, also for those that no row has."""
+        parent = self._new_folder(label)
+        df.write.partitionBy(column).parquet(f"{self.store.path}/{parent}")
+        folders = {value: f"{parent}/{column}={value}" for value in values}
+        for folder in folders.values():
+            self.store.folder.make(folder)
+        self._written += folders.values()
+        return folders
+
+    def _new_folder(self, label: str) -> str:
+        self._written.append(self.store.folder.new_name(label))
+        return self._written[-1]
 
     def drop(self, name: str) -> None:
         """Leave a table out of this release. Its files stay, for readers of earlier ones."""
@@ -134,7 +218,7 @@ class Draft(Release):
         """Make the draft the current release, unless another run has published since it was begun."""
         manifest = {"number": self.number + 1, "tables": self._tables, "notes": self.notes}
         try:
-            self.store.folder.create_text(f"{_RELEASES}/{self.number + 1:012d}.json", json.dumps(manifest))
+            self.store.folder.create_text(_release_file(self.number + 1), json.dumps(manifest))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"Another run has published to {self.store.path}.") from error
         log.info("Published release %d of %s.", manifest["number"], self.store.path)
@@ -143,7 +227,7 @@ class Draft(Release):
 
 def publish(store: Store, name: str, df: DataFrame, layout: Layout = PARQUET) -> DataFrame:
     """Replace one table of a store and return the stored rows."""
-    draft = store.draft()
-    stored = draft.write(name, df, layout)
-    draft.publish()
+    with store.draft() as draft:
+        stored = draft.write(name, df, layout)
+        draft.publish()
     return stored

@@ -47,3 +47,15 @@ def test_passing_scratch_removes_only_the_tables_of_its_own_block(spark):
     after = scratch.materialize(spark.range(5))
     assert not any(Path(urlparse(path).path).exists() for path in inside)
     assert (before.count(), after.count()) == (3, 5)
+
+
+def test_only_the_outcome_of_several_steps_stays_on_disk(spark):
+    files = []
+
+    def steps():
+        first = scratch.materialize(spark.range(4))
+        files.extend(first.inputFiles())
+        return first.where("id > 0")
+
+    assert scratch.materialize_outcome(spark, steps).count() == 3
+    assert files and not any(Path(urlparse(path).path).exists() for path in files)
