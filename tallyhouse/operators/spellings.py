@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,8 +15,18 @@ _SHORT_FORM = 64
 
 
 def plain_form(name: Column) -> Column:
-    """The name in lower case and without spaces."""
-    return F.replace(F.lower(name), F.lit(" "))
+    """The name without spaces, with each code point mapped on its own to simple upper and then to simple lower case."""
+    irregular = _irregular_letters()
+    return F.lower(F.translate(name, "".join(irregular) + " ", "".join(irregular.values())))
+
+
+@cache
+def _irregular_letters() -> dict[str, str]:
+    """The letters, such as the final sigma and the dotless i, that lower-casing alone would not bring to that form."""
+    capitals = {letter: letter.upper() for letter in map(chr, range(0x10000)) if len(letter.upper()) == 1}
+    variants = {letter: capital.lower() for letter, capital in capitals.items() if capital.lower() != letter.lower()}
+    # Lower-casing treats the capital sigma by its place in the word, and turns the dotted I into two code points.
+    return {**variants, "Σ": "σ", "İ": "i"}
 
 
 def _remainder() -> Column:
