@@ -19,12 +19,14 @@ _MERGE_FAN_IN = 256
 _DISTINCT_SKETCH_BITS = 14
 
 
-def estimate_self_join_size(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def estimate_self_join_size(df: DataFrame, keys: Sequence[str], result_type: str = "long") -> DataFrame:
     """One row: the exact ``key_rows`` with a non-null key, and the ``estimated_pairs`` of their self-join.
 
     Each key adds its random sign to one counter per sketch row. A row's sum of squared counters is an unbiased
     estimate with a standard error of at most 0.6% (Cormode and Garofalakis, "Sketching Streams Through the
     Net", VLDB 2005). The median of the rows guards against two heavy keys sharing a counter.
+
+    A key with 3.04 billion rows overflows a long. Pass ``decimal(38,0)`` for tables that may hold one.
     """
     hashed = df.where(all_present(*keys)).select(F.xxhash64(*keys).alias("hash"))
     parts = F.array(*[F.shiftrightunsigned("hash", row * _HASH_BITS_PER_ROW) for row in range(_SKETCH_ROWS)])
@@ -38,7 +40,7 @@ def estimate_self_join_size(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.sum((F.col("counter") ** 2).cast("decimal(38,0)")).alias("pairs"), F.sum("rows").alias("rows"))
         .agg(
             key_rows.alias("key_rows"),
-            F.greatest(F.median("pairs").cast("long"), key_rows).alias("estimated_pairs"),
+            F.greatest(F.median("pairs").cast(result_type), key_rows.cast(result_type)).alias("estimated_pairs"),
         )
     )
 

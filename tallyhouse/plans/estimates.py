@@ -32,9 +32,10 @@ def approx_self_join_size(
     source: Source,
     *,
     keys: Sequence[str] = ("people_big.country", "people_big.last_name", "orders_big.customer_name"),
+    result_type: str = "long",
 ) -> DataFrame:
     """Estimate the size of a self-join on each ``table.column``, even where it has very many values."""
-    estimates = {key: estimate_self_join_size(_key_column(spark, source, key), ["key"]) for key in keys}
+    estimates = {key: estimate_self_join_size(_key_column(spark, source, key), ["key"], result_type) for key in keys}
     return stack("join_key", estimates)
 
 

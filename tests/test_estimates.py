@@ -128,3 +128,9 @@ def test_sketching_leaves_the_session_settings_alone(spark, blank):
     before = spark.conf.getAll
     estimates.approx_distinct_customers(spark, blank)
     assert spark.conf.getAll == before
+
+
+def test_the_estimated_pairs_can_be_wider_than_64_bits(spark):
+    people = {"people_big": spark.range(1000).selectExpr("'A' AS country")}
+    result = estimates.approx_self_join_size(spark, people, keys=["people_big.country"], result_type="decimal(38,0)")
+    assert dict(result.dtypes)["estimated_pairs"] == "decimal(38,0)" and result.first().estimated_pairs == 10**6
