@@ -2,21 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import operator
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import DELETE, latest_per_key
 from tallyhouse.operators.summary import Summary
 from tallyhouse.scratch import materialize_and_measure, observed, passing_scratch
-from tallyhouse.session import broadcast_limit
+from tallyhouse.session import broadcast_limit, session_settings
 from tallyhouse.sources.layouts import Bucketed
 from tallyhouse.sources.store import Draft, Release, Store
 
+PART = "summary_part"
+
 _BROADCAST_BYTES_PER_ID = 16
+_MAX_LISTED_IDS = 256
+_MAX_ID_RANGES = 32
+# Beyond this many values, Parquet would hold only the ends of a list against its statistics.
+_PUSH_LISTED_IDS = {"spark.sql.parquet.pushdown.inFilterThreshold": str(_MAX_LISTED_IDS)}
+_MIN_PART_ROWS, _MAX_PART_ROWS, _USUAL_PARTS = 2_000, 1_000_000, 32
+
+
+@dataclass(frozen=True)
+class Report:
+    """A result that follows a summary part by part.
+
+    ``condense`` reduces the summary's rows to the few that matter for each value of the column ``PART``, which it
+    keeps, and ``finish`` makes the result of all of those. ``settings`` names whatever else they depend on.
+    """
+
+    condense: Callable[[DataFrame], DataFrame]
+    finish: Callable[[DataFrame], DataFrame]
+    settings: str = ""
 
 
 @dataclass(frozen=True)
@@ -28,44 +50,65 @@ class Mirror:
     ``last_change_id`` and a deleted row stays as a marker, so a change that is older or already applied has no
     effect. That makes a merge safe to repeat, and the order of deliveries irrelevant.
 
-    A ``summary`` is adjusted by the rows that each merge removes and adds, and a ``report`` is derived from the
-    summary. Both are published together with the rows. The store's tables for all of this begin with ``name``,
-    which by itself names the report.
+    A batch's ids are pushed to the scan, which skips the buckets and pages that hold none of them. Only a large batch
+    that is scattered over all ids has the whole base read.
+
+    A ``summary`` is kept in parts by its first key, and a merge adjusts only the parts that its rows leave or enter.
+    The ``report`` follows it, and both are published together with the rows. The store's tables for all of this begin
+    with ``name``, which by itself names the report.
     """
 
     store: Store
     name: str
     summary: Summary | None = None
-    report: Callable[[DataFrame], DataFrame] | None = None
+    report: Report | None = None
     fold_share: float = 0.5
     max_update_folders: int = 32
 
     def seed(self, rows: DataFrame) -> None:
-        """Store the table's first state, unless the store holds this mirror already."""
-        draft = self.store.draft()
-        if self._base in draft:
-            return
-        unchanged = {"last_change_id": F.lit(None).cast("long"), "deleted": F.lit(False)}
-        self._write_base(draft, rows.withColumns(unchanged))
-        if self.summary:
-            self._write_summary(draft, self.summary.of(draft[self._base]))
-        draft.publish()
-
-    def merge(self, changes: DataFrame) -> None:
-        """Apply a batch of changes; readers see either all of them or none."""
-        draft = self.store.draft()
-        with passing_scratch(self.store.spark):
-            superseding, seen = observed(self._superseding(draft, changes), rows=F.count("*"))
-            accepted = draft.append(self._updates, superseding)
-        if not seen.get["rows"]:
-            return
-
-        draft.notes[self.name]["update_rows"] += seen.get["rows"]
-        if self.summary:
-            removed, added = _live(accepted.select("before.*")), _live(accepted)
-            self._write_summary(draft, self.summary.updated(draft[self._summary], removed, added))
-        self._tidy(draft)
-        draft.publish()
+        """Store the table's first state, unless the store holds this mirror already with the same report."""
+        with self.store.draft() as draft, passing_scratch(self.store.spark):
+            if self._base not in draft:
+                unchanged = {"last_change_id": F.lit(None).cast("long"), "deleted": F.lit(False)}
+                self._write_base(draft, rows.withColumns(unchanged), rows.count())
+                if self.summary:
+                    self._write_summary(draft, self.summary.of(draft[self._base]))
+                draft.publish()
+            elif self.summary and draft.notes[self.name].get("report") != self._report_settings:
+                self._write_summary(draft, draft[self._summary])
+                draft.publish()
+
+    def merge(self, changes: DataFrame, bookmark: Any = None) -> None:
+        """Apply a batch of changes; readers see either all of them or none. The ``bookmark`` is published with them."""
+        with self.store.draft() as draft, passing_scratch(self.store.spark):
+            measures = {"rows": F.count("*")}
+            if self.summary:
+                key = self.summary.keys[0]
+                left = F.collect_set(F.when(~F.col("before.deleted"), self._part(draft, f"before.{key}")))
+                measures["parts"] = F.array_union(
+                    left, F.collect_set(F.when(~F.col("deleted"), self._part(draft, key)))
+                )
+            with session_settings(self.store.spark, _PUSH_LISTED_IDS):
+                superseding, seen = observed(self._superseding(draft, changes), **measures)
+                accepted = draft.append(self._updates, superseding)
+            if not seen.get["rows"]:
+                return
+
+            draft.notes[self.name]["update_rows"] += seen.get["rows"]
+            draft.notes[self.name]["bookmark"] = bookmark
+            if parts := set(seen.get.get("parts", ())):
+                removed, added = _live(accepted.select("before.*")), _live(accepted)
+                self._write_parts(draft, self.summary.updated(draft.parts(self._summary, parts), removed, added), parts)
+            self._tidy(draft)
+            draft.publish()
+
+    def is_seeded(self) -> bool:
+        """Whether the store holds this mirror."""
+        return self._base in self.store.current()
+
+    def bookmark(self) -> Any:
+        """What the last merge that changed anything was given as its bookmark."""
+        return self.store.current().notes[self.name].get("bookmark")
 
     def current_rows(self) -> DataFrame:
         """The table as last published, with the ``last_change_id`` of each row; null if it never changed."""
@@ -91,6 +134,17 @@ class Mirror:
     def _summary(self) -> str:
         return f"{self.name}_summary"
 
+    @property
+    def _condensed(self) -> str:
+        return f"{self.name}_condensed"
+
+    @property
+    def _report_settings(self) -> list[str]:
+        return [self.report.settings] if self.report else []
+
+    def _part(self, release: Release, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(release.notes[self.name]["summary_parts"]))
+
     def _superseding(self, draft: Draft, changes: DataFrame) -> DataFrame:
         """The changes that are newer than what is stored, as rows, each with the row it replaces as ``before``."""
         columns = draft.columns(self._base)
@@ -99,7 +153,7 @@ class Mirror:
             _latest(as_rows.select(*columns)), count=F.count("*"), low=F.min("id"), high=F.max("id")
         )
         # These conditions reach the file statistics. Without a summary, only rows changed before are of interest.
-        relevant = F.col("id").between(F.lit(ids["low"]), F.lit(ids["high"]))
+        relevant = _around_ids(incoming, **ids)
         if not self.summary:
             relevant &= F.col("last_change_id").isNotNull()
         needed = columns if self.summary else ["id", "last_change_id"]
@@ -129,20 +183,45 @@ class Mirror:
     def _tidy(self, draft: Draft) -> None:
         sizes = draft.notes[self.name]
         if sizes["update_rows"] > self.fold_share * sizes["base_rows"]:
-            self._write_base(draft, self._latest_rows(draft))
+            self._write_base(draft, self._latest_rows(draft), sizes["base_rows"] + sizes["update_rows"])
+            if self.summary:
+                self._write_summary(draft, draft[self._summary])
         elif len(draft.folders(self._updates)) > self.max_update_folders:
             sizes["update_rows"] = draft.write(self._updates, _latest(draft[self._updates])).count()
 
-    def _write_base(self, draft: Draft, rows: DataFrame) -> None:
-        count = rows.count()
-        draft.write(self._base, rows, Bucketed.sized_for(self.store.spark, "id", count))
+    def _write_base(self, draft: Draft, rows: DataFrame, most_rows: int) -> None:
+        stored = draft.write(self._base, rows, Bucketed.sized_for(self.store.spark, "id", most_rows))
         draft.drop(self._updates)
-        draft.notes[self.name] = {"base_rows": count, "update_rows": 0}
+        draft.notes.setdefault(self.name, {}).update(base_rows=stored.count(), update_rows=0)
 
     def _write_summary(self, draft: Draft, summary: DataFrame) -> None:
-        stored = draft.write(self._summary, summary)
+        """Write the whole summary, in as many parts as its present size calls for."""
+        summary, measured = materialize_and_measure(summary, rows=F.count("*"))
+        parts = max(min(measured["rows"] // _MIN_PART_ROWS, _USUAL_PARTS), measured["rows"] // _MAX_PART_ROWS + 1)
+        draft.notes[self.name].update(summary_parts=parts, report=self._report_settings)
+        draft.drop(self._summary)
+        draft.drop(self._condensed)
+        self._write_parts(draft, summary, range(parts))
+
+    def _write_parts(self, draft: Draft, summary: DataFrame, parts: Collection[int]) -> None:
+        part = self._part(draft, self.summary.keys[0])
+        draft.write_parts(self._summary, summary, part, parts)
         if self.report:
-            draft.write(self.name, self.report(stored))
+            condensed = self.report.condense(draft.parts(self._summary, parts).withColumn(PART, part))
+            if self._condensed in draft:
+                condensed = condensed.unionByName(draft[self._condensed].where(~F.col(PART).isin(*parts)))
+            draft.write(self.name, self.report.finish(draft.write(self._condensed, condensed).drop(PART)))
+
+
+def _around_ids(batch: DataFrame, count: int, low: int | None, high: int | None) -> Column:
+    """A short condition that all of the batch's ids meet: their list, or else the ranges in which they cluster."""
+    if count <= _MAX_LISTED_IDS:
+        return F.col("id").isin([row.id for row in batch.select("id").collect()])
+    cell = F.floor((F.col("id").cast("double") - low) / ((high - low + 1) / _MAX_ID_RANGES))
+    ranges = batch.groupBy(cell).agg(F.min("id").alias("low"), F.max("id").alias("high")).collect()
+    if 2 * sum(cell.high - cell.low for cell in ranges) > high - low:
+        return F.col("id").between(low, high)
+    return reduce(operator.or_, [F.col("id").between(cell.low, cell.high) for cell in ranges])
 
 
 def _latest(rows: DataFrame) -> DataFrame:

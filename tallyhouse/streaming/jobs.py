@@ -13,13 +13,13 @@ from tallyhouse.functions.literals import no_rows
 from tallyhouse.functions.measures import AMOUNT_SQL, total_amount
 from tallyhouse.operators.changes import INSERT
 from tallyhouse.operators.summary import Summary
-from tallyhouse.operators.top_k import largest_first, top_with_place
+from tallyhouse.operators.top_k import largest_first, top_per_group, top_with_place
 from tallyhouse.plans.sales import sales_figures, sales_summary
 from tallyhouse.plans.staff import SALARY_SUMMARY, mean_of_department_means
 from tallyhouse.schemas import ORDER_CHANGES, ORDERS, ORDERS_CSV, PEOPLE, PEOPLE_CHANGES
 from tallyhouse.sources.csv_files import route_lines
 from tallyhouse.sources.loads import QUARANTINE, TYPED_ORDERS
-from tallyhouse.sources.mirror import Mirror
+from tallyhouse.sources.mirror import PART, Mirror, Report
 from tallyhouse.sources.store import Store, publish
 from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming.feeds import CATCH_UP, Pace
@@ -112,13 +112,17 @@ def stream_top_customers(
     spark: SparkSession, folder: str, *, limit: int = 10, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the highest-spending customers current while orders are placed, corrected and cancelled."""
+    ranking = largest_first("spending_sum", "customer_name")
+
+    def contenders(customers: DataFrame) -> DataFrame:
+        return top_per_group(customers, [PART], ranking, limit).select(PART, "customer_name", "spending_sum")
 
     def leaders(customers: DataFrame) -> DataFrame:
-        best = top_with_place(customers, largest_first("spending_sum", "customer_name"), limit)
+        best = top_with_place(customers, ranking, limit)
         return best.select("place", "customer_name", F.col("spending_sum").alias("total_spending"))
 
     spending = Summary(("customer_name",), {"spending": AMOUNT_SQL})
-    mirror = Mirror(Store(spark, target), "top_customers", spending, leaders)
+    mirror = Mirror(Store(spark, target), "top_customers", spending, Report(contenders, leaders, f"limit={limit}"))
     mirror.seed(read_table(spark, folder, ORDERS).select("id", "customer_name", "quantity", "price_per_unit"))
     _follow(mirror, pace.read(spark, folder, ORDER_CHANGES), pace)
     return mirror.current_report()
@@ -132,9 +136,10 @@ def stream_country_pairs(
     def countries(cells: DataFrame) -> DataFrame:
         people = F.sum("row_count")
         pairs = F.when(F.col("country").isNull(), 0).otherwise(people * people)
-        return cells.groupBy("country").agg(people.alias("cnt"), pairs.alias("total_pairs"), mean_of_department_means())
+        figures = [people.alias("cnt"), pairs.alias("total_pairs"), mean_of_department_means()]
+        return cells.groupBy(PART, "country").agg(*figures)
 
-    mirror = Mirror(Store(spark, target), "country_pairs", SALARY_SUMMARY, countries)
+    mirror = Mirror(Store(spark, target), "country_pairs", SALARY_SUMMARY, Report(countries, lambda rows: rows))
     mirror.seed(read_table(spark, folder, PEOPLE).select("id", "country", "department", "salary"))
     _follow(mirror, pace.read(spark, folder, PEOPLE_CHANGES), pace)
     return mirror.current_report()

@@ -27,12 +27,12 @@ def final_plan_of(df: DataFrame) -> str:
 
 
 @contextlib.contextmanager
-def noting_written_plans() -> Iterator[dict[str, str]]:
+def noting_written_plans(mode: str = "simple") -> Iterator[dict[str, str]]:
     """The plan of each Parquet table that is written inside the block, by folder."""
     plans, write = {}, DataFrameWriter.parquet
 
     def note_and_write(writer, path, *args, **options):
-        plans[path] = plan_of(writer._df)
+        plans[path] = plan_of(writer._df, mode)
         write(writer, path, *args, **options)
 
     with mock.patch.object(DataFrameWriter, "parquet", note_and_write):

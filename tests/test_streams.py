@@ -11,11 +11,12 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.plans import loading_sql
 from tallyhouse.schemas import ORDER_CHANGES, ORDERS, ORDERS_CSV, PEOPLE_CHANGES
+from tallyhouse.sources import mirror
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming import jobs, jobs_sql
 from tallyhouse.streaming.feeds import Pace
 from tests.comparing import assert_matches_sql
-from tests.datasets import add_file, awkward_tables, order, write_folder
+from tests.datasets import add_file, awkward_tables, change, order, write_folder
 from tests.failures import stopping_after_publish, stopping_before_publish
 
 FEEDS = {
@@ -43,7 +44,16 @@ def test_a_stream_resumes_without_losing_or_repeating_input(spark, tmp_path, nam
 
     add_file(folder, feed, rows[1::3])
     add_file(folder, feed, rows[2::3])
-    if feed is not ORDERS_CSV:
+    if feed is ORDERS_CSV:
+        run()
+        # A stop after the last batch wrote its files, first before the sink recorded them and then after.
+        for logs in (["*/_spark_metadata", "_progress/*/commits"], ["_progress/*/commits"]):
+            for log in logs:
+                (entries,) = target.glob(log)
+                (entries / "2").unlink()
+                (entries / ".2.crc").unlink(missing_ok=True)
+            assert_matches_sql(run(), statement, folder)
+    else:
         for stop in (stopping_before_publish, stopping_after_publish):
             with stop(), pytest.raises(StreamingQueryException):
                 run()
@@ -93,3 +103,13 @@ def test_a_running_stream_publishes_as_orders_arrive(spark, tmp_path):
         for query in spark.streams.active:
             query.stop()
         stream.join()
+
+
+def test_the_top_customers_follow_falling_spenders_and_a_new_limit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(mirror, "_MIN_PART_ROWS", 10)
+    rows = [order(id, f"c{id}", None, id, "1") for id in range(1, 41)]
+    falls = [change(1, "D", order(40)), change(2, "U", order(39, "c1", None, 39, "1"))]
+    folder = write_folder(tmp_path / "source", {ORDERS: rows, ORDER_CHANGES: falls})
+    for limit in (2, 12):
+        leaders = jobs.stream_top_customers(spark, folder, limit=limit, target=tmp_path / "store").orderBy("place")
+        assert [row.customer_name for row in leaders.collect()] == ["c1", *(f"c{39 - n}" for n in range(1, limit))]
