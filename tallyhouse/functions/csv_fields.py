@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, LongType, StringType
 
-# One field and its comma, starting where the previous one ended. The quantifiers are possessive, so that a
+# One field and its delimiter, starting where the previous one ended. The quantifiers are possessive, so that a
 # field of any length is matched in one sweep and on a constant stack.
-_NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^,"]*+),'
+_NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^{delimiter}"]*+){delimiter}'
 
 # How each type must be spelled, apart from surrounding spaces. The cast then checks range and calendar.
 _SPELLINGS = {
@@ -23,18 +23,20 @@ _SPELLINGS = {
 }
 
 
-def raw_fields(line: Column) -> Column:
+def raw_fields(line: Column, delimiter: str = ",") -> Column:
     """The line's fields with their quotes still on, up to the first malformed one."""
-    scanned = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    return F.when(line.contains('"'), scanned).otherwise(F.split(line, ","))
+    escaped = rf"\x{{{ord(delimiter):x}}}"
+    scanned = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), F.lit(_NEXT_FIELD.format(delimiter=escaped)), 1)
+    plain = F.split(line, "," if delimiter == "," else escaped)
+    return F.when(line.contains('"'), scanned).otherwise(plain)
 
 
-def is_whole_record(line: Column, fields: Column, width: int) -> Column:
-    """Whether ``fields``, taken from :func:`raw_fields`, are ``width`` in number and make up the line.
+def are_whole_line(line: Column, fields: Column, delimiter: str = ",") -> Column:
+    """Whether ``fields``, taken from :func:`raw_fields`, make up the line.
 
     A line that is not valid UTF-8 fails too, since splitting it replaces the invalid bytes.
     """
-    return (F.size(fields) == width) & (F.array_join(fields, ",") == line)
+    return F.array_join(fields, delimiter) == line
 
 
 def field_text(raw: Column) -> Column:

@@ -27,9 +27,9 @@ class Summary:
             figures += [F.count(value).alias(f"{name}_count"), F.sum(value).alias(f"{name}_sum")]
         return figures
 
-    def of(self, rows: DataFrame) -> DataFrame:
-        """The summary of ``rows``."""
-        return rows.groupBy(*self.keys).agg(*self._figures())
+    def of(self, rows: DataFrame, *further: Column) -> DataFrame:
+        """The summary of ``rows``, with any ``further`` aggregates beside it."""
+        return rows.groupBy(*self.keys).agg(*self._figures(), *further)
 
     def by_each_key(self, rows: DataFrame) -> DataFrame:
         """The figures for each key by itself, in one scan: ``key`` is its name and ``label`` its value as text."""

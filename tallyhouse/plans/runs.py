@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,21 @@ from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.stacking import stack
 from tallyhouse.operators.top_k import largest_first, top_with_place
 from tallyhouse.plans import loading, sales, staff
-from tallyhouse.schemas import MONEY_TOTAL, ORDERS, ORDERS_CSV, PEOPLE, PEOPLE_CSV, TABLES, Table
-from tallyhouse.scratch import materialize
-from tallyhouse.sources.csv_files import read_csv_lines
+from tallyhouse.schemas import MONEY_TOTAL, ORDERS, PEOPLE, TABLES, Table
+from tallyhouse.scratch import materialize, materialize_and_measure, output_folder
+from tallyhouse.sources.csv_files import Dialect, read_csv_lines
+from tallyhouse.sources.delivery import deliver, delivery_path, files_in_name_order
+from tallyhouse.sources.layouts import Csv
 from tallyhouse.sources.loads import replace_from_csv
 from tallyhouse.sources.store import Release, Store
-from tallyhouse.sources.tables import Source, read_as_stored, read_delivery, read_for_many_scans, read_table
+from tallyhouse.sources.tables import (
+    Source,
+    holds_table,
+    read_as_stored,
+    read_delivery,
+    read_for_many_scans,
+    read_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -27,13 +37,19 @@ DEFAULT_STATEMENT = """
     FROM people_big
     GROUP BY country, department
 """
+HANDOVER = Dialect(("country", "salary", "last_name", "first_name", "department"), ";")
+
 _PREVIEW_ROWS = 10
+_MAX_RANKED_BY_ONE_TASK = 10_000
 
 
 def sql_over_view(spark: SparkSession, source: Source, *, statement: str = DEFAULT_STATEMENT) -> DataFrame:
     """Answer SQL text over the source's tables under their usual names, replacing any earlier binding."""
     for name in TABLES.keys() & set(re.findall(r"\w+", statement.lower())):
-        read_as_stored(spark, source, TABLES[name]).createOrReplaceTempView(name)
+        if holds_table(spark, source, TABLES[name]):
+            read_as_stored(spark, source, TABLES[name]).createOrReplaceTempView(name)
+        else:
+            spark.catalog.dropTempView(name)
     return spark.sql(statement)
 
 
@@ -91,12 +107,21 @@ def _sales_reports(orders: DataFrame, order_label: Column, numbered: bool) -> Da
         label = order_label if key == "id" else F.col(key)
         return report(top_with_place(rows, largest_first(figure, key), count), label.cast("string"), figure)
 
-    categories = materialize(sales.sales_summary("product_category").of(orders))
-    by_revenue = largest_first("revenue_sum", "product_category")
-    revenue = number_rows(categories, by_revenue, "place") if numbered else categories
+    categories, measured = materialize_and_measure(
+        sales.sales_summary("product_category").of(orders, F.max("price_per_unit").alias("top_price")),
+        count=F.count("*"),
+        top_price=F.max("top_price"),
+    )
+    # This condition reaches the file statistics, so the order is fetched without reading the table again.
+    dearest = orders.where(F.col("price_per_unit").eqNullSafe(F.lit(measured["top_price"])))
+    revenue, by_revenue = categories, largest_first("revenue_sum", "product_category")
+    if numbered and measured["count"] <= _MAX_RANKED_BY_ONE_TASK:
+        revenue = top_with_place(categories, by_revenue, measured["count"])
+    elif numbered:
+        revenue = number_rows(categories, by_revenue, "place")
     reports = {
         "rows": report(_total_rows(categories), _label(None), "total"),
-        "price": leaders(orders, "id", "price_per_unit", 1),
+        "price": leaders(dearest, "id", "price_per_unit", 1),
         "quantity": leaders(categories, "product_category", "quantity_sum", 3),
         "revenue": report(revenue, F.col("product_category"), "revenue_sum"),
         "spending": leaders(sales.spending(orders, "customer_name"), "customer_name", "total_spending", 10),
@@ -111,10 +136,18 @@ def _log_preview(loaded: Release, table: Table) -> None:
 
 
 def people_files_to_reports(
-    spark: SparkSession, source: Source, *, files: str | None = None, target: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    files: str | None = None,
+    columns: Sequence[str] | None = None,
+    delimiter: str = ",",
+    target: str | None = None,
 ) -> DataFrame:
     """From delivered staff files to a loaded, verified table, its row count and the three salary reports."""
-    loaded = replace_from_csv(Store(spark, target), PEOPLE, read_delivery(spark, source, PEOPLE_CSV, files))
+    dialect = Dialect(columns, delimiter)
+    lines = read_delivery(spark, source, PEOPLE, files, dialect)
+    loaded = replace_from_csv(Store(spark, target), PEOPLE, lines, dialect)
     _log_preview(loaded, PEOPLE)
 
     def report(rows: DataFrame, label: str | None, figure: str) -> DataFrame:
@@ -130,14 +163,21 @@ def people_files_to_reports(
 
 
 def orders_files_to_reports(
-    spark: SparkSession, source: Source, *, files: str | None = None, target: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    files: str | None = None,
+    columns: Sequence[str] | None = None,
+    delimiter: str = ",",
+    target: str | None = None,
 ) -> DataFrame:
     """From delivered order files to a loaded, verified table, its row count and the four sales reports.
 
     The highest-priced order is named by its file and line.
     """
-    lines = read_delivery(spark, source, ORDERS_CSV, files)
-    loaded = replace_from_csv(Store(spark, target), ORDERS, lines, keep_origin=True)
+    dialect = Dialect(columns, delimiter)
+    lines = read_delivery(spark, source, ORDERS, files, dialect)
+    loaded = replace_from_csv(Store(spark, target), ORDERS, lines, dialect, keep_origin=True)
     _log_preview(loaded, ORDERS)
     return _sales_reports(loaded[ORDERS.name], F.concat_ws(":", "file_name", "line_no"), numbered=False)
 
@@ -157,9 +197,30 @@ def generate_load_report(
     started again.
     """
     rows = read_table(spark, source, ORDERS).count() if rows is None else rows
-    files = Store(spark, csv_target)
-    loading.generate_orders(spark, source, rows=rows, seed=seed, target=files.path)
-    (folder,) = files.current().folders("orders")
-    loaded = replace_from_csv(Store(spark, target), ORDERS, read_csv_lines(spark, folder), expected_rows=rows)
+    csv_target = output_folder(spark, csv_target, "export")
+    loading.generate_orders(spark, source, rows=rows, seed=seed, target=csv_target)
+    lines = read_csv_lines(spark, delivery_path(spark, csv_target, "orders"), ORDERS.record)
+    loaded = replace_from_csv(Store(spark, target), ORDERS, lines, expected_rows=rows)
     categories = sales.sales_summary("product_category").of(loaded[ORDERS.name])
     return categories.select("product_category", *sales.sales_figures())
+
+
+def people_csv_handover(
+    spark: SparkSession,
+    source: Source,
+    *,
+    path: str | None = None,
+    columns: Sequence[str] = HANDOVER.columns,
+    delimiter: str = HANDOVER.delimiter,
+    target: str | None = None,
+) -> DataFrame:
+    """Export the staff in id order as CSV at a fixed ``path``, and load them from there as the other side will.
+
+    The loaded table has new serial ids, and is only published if it has as many rows as the source.
+    """
+    people, dialect = read_for_many_scans(spark, source, PEOPLE), Dialect(columns, delimiter)
+    path = path or delivery_path(spark, None, "people")
+    in_order = people.repartitionByRange(files_in_name_order(spark), "id").sortWithinPartitions("id")
+    deliver(in_order.select(*dialect.fields(PEOPLE.record).names), path, Csv(delimiter=delimiter))
+    lines = read_csv_lines(spark, path, PEOPLE.record, dialect)
+    return replace_from_csv(Store(spark, target), PEOPLE, lines, dialect, expected_rows=people.count())[PEOPLE.name]

@@ -56,3 +56,7 @@ ORDERS_FILES_TO_REPORTS = f"""
     WITH orders_big AS ({loading_sql.LOADED_ORDERS_WITH_ORIGIN})
     {_sales_reports("file_name || ':' || line_no")}
 """
+
+PEOPLE_CSV_HANDOVER = """
+    SELECT * REPLACE (row_number() OVER (ORDER BY id) AS id, NULL::VARCHAR AS gender) FROM people_big
+"""

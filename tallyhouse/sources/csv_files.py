@@ -2,30 +2,66 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tallyhouse.functions.csv_fields import field_text, is_whole_record, raw_fields, typed_value
+from tallyhouse.filesystem import Folder
+from tallyhouse.functions.csv_fields import are_whole_line, field_text, raw_fields, typed_value
+from tallyhouse.functions.literals import literal_rows
 from tallyhouse.operators.lookup import Lookup
-from tallyhouse.operators.ordering import sort_into_slices, with_next, with_running_sum
+from tallyhouse.operators.ordering import sort_into_slices, with_next, with_previous, with_running_sum
 from tallyhouse.schemas import CSV_LINES
-from tallyhouse.scratch import materialize_and_measure
+from tallyhouse.scratch import materialize, materialize_and_measure
 
 HEADER_LINE = 1
-_MAX_LINES_PER_RECORD = 100_000
+_UNREAD_FILE = 0
+_PLACE = ["file_name", "line_no"]
+# What writers leave beside their data: markers, checksums and unfinished work.
+_BOOKKEEPING = re.compile(r"(^|/)(_SUCCESS|_temporary|_spark_metadata|_(started|committed)_\d+|\.[^/]*\.crc)(/|$)")
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """How a delivery's lines are laid out: which ``columns`` they hold in what order, by default all in table order."""
+
+    columns: Sequence[str] | None = None
+    delimiter: str = ","
+
+    def __post_init__(self):
+        if len(self.delimiter) != 1 or self.delimiter in '"\r\n':
+            raise ValueError("The delimiter must be one character, and neither a quote nor a line end.")
+
+    def fields(self, record: StructType) -> StructType:
+        """The columns of ``record`` that a line holds, in the line's order."""
+        if self.columns is None:
+            return record
+        if not self.columns or len(set(self.columns) & set(record.names)) < len(self.columns):
+            raise ValueError(f"Each listed column must be a different one of {', '.join(record.names)}.")
+        return StructType([record[name] for name in self.columns])
+
+
+STANDARD = Dialect()
 
 
-def read_csv_lines(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
+def read_csv_lines(spark: SparkSession, path: str, record: StructType, dialect: Dialect = STANDARD) -> DataFrame:
     """``file_name``, ``line_no`` and ``line_text`` of every record in the files at ``path``.
 
-    Each file is read by as many tasks as its size calls for. With ``quoted_line_breaks``, the lines of a record
-    that spans several are joined under the number of the first. A quote that stays open for 100,000 lines is
-    taken to be unclosed: it joins nothing, and :func:`parse_lines` then rejects its line.
+    The path is a folder, a file or a pattern. A file is known by its name within the delivery's folder, and is read by
+    as many tasks as its size calls for. Lines that together make a valid ``record``, through line breaks in quotes,
+    are joined under the number of the first; all others stand alone, so a stray quote harms only its own line.
+
+    Spark opens no file whose name begins with ``_`` or ``.``. Unless it is a writer's bookkeeping, such a file appears
+    as one line 0 without text, which :func:`parse_lines` rejects.
     """
+    folder, pattern = _folder_and_pattern(spark, path)
     tagged, measured = materialize_and_measure(
-        spark.read.text(str(path), lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file_name"),
+        spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("url"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("tag"),
             F.col("value").alias("line_text"),
@@ -34,75 +70,150 @@ def read_csv_lines(spark: SparkSession, path: str, quoted_line_breaks: bool = Tr
         any_toggles=F.bool_or("toggles"),
     )
     # Tags are consecutive within a split, so one shift per split turns them into line numbers.
-    lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split")) - F.col("lines")
+    lines_before = F.sum("lines").over(Window.partitionBy("url").orderBy("split")) - F.col("lines")
     shifts = (
-        tagged.groupBy("file_name", "split")
+        tagged.groupBy("url", "split")
         .agg(F.count("*").alias("lines"), F.min("tag").alias("first_tag"))
-        .select("file_name", "split", (lines_before + 1 - F.col("first_tag")).alias("shift"))
+        .select("url", "split", (lines_before + 1 - F.col("first_tag")).alias("shift"))
+        .withColumn("file_name", _name_within(folder, F.col("url")))
+    )
+    lines = Lookup(shifts, ["url", "split"]).attach(tagged).withColumn("line_no", F.expr("tag + shift"))
+    if measured["any_toggles"]:
+        lines = _join_quoted_line_breaks(lines, record, dialect)
+    lines = lines.select(*_PLACE, _without_return("line_text").alias("line_text"))
+    unread = [{"file_name": name, "line_no": _UNREAD_FILE} for name in _hidden_files(folder, pattern)]
+    return lines.union(literal_rows(spark, unread, CSV_LINES.toDDL())) if unread else lines
+
+
+def _folder_and_pattern(spark: SparkSession, path: str) -> tuple[Folder, str]:
+    """The innermost folder that a path names outright, and the pattern for what it selects there."""
+    whole = Folder(spark, path)
+    if whole.is_folder():
+        return whole, "*"
+    cut = re.match(r"[^*?\[{\\]*/", whole.path).end()
+    return Folder(spark, whole.path[:cut]), whole.path[cut:]
+
+
+def _name_within(folder: Folder, url: Column) -> Column:
+    root = r"^[^:]+:(//[^/]*)?"
+    depth = re.sub(root, "", folder.path).rstrip("/").count("/")
+    encoded = F.regexp_replace(url, f"{root}(/[^/]+){{{depth}}}/", "")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
+def _hidden_files(folder: Folder, pattern: str) -> list[str]:
+    found = folder.matches("[_.]*" if pattern == "*" else pattern)
+    while folder.has_match(f"{pattern}/*"):
+        found += folder.matches(f"{pattern}/[_.]*")
+        pattern += "/*"
+    return [name for name in found if name.rpartition("/")[2][0] in "_." and not _BOOKKEEPING.search(name)]
+
+
+def _without_return(text: str) -> Column:
+    return F.expr(rf"if(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})")
+
+
+def _join_quoted_line_breaks(lines: DataFrame, record: StructType, dialect: Dialect) -> DataFrame:
+    members = _record_spans(lines, len(dialect.fields(record)), dialect.delimiter).select(
+        "file_name", F.col("line_no").alias("first"), F.explode(F.sequence("line_no", "last_line")).alias("line_no")
     )
-    lines = Lookup(shifts, ["file_name", "split"]).attach(tagged).withColumn("line_no", F.expr("tag + shift"))
-    if quoted_line_breaks and measured["any_toggles"]:
-        lines = _join_quoted_line_breaks(lines)
-    without_return = F.expr(r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)")
-    return lines.select("file_name", "line_no", without_return.alias("line_text"))
-
-
-def _join_quoted_line_breaks(lines: DataFrame) -> DataFrame:
-    """A line with an odd number of quotes either opens a record or closes it; in a file they alternate."""
-    place = ["file_name", "line_no"]
-    marks = lines.where(F.col("toggles") & (F.col("line_no") != HEADER_LINE)).select(*place)
-    marks = with_next(sort_into_slices(marks, place), "last_line", "line_no", ["file_name"])
-    members = (
-        with_running_sum(marks, "ordinal", F.lit(1), ["file_name"])
-        .where((F.col("ordinal") % 2 == 1) & (F.col("last_line") - F.col("line_no") < _MAX_LINES_PER_RECORD))
+    lines = Lookup(members, _PLACE).attach(lines)
+    joined = (
+        lines.where(F.col("first").isNotNull())
+        .groupBy("file_name", "first")
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).alias("apart"))
         .select(
-            "file_name",
-            F.col("line_no").alias("record"),
-            F.explode(F.sequence("line_no", "last_line")).alias("line_no"),
+            "file_name", F.col("first").alias("line_no"), "apart", F.array_join("apart.line_text", "\n").alias("whole")
         )
+        .withColumn("line_text", _without_return("whole"))
     )
-    lines = Lookup(members, place).attach(lines)
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    joined = (
-        lines.where(F.col("record").isNotNull())
-        .groupBy("file_name", "record")
-        .agg(F.array_join(in_order, "\n").alias("line_text"))
-        .withColumnRenamed("record", "line_no")
+    together = F.array(F.struct("line_no", F.col("whole").alias("line_text")))
+    judged = parse_lines(joined, record, dialect).select(
+        "file_name", F.when(F.col("reason").isNull(), together).otherwise(F.col("apart")).alias("lines")
+    )
+    alone = lines.where(F.col("first").isNull()).select(*CSV_LINES.fieldNames())
+    return alone.unionByName(judged.select("file_name", F.inline_outer("lines")))
+
+
+def _record_spans(lines: DataFrame, width: int, delimiter: str) -> DataFrame:
+    """``line_no`` and ``last_line`` of the stretches of lines that make ``width`` well-formed fields.
+
+    A stretch leads from one line with an odd number of quotes to the next. Its fields are counted line by line, so
+    nothing is gathered that is not a record, however far apart two stray quotes lie.
+    """
+
+    def delimiters(*pieces: Column) -> Column:
+        """Those outside quotes, once the line's open quotes are closed; too many if it is still malformed."""
+        text = F.concat(*pieces)
+        fields = raw_fields(text, delimiter)
+        return F.when(are_whole_line(text, fields, delimiter), F.size(fields) - 1).otherwise(width)
+
+    line, quote, toggles = F.col("line_text"), F.lit('"'), F.col("toggles")
+    quoted = lines.where(line.contains('"') & (F.col("line_no") != HEADER_LINE)).select(
+        *_PLACE,
+        toggles,
+        F.when(toggles, delimiters(line, quote)).alias("as_first"),
+        F.when(toggles, 0).otherwise(delimiters(quote, line, quote)).alias("as_inner"),
+        F.when(toggles, delimiters(quote, _without_return("line_text"))).alias("as_last"),
     )
-    return lines.where(F.col("record").isNull()).select(*CSV_LINES.fieldNames()).unionByName(joined)
+    summed = with_running_sum(sort_into_slices(materialize(quoted), _PLACE), "inner", F.col("as_inner"))
+    ends = summed.where(toggles).withColumn("end", F.struct("line_no", F.expr("inner + as_last AS through")))
+    spans = materialize(
+        with_next(ends, "next", "end", ["file_name"])
+        .where(F.expr("as_first + next.through - inner") == width - 1)
+        .withColumn("last_line", F.col("next.line_no"))
+    )
+
+    # A line that ends one record cannot begin another, so of stretches that are chained, every second one counts.
+    spans, measured = materialize_and_measure(
+        with_previous(spans, "before", "last_line", ["file_name"]), chained=F.bool_or(F.expr("before = line_no"))
+    )
+    if not measured["chained"]:
+        return spans
+    chains = with_running_sum(spans, "chain", F.expr("int(NOT before <=> line_no)"))
+    return with_running_sum(chains, "link", F.lit(1), ["chain"]).where(F.col("link") % 2 == 1)
 
 
-def parse_lines(lines: DataFrame, record: StructType) -> DataFrame:
+def parse_lines(lines: DataFrame, record: StructType, dialect: Dialect = STANDARD) -> DataFrame:
     """Add the typed columns of ``record`` to each line, and a ``reason`` that is null if the line is valid.
 
     The reason is 'fields' unless the line has exactly the right number of well-formed fields, and otherwise
-    the name of the first column whose value does not fit its type. Works on streams too.
+    the name of the first column whose value does not fit its type. It is 'file_name' for a file that could not be
+    opened. Columns that the dialect does not list are null. Works on streams too.
 
     Group or partition by the reason rather than filtering on it: Spark pushes a filter below the parsing, and
     then parses the line again for each field that the filter depends on.
     """
-    line, fields = F.col("line_text"), F.col("_fields")
-    texts = {field.name: f"_text_{index}" for index, field in enumerate(record)}
-    failures = [F.when(~is_whole_record(line, fields, len(record)), "fields")] + [
-        F.when(F.col(texts[field.name]).isNotNull() & F.col(field.name).isNull(), field.name)
-        for field in record
-        if not isinstance(field.dataType, StringType)
+    line, fields, listed = F.col("line_text"), F.col("_fields"), dialect.fields(record)
+    texts = {field.name: f"_text_{index}" for index, field in enumerate(listed)}
+    failures = [
+        F.when((F.col("line_no") == _UNREAD_FILE) & line.isNull(), "file_name"),
+        F.when((F.size(fields) != len(listed)) | ~are_whole_line(line, fields, dialect.delimiter), "fields"),
+        *(
+            F.when(F.col(texts[field.name]).isNotNull() & F.col(field.name).isNull(), field.name)
+            for field in listed
+            if not isinstance(field.dataType, StringType)
+        ),
     ]
+    values = {field.name: F.lit(None).cast(field.dataType) for field in record}
+    values |= {field.name: typed_value(F.col(texts[field.name]), field.dataType) for field in listed}
     return (
-        lines.withColumn("_fields", raw_fields(line))
+        lines.withColumn("_fields", raw_fields(line, dialect.delimiter))
         .withColumns({text: field_text(F.get(fields, index)) for index, text in enumerate(texts.values())})
-        .withColumns({field.name: typed_value(F.col(texts[field.name]), field.dataType) for field in record})
+        .withColumns(values)
         .select(*lines.columns, *record.fieldNames(), F.coalesce(*failures).alias("reason"))
     )
 
 
-def route_lines(lines: DataFrame, record: StructType, valid: str, rejected: str) -> DataFrame:
+def route_lines(
+    lines: DataFrame, record: StructType, valid: str, rejected: str, dialect: Dialect = STANDARD
+) -> DataFrame:
     """Parse the lines below the headers and name each one's ``destination``: ``valid`` or ``rejected``.
 
     Only rejected lines keep their text.
     """
     is_bad = F.col("reason").isNotNull()
-    return parse_lines(lines.where(F.col("line_no") != HEADER_LINE), record).withColumns(
+    return parse_lines(lines.where(F.col("line_no") != HEADER_LINE), record, dialect).withColumns(
         {
             "destination": F.when(is_bad, rejected).otherwise(valid),
             "line_text": F.when(is_bad, F.col("line_text")),

@@ -14,7 +14,7 @@ from tallyhouse.operators.ordering import sort_into_slices, with_running_sum
 from tallyhouse.operators.quality import key_census
 from tallyhouse.schemas import CSV_LINES, Table
 from tallyhouse.scratch import materialize_and_measure, observed, passing_scratch
-from tallyhouse.sources.csv_files import HEADER_LINE, parse_lines, route_lines
+from tallyhouse.sources.csv_files import HEADER_LINE, STANDARD, Dialect, parse_lines, route_lines
 from tallyhouse.sources.store import Draft, Release, Store
 
 log = logging.getLogger(__name__)
@@ -47,15 +47,20 @@ def _verified_last_id(rows: DataFrame, table: Table) -> int:
 
 def replace_table(store: Store, table: Table, rows: DataFrame) -> Release:
     """Replace a table by ``rows``, cast to its types. Fails, keeping the old one, unless ``id`` is a key."""
-    draft = store.draft()
-    drop_with_file_log(draft, table)
     typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in table.schema])
-    _verified_last_id(draft.write(table.name, typed), table)
-    return draft.publish()
+    with store.draft() as draft:
+        drop_with_file_log(draft, table)
+        _verified_last_id(draft.write(table.name, typed), table)
+        return draft.publish()
 
 
 def replace_from_csv(
-    store: Store, table: Table, lines: DataFrame, keep_origin: bool = False, expected_rows: int | None = None
+    store: Store,
+    table: Table,
+    lines: DataFrame,
+    dialect: Dialect = STANDARD,
+    keep_origin: bool = False,
+    expected_rows: int | None = None,
 ) -> Release:
     """Replace a table by the records of all files that have no bad line.
 
@@ -63,32 +68,30 @@ def replace_from_csv(
     With ``keep_origin``, each row also keeps its ``file_name`` and ``line_no``. Given ``expected_rows``, any
     other number of loaded rows fails the load.
     """
-    draft = store.draft()
-    drop_with_file_log(draft, table)
-    with passing_scratch(store.spark):
-        count = _load(draft, table, lines, ["file_name", "line_no"] if keep_origin else [])
-    if expected_rows not in (None, count):
-        raise VerificationError(f"Expected {expected_rows} rows for {table.name} but loaded {count}.")
-    return draft.publish()
+    with store.draft() as draft, passing_scratch(store.spark):
+        drop_with_file_log(draft, table)
+        count = _load(draft, table, lines, dialect, ["file_name", "line_no"] if keep_origin else [])
+        if expected_rows not in (None, count):
+            raise VerificationError(f"Expected {expected_rows} rows for {table.name} but loaded {count}.")
+        return draft.publish()
 
 
-def append_from_csv(store: Store, table: Table, lines: DataFrame) -> Release:
+def append_from_csv(store: Store, table: Table, lines: DataFrame, dialect: Dialect = STANDARD) -> Release:
     """Like :func:`replace_from_csv`, but add to the table, continuing its ids and skipping loaded files.
 
     The rows and the record of their files are published together, so a run may stop at any point and simply
     be started again. An aborted file is tried again each time, in case it has been repaired.
     """
-    draft = store.draft()
-    stored_columns = draft.columns(table.name) if table.name in draft else []
-    with passing_scratch(store.spark):
+    with store.draft() as draft, passing_scratch(store.spark):
+        stored_columns = draft.columns(table.name) if table.name in draft else []
         if file_log_name(table) in draft:
             done = draft[file_log_name(table)].where("loaded").select("file_name", "records")
             lines = Lookup(done, ["file_name"], weight="records").attach(lines, "anti")
-        _load(draft, table, lines, stored_columns[len(table.columns) :])
-    return draft.publish()
+        _load(draft, table, lines, dialect, stored_columns[len(table.columns) :])
+        return draft.publish()
 
 
-def _load(draft: Draft, table: Table, lines: DataFrame, origin: list[str]) -> int:
+def _load(draft: Draft, table: Table, lines: DataFrame, dialect: Dialect, origin: list[str]) -> int:
     """Add the sound files to the draft and return their number of rows.
 
     No row can get its id before every earlier file is known to be sound, so one pass checks and a second writes.
@@ -97,7 +100,8 @@ def _load(draft: Draft, table: Table, lines: DataFrame, origin: list[str]) -> in
     last_id = _verified_last_id(draft[table.name], table) if table.name in draft else 0
     lines = lines.withColumn("block", F.shiftright("line_no", _BLOCK_BITS))
     blocks, measured = materialize_and_measure(
-        _check_blocks(lines, table.record), gaps=F.bool_or(F.expr("last_line - first_line + 1 > records"))
+        _check_blocks(parse_lines(lines, table.record, dialect)),
+        gaps=F.bool_or(F.expr("last_line - first_line + 1 > records")),
     )
     verdicts, totals = observed(
         _check_files(blocks).withColumn("release", F.lit(draft.number + 1)),
@@ -112,7 +116,7 @@ def _load(draft: Draft, table: Table, lines: DataFrame, origin: list[str]) -> in
 
     accepted = blocks.join(files.where("loaded"), "file_name", "semi")
     numbered = _with_serial_id(lines, accepted, last_id, has_gaps=bool(measured["gaps"]))
-    stored = draft.append(table.name, parse_lines(numbered, table.record).select(*table.columns, *origin))
+    stored = draft.append(table.name, parse_lines(numbered, table.record, dialect).select(*table.columns, *origin))
     census = key_census(stored, "id")
     if not census.is_run_of(count, first=last_id + 1):
         raise VerificationError(f"Expected {count} consecutive ids after {last_id}, but stored {census}.")
@@ -120,12 +124,11 @@ def _load(draft: Draft, table: Table, lines: DataFrame, origin: list[str]) -> in
     return count
 
 
-def _check_blocks(lines: DataFrame, record: StructType) -> DataFrame:
+def _check_blocks(parsed: DataFrame) -> DataFrame:
     is_record = F.col("line_no") != HEADER_LINE
     fault = F.when(is_record & F.col("reason").isNotNull(), F.struct("line_no", "line_text", "reason"))
     return (
-        parse_lines(lines, record)
-        .select("file_name", "block", F.when(is_record, F.col("line_no")).alias("line_no"), fault.alias("fault"))
+        parsed.select("file_name", "block", F.when(is_record, F.col("line_no")).alias("line_no"), fault.alias("fault"))
         .groupBy("file_name", "block")
         .agg(
             F.count("line_no").alias("records"),
@@ -172,23 +175,25 @@ def _with_serial_id(lines: DataFrame, blocks: DataFrame, last_id: int, has_gaps:
     return records.select((F.col("id_offset") + place).alias("id"), *CSV_LINES.fieldNames())
 
 
-def load_with_quarantine(store: Store, name: str, record: StructType, lines: DataFrame) -> Release:
+def load_with_quarantine(
+    store: Store, name: str, record: StructType, lines: DataFrame, dialect: Dialect = STANDARD
+) -> Release:
     """Write each valid record to the table ``name`` and each bad line to ``quarantine``, parsing every line once.
 
     Both keep ``file_name`` and ``line_no``. They are published together, once every file's header, valid and
     bad lines are found to add up to its length.
     """
-    draft = store.draft()
     schemas = {
         name: StructType([CSV_LINES["file_name"], CSV_LINES["line_no"], *record]),
         QUARANTINE.name: QUARANTINE.schema,
     }
-    draft.write_split(route_lines(lines, record, name, QUARANTINE.name), "destination", schemas)
-
-    ledger = lines.select("file_name", (F.col("line_no") != HEADER_LINE).cast("int").alias("open"))
-    for written in schemas:
-        ledger = ledger.union(draft[written].select("file_name", F.lit(-1)))
-    unbalanced = ledger.groupBy("file_name").agg(F.sum("open").alias("open")).where("open <> 0").first()
-    if unbalanced is not None:
-        raise VerificationError(f"{unbalanced.open} lines of {unbalanced.file_name} are unaccounted for.")
-    return draft.publish()
+    with store.draft() as draft:
+        draft.write_split(route_lines(lines, record, name, QUARANTINE.name, dialect), "destination", schemas)
+
+        ledger = lines.select("file_name", (F.col("line_no") != HEADER_LINE).cast("int").alias("open"))
+        for written in schemas:
+            ledger = ledger.union(draft[written].select("file_name", F.lit(-1)))
+        unbalanced = ledger.groupBy("file_name").agg(F.sum("open").alias("open")).where("open <> 0").first()
+        if unbalanced is not None:
+            raise VerificationError(f"{unbalanced.open} lines of {unbalanced.file_name} are unaccounted for.")
+        return draft.publish()

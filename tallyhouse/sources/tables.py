@@ -7,19 +7,31 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.schemas import Table
+from tallyhouse.filesystem import Folder
+from tallyhouse.schemas import ORDERS, ORDERS_CSV, PEOPLE, PEOPLE_CSV, Table
 from tallyhouse.scratch import materialize
-from tallyhouse.sources.csv_files import read_csv_lines
+from tallyhouse.sources.csv_files import Dialect, read_csv_lines
 from tallyhouse.sources.database import Database
 
 Source = str | os.PathLike | Database | Mapping[str, DataFrame]
 
+_DELIVERED_LINES = {PEOPLE.name: PEOPLE_CSV, ORDERS.name: ORDERS_CSV}
+
 
 def table_path(folder: str | os.PathLike, table: Table) -> str:
     """Where a source folder keeps a table: ``<name>.parquet``, which is one file or a folder of them."""
     return f"{os.fspath(folder).rstrip('/')}/{table.name}.parquet"
 
 
+def holds_table(spark: SparkSession, source: Source, table: Table) -> bool:
+    """Whether the source has the table."""
+    if isinstance(source, Database):
+        return source.has_table(spark, table.name)
+    if isinstance(source, Mapping):
+        return table.name in source
+    return Folder(spark, os.fspath(source)).holds(f"{table.name}.parquet")
+
+
 def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     """A table from a folder, a :class:`Database`, or DataFrames by name such as a store's release."""
     if isinstance(source, Database):
@@ -42,8 +54,8 @@ def read_for_many_scans(spark: SparkSession, source: Source, table: Table) -> Da
     return materialize(rows) if isinstance(source, Database) else rows
 
 
-def read_delivery(
-    spark: SparkSession, source: Source, table: Table, files: str | None, quoted_line_breaks: bool = True
-) -> DataFrame:
-    """Delivered CSV lines: those of the files at a path if one is given, or else the source's line table."""
-    return read_csv_lines(spark, files, quoted_line_breaks) if files else read_table(spark, source, table)
+def read_delivery(spark: SparkSession, source: Source, table: Table, files: str | None, dialect: Dialect) -> DataFrame:
+    """The CSV lines delivered for a table: those of the files at a path if one is given, or else the source's."""
+    if files:
+        return read_csv_lines(spark, files, table.record, dialect)
+    return read_table(spark, source, _DELIVERED_LINES[table.name])

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import VerificationError
-from tallyhouse.plans import exports, loading, warehouse
+from tallyhouse.plans import exports, loading, runs, warehouse
 from tallyhouse.schemas import ORDERS, ORDERS_CSV, PEOPLE, PEOPLE_CSV
 from tallyhouse.session import session_settings
 from tallyhouse.sources import csv_files, loads
@@ -110,8 +110,8 @@ def test_rows_whose_id_is_no_key_do_not_replace_the_table(spark, tmp_path, ids):
 
 @pytest.mark.parametrize("job", [loading.load_orders_csv, loading.quarantine_orders_csv])
 def test_a_load_that_lost_a_row_is_not_published(spark, tmp_path, monkeypatch, job):
-    def parse_all_but_one(lines, record):
-        parsed = parse_lines(lines, record)
+    def parse_all_but_one(lines, *layout):
+        parsed = parse_lines(lines, *layout)
         return parsed if "block" in lines.columns else parsed.where("line_no <> 3")
 
     for module in (loads, csv_files):
@@ -174,7 +174,8 @@ def test_records_that_span_lines_and_splits_are_put_together(spark, tmp_path, as
 def test_unclosed_quotes_lose_no_line(spark, tmp_path):
     texts = ['a "header', "a,b,1,1,,c", 'a,"b,1,1,,c', "a,b,2,2,,c"]
     (tmp_path / "f.csv").write_text("\n".join(texts))
-    assert_same_rows(read_csv_lines(spark, tmp_path).select("line_no", "line_text"), enumerate(texts, start=1))
+    lines = read_csv_lines(spark, tmp_path, ORDERS.record)
+    assert_same_rows(lines.select("line_no", "line_text"), enumerate(texts, start=1))
     (tmp_path / "f.csv").write_text("\n".join(texts + texts[2:]))
     assert_same_rows(loading.quarantine_orders_csv(spark, {}, files=str(tmp_path)).select("line_no"), [(3,), (5,)])
 
@@ -184,8 +185,75 @@ def test_a_file_in_another_encoding_is_aborted(spark, tmp_path):
     assert loading.load_people_csv(spark, {}, files=str(tmp_path)).count() == 0
 
 
-def test_the_load_accepts_what_the_export_writes(spark, awkward, tmp_path):
+def test_both_loads_accept_what_the_export_writes(spark, awkward, tmp_path):
     exports.csv_write(spark, awkward, target=tmp_path)
-    (folder,) = Store(spark, tmp_path).current().folders("orders")
-    loaded = loading.load_orders_csv(spark, {}, files=folder)
-    assert_same_rows(loaded.drop("id"), read_table(spark, awkward, ORDERS).drop("id").collect())
+    files, records = str(tmp_path / "orders"), read_table(spark, awkward, ORDERS).drop("id").collect()
+    assert_same_rows(loading.load_orders_csv(spark, {}, files=files).drop("id"), records)
+    assert loading.quarantine_orders_csv(spark, {}, files=files, target=tmp_path / "store").count() == 0
+    assert_same_rows(
+        Store(spark, tmp_path / "store").current()[loads.TYPED_ORDERS].drop("file_name", "line_no"), records
+    )
+
+
+def test_a_record_with_very_many_line_breaks_loads(spark, tmp_path):
+    name = "\n" * 100_000
+    (tmp_path / "f.csv").write_text(f'header\n"{name}",b,c,d,1,f\n{line_with(2)}\n')
+    loaded = loading.load_people_csv(spark, {}, files=str(tmp_path))
+    assert_same_rows(loaded.select("id", "first_name"), [(1, name), (2, "Ann")])
+
+
+def test_stray_quotes_take_no_sound_record_into_quarantine(spark, tmp_path):
+    strays = ['"stray,b,1,1,,c', 'a,b,1,1,,"stray', '"stray', 'stray",b,no number,1,,c']
+    records = ["a,b,1,1,,c", '"two\n""x"",",b,2,1,,c', '",b,9,1,,c\nd",b,3,1,,c', "a,b,4,1,,c"]
+    (tmp_path / "f.csv").write_text("\n".join(["header", strays[0], *records[:3], *strays[1:3], records[3], strays[3]]))
+    rejected = loading.quarantine_orders_csv(spark, {}, files=str(tmp_path / "f.csv"), target=tmp_path / "store")
+    assert_same_rows(rejected.select("line_text"), [(line,) for line in strays])
+    valid = Store(spark, tmp_path / "store").current()[loads.TYPED_ORDERS]
+    assert_same_rows(valid.select("line_no", "quantity"), [(3, 1), (4, 2), (6, 3), (10, 4)])
+
+
+def test_a_line_that_ends_a_record_does_not_begin_another(spark, tmp_path):
+    (tmp_path / "f.csv").write_text("header\n" + 'a,b,c,d,1,"f\n"\n",b,c,d,9,f\n",b,c,d,2,f\n' * 2)
+    assert salaries(loading.load_people_csv(spark, {}, files=str(tmp_path))) == [(1, 1), (2, 2), (3, 1), (4, 2)]
+
+
+def test_files_are_known_and_ordered_by_their_name_within_the_delivery(spark, tmp_path):
+    names = ["a b+%20.csv", "staff.csv", "staff[1].csv", "sub/staff.csv", "é.csv"]
+    for folder, pattern in (("in 1", ""), ("other/in2", "/*")):
+        for salary, name in enumerate(names):
+            (tmp_path / folder / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / folder / name).write_text(f"header\n{line_with(salary)}")
+        options = {"files": f"{tmp_path / folder}{pattern}", "target": tmp_path / "store"}
+        people = loading.append_people_csv(spark, source(spark, people_big=[]), **options)
+        assert salaries(people) == [(salary + 1, salary) for salary in range(len(names))]
+    log = Store(spark, tmp_path / "store").current()[loads.file_log_name(PEOPLE)]
+    assert sorted(row.file_name for row in log.collect()) == names
+
+
+def test_files_that_spark_hides_are_reported_unless_they_are_bookkeeping(spark, tmp_path, caplog):
+    (tmp_path / "in" / "sub").mkdir(parents=True)
+    for name in ("a.csv", "_late.csv", "sub/.later.csv", "_SUCCESS", ".other.csv.crc"):
+        (tmp_path / "in" / name).write_text(f"header\n{line_with(1)}")
+    loading.load_people_csv(spark, {}, files=str(tmp_path / "in"), target=tmp_path / "store")
+    assert_same_rows(
+        Store(spark, tmp_path / "store").current()[loads.file_log_name(PEOPLE)].select("file_name", "first_bad.reason"),
+        [("a.csv", None), ("_late.csv", "file_name"), ("sub/.later.csv", "file_name")],
+    )
+    assert "_late.csv" in caplog.text
+
+
+def test_the_dearest_order_is_named_by_file_and_line(spark, tmp_path):
+    (tmp_path / "shop 1.csv").write_text("header\na,b,1,1,,c\na,b,1,2,,c\n")
+    reports = runs.orders_files_to_reports(spark, {}, files=str(tmp_path))
+    assert reports.where("report = 'price'").first().label == "shop 1.csv:3"
+
+
+def test_a_file_with_another_delimiter_and_column_order(spark, tmp_path):
+    (tmp_path / "f.csv").write_text('any header\n7;"A;\nland";Lee, Jr.\n')
+    loaded = loading.load_people_csv(
+        spark, {}, files=str(tmp_path), columns=["salary", "country", "last_name"], delimiter=";"
+    )
+    assert_same_rows(loaded, [person(1, 7, country="A;\nland", last_name="Lee, Jr.")])
+    for options in ({"columns": ["salary", "salary"]}, {"columns": ["id"]}, {"delimiter": '"'}):
+        with pytest.raises(ValueError, match="must be"):
+            loading.load_people_csv(spark, source(spark, people_csv=[]), **options)

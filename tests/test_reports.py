@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.join_size import count_by_joining, ordered_pairs
@@ -79,13 +80,13 @@ def test_a_customer_in_two_countries_is_one_customer(spark):
 def test_the_pair_count_equals_that_of_the_literal_join(spark, countries, pairs):
     tables = staff_of(spark, *[(1, "x", country) for country in countries])
     assert joins.self_join_count(spark, tables).first().total_pairs == pairs
-    assert count_by_joining(tables["people_big"], ["country"], max_pairs=5).first().total_pairs == pairs
+    assert count_by_joining(tables["people_big"], ["country"]).first().total_pairs == pairs
 
 
 def test_pair_counts_go_beyond_32_and_64_bits(spark):
     people = spark.range(100_000).withColumn("country", F.lit("A"))
     assert joins.self_join_count(spark, {"people_big": people}).first().total_pairs == 10**10
-    assert count_by_joining(people, ["country"], max_pairs=10**9) is None
+    assert count_by_joining(people.where("id < 50000"), ["country"]).first().total_pairs == 25 * 10**8
     assert spark.range(10**12, 10**12 + 1).agg(ordered_pairs("id")).first()[0] == 10**24
 
 
@@ -125,3 +126,13 @@ def test_a_run_delivers_each_report_in_order_and_leaves_its_view(spark, small, a
 def test_reports_accept_tables_with_further_columns(spark):
     people = frame(spark, PEOPLE, [person(1, 10, "x")]).withColumn("note", F.lit("kept"))
     assert staff.top_salaries(spark, {"people_big": people}).first().note == "kept"
+
+
+def test_sql_text_may_mention_tables_that_the_source_lacks(spark):
+    runs.sql_over_view(spark, source(spark, orders_big=[]), statement="SELECT * FROM orders_big")
+    people = source(spark, people_big=[person(1)])
+    assert runs.sql_over_view(
+        spark, people, statement="SELECT count(*) FROM people_big -- not orders_big"
+    ).first()[0] == 1
+    with pytest.raises(AnalysisException):
+        runs.sql_over_view(spark, people, statement="SELECT * FROM orders_big")

@@ -56,7 +56,27 @@ def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
     publish(store, "numbers", spark.range(3))
     with pytest.raises(PySparkException):
         publish(store, "numbers", spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()))
-    assert store.current()["numbers"].count() == 3
+    assert store.current()["numbers"].count() == 3 and len(list((tmp_path / "numbers").iterdir())) == 1
+
+
+def test_a_run_removes_its_own_superseded_folders_and_lists_those_of_others(spark, tmp_path):
+    earlier = Store(spark, tmp_path)
+    publish(earlier, "numbers", spark.range(1))
+    killed = earlier.draft()
+    killed.write("numbers", spark.range(1))
+    left_behind = sorted(earlier.current().folders("numbers") + killed.folders("numbers"))
+
+    store = Store(spark, tmp_path, keep_releases=2)
+    for count in range(6):
+        publish(store, "numbers", spark.range(count))
+    assert store.superseded_folders() == left_behind and len(list((tmp_path / "numbers").iterdir())) == 4
+    assert earlier.current().number == Store(spark, tmp_path).current().number == 7
+    with pytest.raises(PermissionError):
+        store.folder.remove_own("numbers")
+
+
+def test_there_are_no_more_buckets_than_keys(spark):
+    assert Bucketed.sized_for(spark, "country", rows=10**12, keys=100).buckets == 100
 
 
 def test_the_second_of_two_overlapping_runs_is_refused(spark, tmp_path):
@@ -132,7 +152,7 @@ def test_counting_from_the_bucketed_table_does_not_read_a_bucket_per_task(spark,
 
 def test_exported_files_in_name_order_give_the_rows_by_place(spark, small, as_if_large, tmp_path):
     exports.sorted_salary_export(spark, small, target=tmp_path)
-    files = files_of(Store(spark, tmp_path), "people_by_salary")
+    files = sorted((tmp_path / "people_by_salary").glob("part-*"))
     places = [place for path in files for place in pq.read_table(path)["place"].to_pylist()]
     assert len(files) > 1 and places == list(range(1, read_table(spark, small, PEOPLE).count() + 1))
 
