@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.operators.ordering import sort_into_slices, with_next, with_previous, with_running_sum
+from tallyhouse.operators.summary import Summary
 from tallyhouse.scratch import materialize
 
 INSERT, DELETE = "I", "D"
@@ -61,3 +62,27 @@ def version_history(base: DataFrame, changes: DataFrame, tracked: Sequence[str])
         )
     )
     return versions.union(changed.attach(base, "anti").select("id", F.lit(1), *tracked, never, never))
+
+
+def summary_as_of(versions: DataFrame, summary: Summary, moments: Sequence[str]) -> DataFrame:
+    """The summary of the rows that a :func:`version_history` shows to be present at each moment ``as_of``.
+
+    Of an id's openings and closings that the clock puts at or before a moment, the last in the history decides, even
+    where the clock ran backwards. Rows that never changed are summarised once for all moments, and not shuffled.
+    """
+    as_of, opened, closed = F.col("as_of"), F.col("valid_from"), F.col("valid_to")
+    each_moment = F.explode(F.array_distinct(F.lit(list(moments)).cast("array<timestamp_ntz>")))
+    never_changed = opened.isNull() & closed.isNull()
+    opening = 2 * F.col("version_no").cast("long")
+    step = F.when(closed <= as_of, opening + 1).when(opened.isNull() | (opened <= as_of), opening)
+    present = (
+        versions.where(~never_changed)
+        .withColumn("as_of", each_moment)
+        .groupBy("as_of", "id")
+        .agg(F.max(step).alias("step"), F.max_by(F.struct(*versions.columns), step).alias("version"))
+        .where(F.col("step") % 2 == 0)
+        .select("as_of", "version.*")
+    )
+    dated = Summary(("as_of", *summary.keys), summary.measures)
+    constant = summary.of(versions.where(never_changed)).withColumn("as_of", each_moment)
+    return dated.roll_up(dated.of(present).unionByName(constant), *dated.keys)

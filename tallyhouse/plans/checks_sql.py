@@ -50,3 +50,52 @@ REPEATED_ORDERS = f"""
     SELECT id, min(id) OVER (PARTITION BY {", ".join(ORDERS.record.names)}) AS first_id, {AMOUNT} AS excess_revenue
     FROM orders_big QUALIFY id > first_id
 """
+
+
+def _drift(column: str, distance: str) -> str:
+    return f"""(
+        WITH counts AS (
+            SELECT v, count(*) FILTER (NOT is_new) AS a, count(*) FILTER (is_new) AS b
+            FROM (
+                SELECT {column} AS v, false AS is_new FROM orders_big
+                UNION ALL SELECT {column}, true FROM (SELECT DISTINCT * FROM order_changes WHERE op = 'I')
+            )
+            GROUP BY v
+        ),
+        shares AS (
+            SELECT v, a / nullif(sum(a) OVER (), 0) - b / nullif(sum(b) OVER (), 0) AS excess
+            FROM counts WHERE v IS NOT NULL
+        )
+        SELECT '{column}' AS column_name, sum(a * (v IS NULL)::INT) / nullif(sum(a), 0) AS stored_null_share,
+               sum(b * (v IS NULL)::INT) / nullif(sum(b), 0) AS new_null_share,
+               (SELECT {distance} FROM (SELECT excess, sum(excess) OVER (ORDER BY v) AS gap FROM shares)) AS distance
+        FROM counts
+    )"""
+
+
+ORDER_DRIFT = " UNION ALL ".join(
+    [_drift(column, "sum(abs(excess)) / 2") for column in ("product_category", "country")]
+    + [_drift(column, "max(abs(gap))") for column in ("quantity", "price_per_unit")]
+)
+
+
+def _staff_figures(table: str) -> str:
+    return f"""
+        SELECT 'rows' AS report, NULL::VARCHAR AS label, count(*)::DOUBLE AS figure FROM {table}
+        UNION ALL SELECT 'department', department, avg(salary) FROM {table} GROUP BY department
+        UNION ALL SELECT 'country', country, avg(mean)
+        FROM (SELECT country, avg(salary) AS mean FROM {table} GROUP BY country, department) GROUP BY country
+        UNION ALL SELECT 'salary', (row_number() OVER (ORDER BY salary DESC))::VARCHAR, salary
+        FROM (SELECT salary FROM {table} WHERE salary IS NOT NULL ORDER BY salary DESC LIMIT 10)
+    """
+
+
+CROSS_CHECK_REPORTS = f"""
+    SELECT coalesce(d.report, c.report) AS report, coalesce(d.label, c.label) AS label,
+           d.figure AS database_figure, c.figure AS copy_figure,
+           CASE WHEN c.report IS NULL THEN 'missing' WHEN d.report IS NULL THEN 'extra'
+                WHEN coalesce(d.figure, c.figure) IS NULL OR abs(d.figure - c.figure) < 0.005 THEN 'same'
+                ELSE 'differs' END AS verdict
+    FROM ({_staff_figures("people_big")}) d FULL JOIN ({_staff_figures("people_replica")}) c
+    ON d.report = c.report AND d.label IS NOT DISTINCT FROM c.label
+"""

@@ -55,7 +55,7 @@ MERGE_ORDER_CHANGES = f"SELECT * EXCLUDE (last_change_id) FROM ({CURRENT_ORDERS}
 
 REFRESH_SALES_SUMMARY = f"SELECT order_date, product_category, {SALES_FIGURES} FROM ({CURRENT_ORDERS}) GROUP BY ALL"
 
-PEOPLE_HISTORY = """
+_TURNS = """
     WITH steps AS (
         SELECT id, NULL AS change_id, NULL AS changed_at,
                {department: department, salary: salary, country: country} AS v
@@ -68,7 +68,53 @@ PEOPLE_HISTORY = """
     turns AS (
         SELECT * FROM steps QUALIFY v IS DISTINCT FROM lag(v) OVER (PARTITION BY id ORDER BY change_id NULLS FIRST)
     )
+"""
+
+PEOPLE_HISTORY = f"""
+    {_TURNS}
     SELECT id, (count(v) OVER life)::INT AS version_no, v.department, v.salary, v.country,
            changed_at AS valid_from, lead(changed_at) OVER life AS valid_to
     FROM turns WINDOW life AS (PARTITION BY id ORDER BY change_id NULLS FIRST) QUALIFY v IS NOT NULL
 """
+
+PAYROLL_AS_OF = f"""
+    {_TURNS}
+    SELECT as_of, v.department, count(*) AS people_count, sum(v.salary)::BIGINT AS total_salary
+    FROM (
+        SELECT as_of, v FROM turns, range(TIMESTAMP '2026-01-01 12:00', TIMESTAMP '2026-02-01', INTERVAL 7 DAY) m(as_of)
+        WHERE changed_at IS NULL OR changed_at <= as_of
+        QUALIFY row_number() OVER (PARTITION BY as_of, id ORDER BY change_id DESC NULLS LAST) = 1
+    )
+    WHERE v IS NOT NULL GROUP BY ALL
+"""
+
+STAFF_MOVEMENTS = f"""
+    SELECT CASE WHEN b.id IS NULL THEN 'hired' WHEN a.id IS NULL THEN 'left'
+                WHEN a.department IS DISTINCT FROM b.department THEN 'moved' ELSE 'stayed' END AS movement,
+           b.department AS from_department, a.department AS to_department, count(*) AS people_count,
+           sum(b.salary)::BIGINT AS salary_before, sum(a.salary)::BIGINT AS salary_after
+    FROM people_big b FULL JOIN ({CURRENT_PEOPLE}) a ON a.id = b.id GROUP BY ALL
+"""
+
+
+def _dimension(column: str, key: str) -> str:
+    return f"""
+        LEFT JOIN (
+            SELECT {column}, row_number() OVER (ORDER BY min(place)) AS {key}
+            FROM (
+                SELECT {column}, [0, 0, id] AS place FROM orders_big
+                UNION ALL SELECT {column}, [1, batch_no, change_id] FROM order_changes WHERE op <> 'D'
+            )
+            WHERE {column} IS NOT NULL GROUP BY {column}
+        ) USING ({column})
+    """
+
+
+SALES_STAR_SCHEMA = f"""
+    SELECT id, customer_key, customer_name, category_key, product_category, country_key, country,
+           quantity, price_per_unit, order_date
+    FROM ({CURRENT_ORDERS})
+    {_dimension("customer_name", "customer_key")}
+    {_dimension("product_category", "category_key")}
+    {_dimension("country", "country_key")}
+"""

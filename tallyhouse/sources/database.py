@@ -10,8 +10,9 @@ from typing import NamedTuple
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import IntegralType, StructField
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from tallyhouse.errors import VerificationError
 from tallyhouse.scratch import run_folder
@@ -22,6 +23,21 @@ log = logging.getLogger(__name__)
 _DENSE = 0.8
 _CELLS_PER_SPLIT = 64
 _WRITE_ATTEMPTS = 3
+_DERBY_PIECE = 3999
+
+
+class Grouping(NamedTuple):
+    """One level of aggregation: the key columns, and standard SQL for each measure by its name."""
+
+    keys: Sequence[str]
+    measures: Mapping[str, str]
+
+
+def totals_of(df: DataFrame, *groupings: Grouping) -> DataFrame:
+    """What :meth:`Database.totals` computes, carried out by Spark on a copy of the table."""
+    for keys, measures in groupings:
+        df = df.groupBy(*keys).agg(*(F.expr(sql).alias(name) for name, sql in measures.items()))
+    return df
 
 
 class _KeyRange(NamedTuple):
@@ -128,6 +144,53 @@ class Database:
         """The table's number of rows, counted by the database."""
         return int(self._select(spark, f"SELECT COUNT(*) AS n FROM {table}")[0][0])
 
+    def totals(self, spark: SparkSession, table: str, *groupings: Grouping) -> DataFrame:
+        """Group the table, and then each result in turn. The database does that, so only the last result leaves it."""
+        schema = self._schema(spark, table)
+        values = {item.name.lower(): self._dialect(spark).quoteIdentifier(item.name) for item in schema}
+        texts = {item.name.lower() for item in schema if isinstance(item.dataType, StringType)}
+        pieces = {key: [key] for key in groupings[0].keys}
+        for key in texts & pieces.keys() if self._is_derby else ():
+            cut = self._comparable_pieces(spark, table, values.pop(key))
+            pieces[key] = [f"{key}_{index}" for index in range(len(cut))]
+            values.update(zip(pieces[key], cut))
+
+        statement = f"SELECT {', '.join(f'{value} AS {name}' for name, value in values.items())} FROM {table}"
+        for keys, measures in groupings:
+            groups = [piece for key in keys for piece in pieces[key]]
+            selected = ", ".join([*groups, *(f"{sql} AS {name}" for name, sql in measures.items())])
+            statement = f"SELECT {selected} FROM ({statement}) t" + (f" GROUP BY {', '.join(groups)}" if groups else "")
+
+        def rejoined(key: str) -> Column:
+            if pieces[key] == [key]:
+                return F.col(key)
+            return F.concat(*(F.left(piece, F.length(piece) - 1) for piece in pieces[key])).alias(key)
+
+        return self._query(spark, statement).toDF(*groups, *measures).select(*map(rejoined, keys), *measures)
+
+    def largest(self, spark: SparkSession, table: str, column: str, count: int) -> DataFrame:
+        """The ``count`` largest values of a column, repeats included, found by the database."""
+        stored = {name.lower(): name for name in self._schema(spark, table).names}[column]
+        name = self._dialect(spark).quoteIdentifier(stored)
+        ranking = f"SELECT {name} FROM {table} WHERE {name} IS NOT NULL ORDER BY {name} DESC"
+        return self._query(spark, f"{ranking} FETCH FIRST {count:d} ROWS ONLY").toDF(column)
+
+    def _comparable_pieces(self, spark: SparkSession, table: str, column: str) -> list[str]:
+        """Derby compares only short text and overlooks its trailing spaces, so each piece gets a mark at its end."""
+        longest = self._select(spark, f"SELECT MAX(LENGTH({column})) AS n FROM {table}")[0][0] or 1
+        return [
+            f"CASE WHEN LENGTH({column}) <= {start} THEN '.'"
+            f" ELSE CAST(SUBSTR({column}, {start + 1}) AS VARCHAR({_DERBY_PIECE})) || '.' END"
+            for start in range(0, longest, _DERBY_PIECE)
+        ]
+
+    def _schema(self, spark: SparkSession, table: str) -> StructType:
+        return spark.read.jdbc(self.url, table, properties=dict(self.properties)).schema
+
+    def _query(self, spark: SparkSession, statement: str) -> DataFrame:
+        options = {**self.properties, "pushDownPredicate": "false"}
+        return spark.read.jdbc(self.url, f"({statement}) answer", properties=options)
+
     @property
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
@@ -188,7 +251,7 @@ class Database:
         return [_KeyRange(*map(int, row)) for row in self._select(spark, counts)]
 
     def _select(self, spark: SparkSession, query: str) -> list[Row]:
-        return spark.read.jdbc(self.url, f"({query}) answer", properties=dict(self.properties)).collect()
+        return self._query(spark, query).collect()
 
     def _dialect(self, spark: SparkSession):
         return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)

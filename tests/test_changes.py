@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import itertools
 import random
+from pathlib import Path
+from unittest import mock
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.operators.summary import Summary
 from tallyhouse.plans import warehouse, warehouse_sql
 from tallyhouse.plans.staff import SALARY_SUMMARY
 from tallyhouse.schemas import PEOPLE, PEOPLE_CHANGES
 from tallyhouse.sources.mirror import Mirror
 from tallyhouse.sources.store import Store
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.datasets import awkward_tables, change, frame, person
-from tests.explaining import plan_of
+from tests.datasets import awkward_tables, change, frame, order, person, source
+from tests.explaining import noting_written_plans, plan_of
 from tests.failures import Stopped, stopping_before_publish
 from tests.running import side_by_side
 
@@ -85,6 +90,50 @@ def test_a_large_batch_is_not_squeezed_into_the_buckets_of_a_small_base(spark, t
     assert len(mirror.store.current()["people_updates"].inputFiles()) > 4
 
 
+def test_two_distant_changes_read_two_buckets_and_rewrite_two_parts_of_the_summary(spark, tmp_path):
+    mirror = Mirror(Store(spark, tmp_path), "people", Summary(("last_name",), {"salary": "salary"}))
+    with mock.patch("tallyhouse.sources.layouts._MAX_BUCKET_ROWS", 2_000):
+        mirror.seed(spark.range(24_000).selectExpr("id", "string(id) AS last_name", "1 AS salary"))
+    seeded, ends = mirror.store.current(), {0, 23_999}
+    # Buckets without these ids are spoiled on purpose, so that opening one would fail the merge.
+    buckets = list(Path(urlparse(seeded.folders("people_base")[0]).path).glob("part-*"))
+    for file in buckets:
+        if not ends & set(pq.read_table(file)["id"].to_pylist()):
+            file.write_bytes(b"spoiled for the test")
+
+    mirror.merge(frame(spark, PEOPLE_CHANGES, [change(id, "U", person(id, 5, last_name=str(id))) for id in ends]))
+    before, after = (set(release.folders("people_summary")) for release in (seeded, mirror.store.current()))
+    assert len(buckets) > 10 and len(before) == len(after) == 12 and len(after - before) <= 2
+    assert_same_rows(mirror.current_summary().groupBy("salary_sum").count(), [(1, 23_998), (5, 2)])
+
+
+def test_clusters_of_changes_reach_the_scan_as_ranges(spark, tmp_path):
+    mirror = Mirror(Store(spark, tmp_path), "people", SALARY_SUMMARY)
+    mirror.seed(spark.range(20_000).selectExpr("id", "'' AS country", "'' AS department", "1 AS salary"))
+    with noting_written_plans("formatted") as plans:
+        mirror.merge(frame(spark, PEOPLE_CHANGES, [change(id, "D", person(id % 20_000)) for id in range(-200, 200)]))
+    (plan,) = [plan for path, plan in plans.items() if "people_updates" in path]
+    assert "LessThanOrEqual(id,199)" in plan and "GreaterThanOrEqual(id,19800)" in plan
+    assert mirror.current_summary().first().row_count == 19_600
+
+
+def test_many_batches_and_replays_leave_a_bounded_number_of_folders(spark, tmp_path):
+    mirror = Mirror(Store(spark, tmp_path), "people", fold_share=99, max_update_folders=2)
+    mirror.seed(frame(spark, PEOPLE, [person(1)]))
+    for number in [*range(20), 3, 3]:
+        mirror.merge(frame(spark, PEOPLE_CHANGES, [change(number, "U", person(1, number))]))
+    assert len(list(tmp_path.glob("people_*/*"))) <= 5 and mirror.current_rows().first().salary == 19
+
+
+def test_merged_deliveries_are_skipped_unless_they_have_grown(spark, tmp_path):
+    changes = [change(number, "I", order(number), batch_no=number) for number in (1, 2)]
+    warehouse.merge_order_changes(spark, source(spark, orders_big=[], order_changes=changes), merges=1, target=tmp_path)
+    with mock.patch.object(Mirror, "merge", side_effect=AssertionError):
+        warehouse.merge_order_changes(spark, source(spark, orders_big=[], order_changes=changes), target=tmp_path)
+    grown = source(spark, orders_big=[], order_changes=[*changes, change(3, "I", order(3), batch_no=1)])
+    assert warehouse.merge_order_changes(spark, grown, merges=1, target=tmp_path).count() == 3
+
+
 @pytest.mark.parametrize(
     ("job", "statement"),
     [
@@ -124,3 +173,18 @@ def test_the_history_equals_one_kept_change_by_change(spark, awkward, as_if_larg
     expected = [(id, number, *version) for id, own in versions.items() for number, version in enumerate(own, 1)]
     for _ in range(2):
         assert_same_rows(warehouse.people_history(spark, awkward, target=tmp_path), expected)
+
+
+def test_past_payrolls_come_from_the_stored_history_alone(spark, tmp_path):
+    tables = source(spark, people_big=[person(1, 10)], people_changes=[change(1, "U", person(1, 20))])
+    warehouse.people_history(spark, tables, target=tmp_path)
+    for moment, total in (("2025-12-31 23:59:59", 10), ("2026-01-01", 20)):
+        assert warehouse.payroll_as_of(spark, {}, moments=moment, history=tmp_path).first().total_salary == total
+
+
+def test_the_star_schema_keeps_its_keys_through_a_stop_and_a_replay(spark, small, tmp_path):
+    with stopping_before_publish(after=3), pytest.raises(Stopped):
+        warehouse.sales_star_schema(spark, small, target=tmp_path)
+    for _ in range(2):
+        resumed = warehouse.sales_star_schema(spark, small, merges=1, target=tmp_path)
+        assert_matches_sql(resumed, warehouse_sql.SALES_STAR_SCHEMA, small)

@@ -91,3 +91,22 @@ def test_a_database_serves_as_the_source_of_a_job(spark, database, small):
 def test_connection_details_are_not_printed():
     # This password is made up for the test.
     assert "opensesame" not in repr(Database("jdbc:x://host?password=opensesame", {"password": "opensesame"}))
+
+
+def test_a_snapshot_fetches_the_rows_of_each_table_once(spark, database, blank, monkeypatch):
+    for table in (PEOPLE, ORDERS):
+        database.replace(read_table(spark, blank, table), table.name)
+    read, fetched = Database.read, spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            fetched.add(batch.num_rows)
+            yield batch
+
+    def read_and_count(*arguments):
+        rows = read(*arguments)
+        return rows.mapInArrow(count_rows, rows.schema)
+
+    monkeypatch.setattr(Database, "read", read_and_count)
+    assert_matches_sql(warehouse.warehouse_snapshot(spark, database), warehouse_sql.WAREHOUSE_SNAPSHOT, blank)
+    assert fetched.value == 6

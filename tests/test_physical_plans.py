@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 
@@ -53,6 +54,20 @@ def test_pairs_are_counted_in_one_scan_without_a_join(spark, small, name):
     assert "Join" not in plan and plan.count("FileScan") == 1
 
 
+def test_a_preview_scans_only_ids_and_then_pushes_their_bound(spark, small):
+    frames = type(spark.range(0))
+    with mock.patch.object(frames, "collect", autospec=True, side_effect=frames.collect) as collect:
+        preview = JOBS["preview_rows"](spark, small)
+    (probe,) = (call.args[0] for call in collect.call_args_list)
+    assert "ReadSchema: struct<id:bigint>" in plan_of(probe, "formatted")
+    assert f"LessThanOrEqual(id,{preview.collect()[-1].id})" in plan_of(preview, "formatted")
+
+
+def test_the_sales_run_fetches_the_dearest_order_by_its_price_and_sorts_nothing(spark, small):
+    plan = plan_of(JOBS["orders_report_run"](spark, small), "formatted")
+    assert "EqualNullSafe(price_per_unit," in plan and not re.search("ExistingRDD|rangepartitioning", plan)
+
+
 def test_a_preview_of_any_rows_stops_at_its_limit(spark, small):
     preview = JOBS["preview_rows"](spark, small, by_id=False)
     assert "CollectLimit 10" in plan_of(preview) and preview.count() == 10
