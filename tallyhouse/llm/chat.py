@@ -64,13 +64,18 @@ class ChatTemplate:
 
     def trained_texts(self, formatted: Column, loss_spans: Column) -> Column:
         """The text under each loss span, unescaped."""
-        return F.transform(loss_spans, lambda span: self.unescape(formatted.substr(span.start + 1, span.end - span.start)))
+        return F.transform(
+            loss_spans, lambda span: self.unescape(formatted.substr(span.start + 1, span.end - span.start))
+        )
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate(), *, part_turns: int = 1024) -> DataFrame:
-    """Format ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) as ``conv_id``, ``part``, ``formatted``, ``loss_spans``.
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), *, part_turns: int = 1024
+) -> DataFrame:
+    """Format ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) with a template.
 
-    The spans count code points, end exclusively, and cover exactly the texts of the template's trained roles.
+    The result has ``conv_id``, ``part``, ``formatted`` and ``loss_spans``. The spans count code points, end
+    exclusively, and cover exactly the texts of the template's trained roles.
 
     A conversation is one row as long as its turn numbers lie below ``part_turns``. A longer one is formatted in parts
     of at most that many turns, by different tasks; ordered by ``part``, they join up to the whole.

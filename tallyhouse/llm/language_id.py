@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import array_literal
 from tallyhouse.llm.arrays import eight_bytes_at, flat_bytes, run_starts
+from tallyhouse.llm.documents import wrapped
 
 UNDETERMINED = "und"
 
@@ -105,7 +106,9 @@ def identify_language(text: Column | str, model: LanguageModel, *, min_lead: flo
         best, ranked = belief.argmax(axis=1), np.sort(belief)
         ambiguous = (best > 0) & (ranked[:, -1] - ranked[:, -2] < min_lead)
         names = pa.array([UNDETERMINED, *model.languages], pa.string())
-        return pa.StructArray.from_arrays([names.take(best), ranked[:, -1], ambiguous], ["lang_pred", "score", "ambiguous"])
+        return pa.StructArray.from_arrays(
+            [names.take(best), ranked[:, -1], ambiguous], ["lang_pred", "score", "ambiguous"]
+        )
 
     return nearest_codeword(text)
 
@@ -118,7 +121,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, *, min_lead: float =
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     # Behind a generator, the filter and the projection share one evaluation.
-    verdicts = docs.select(F.struct("*").alias("row"), F.inline(F.array(identify_language("text", model, min_lead=min_lead))))
+    verdicts = wrapped(docs).select("row", F.inline(F.array(identify_language("row.text", model, min_lead=min_lead))))
     kept = verdicts.where((F.col("score") > 0) & ~F.col("ambiguous"))
     lang = F.coalesce("row.lang", "lang_pred") if "lang" in docs.columns else F.col("lang_pred")
     return kept.select(F.col("row").withField("lang", lang).alias("row")).select("row.*")

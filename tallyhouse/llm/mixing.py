@@ -56,9 +56,10 @@ def mix_sources(
     )
 
     # However many sources there are, T tokens allow fewer than sqrt(2 T) different sizes.
-    sources_by_size = dict(sizes.select("source", "source_tokens").distinct().groupBy("source_tokens").count().collect())
+    sources = sizes.select("source", "source_tokens").distinct()
+    sources_by_size = dict(sources.groupBy("source_tokens").count().collect())
     if budget is None:
-        budget = sum(size * sources for size, sources in sources_by_size.items())
+        budget = sum(size * number for size, number in sources_by_size.items())
     exponent = solve_exponent(sources_by_size, budget, target_entropy, max_epochs)
     weight = F.pow("source_tokens", exponent) / _sum_of_powers(sources_by_size, exponent)
 

@@ -125,12 +125,17 @@ def learn_limits(
     levels = quartiles([*_PEERS, "rule"], "peers")
     for keys, name in ((["lang", "rule"], "language"), (["rule"], "corpus")):
         levels = join_null_safe(levels, quartiles(keys, name), keys)
-    chosen = F.coalesce(*(F.when(F.col(f"{name}.n") >= min_peers, F.col(name)) for name in ("peers", "language")), "corpus")
+    chosen = F.coalesce(
+        *(F.when(F.col(f"{name}.n") >= min_peers, F.col(name)) for name in ("peers", "language")), "corpus"
+    )
 
     def limits_of(rule: Rule) -> list[Column]:
         margin = spreads * F.greatest(chosen["high"] - chosen["low"], F.lit(rule.min_spread))
         bounds = {"min": chosen["low"] - margin if rule.two_sided else F.lit(0.0), "max": chosen["high"] + margin}
-        return [F.max(F.when(F.col("rule") == rule.name, limit)).alias(f"{rule.name}_{end}") for end, limit in bounds.items()]
+        return [
+            F.max(F.when(F.col("rule") == rule.name, limit)).alias(f"{rule.name}_{end}")
+            for end, limit in bounds.items()
+        ]
 
     return levels.groupBy(*_PEERS).agg(
         F.max("peers.n").alias("documents"), *(limit for rule in rules for limit in limits_of(rule))
@@ -146,7 +151,9 @@ def _fails_base_rules() -> Column:
 
 
 def _with_verdict(counted: DataFrame, limits: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    broken = [F.when(~_ratio(rule).between(F.col(f"{rule.name}_min"), F.col(f"{rule.name}_max")), rule.name) for rule in rules]
+    broken = [
+        F.when(~_ratio(rule).between(F.col(f"{rule.name}_min"), F.col(f"{rule.name}_max")), rule.name) for rule in rules
+    ]
     return (
         findings(limits, _PEERS, weight="documents")
         .attach(counted)

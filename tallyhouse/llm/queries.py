@@ -97,7 +97,7 @@ def repeated_passages(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, source: Source, *, vocabulary: str | None = None) -> DataFrame:
-    """Each document's words and tokens. ``vocabulary`` is a file, by default a multilingual one in ``TOKENIZER_DIR``."""
+    """Each document's words and tokens. ``vocabulary`` is a file, by default one in ``TOKENIZER_DIR``."""
     pieces = read_word_pieces(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], _DEFAULT_VOCABULARY))
     counted = read_table(spark, source, DOCUMENTS).select("doc_id", token_counts("text", pieces).alias("counts"))
     return counted.select("doc_id", "counts.*")

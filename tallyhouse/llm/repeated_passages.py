@@ -156,7 +156,9 @@ def _remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             kept_offsets = (offsets - offsets_of(end - start)[first_run]).astype(np.int32)
             buffers = [None, pa.py_buffer(kept_offsets), pa.py_buffer(data[stays])]
             kept = pa.Array.from_buffers(pa.binary(), len(docs), buffers)
-            yield pa.record_batch({"doc_id": docs["doc_id"], "n_bytes": np.diff(offsets), "removed": removed, "kept": kept})
+            yield pa.record_batch(
+                {"doc_id": docs["doc_id"], "n_bytes": np.diff(offsets), "removed": removed, "kept": kept}
+            )
 
 
 def _maximal_runs(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

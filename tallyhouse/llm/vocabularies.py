@@ -43,7 +43,8 @@ def read_word_pieces(path: str | os.PathLike) -> WordPieces:
     if model.get("end_of_word_suffix") or "ByteLevel" not in json.dumps(tokenizer.get("pre_tokenizer")):
         raise ValueError(f"{path.name} marks neither the starts of words nor their continuations.")
     hidden = (byte for byte in range(256) if byte not in _PRINTABLE_BYTES)
-    byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {chr(code): byte for code, byte in enumerate(hidden, 256)}
+    byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES}
+    byte_of |= {chr(code): byte for code, byte in enumerate(hidden, 256)}
     return _by_space(bytes(map(byte_of.__getitem__, token)) for token in tokens)
 
 

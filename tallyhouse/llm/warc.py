@@ -148,7 +148,9 @@ def _describe(fields: dict[str, str], block: bytes) -> dict[str, Any]:
     is_http = fields.get("content-type", "").lower().startswith("application/http")
     head_end = _HTTP_HEAD_END.search(block).end() if is_http else 0
     head, payload = block[:head_end], block[head_end:]
-    row = {"record_type": fields["warc-type"], "url": fields.get("warc-target-uri"), "headers": fields, "http_head": head}
+    row = {
+        "record_type": fields["warc-type"], "url": fields.get("warc-target-uri"), "headers": fields, "http_head": head
+    }
     if fields["warc-type"] == "revisit":
         length, digest = _HTTP_LENGTH.search(head), parse_digest(fields.get("warc-payload-digest", ""))
         sha1 = digest[1].hex() if digest and digest[0] == "sha1" else None
@@ -156,7 +158,9 @@ def _describe(fields: dict[str, str], block: bytes) -> dict[str, Any]:
     # The payload digest covers the whole entity, which a truncated, segmented or chunked record does not hold as such.
     if not fields.keys() & {"warc-truncated", "warc-segment-number"} and b"transfer-encoding:" not in head.lower():
         verify_digest(fields, "warc-payload-digest", payload)
-    return {**row, "payload": payload, "payload_bytes": len(payload), "payload_digest": hashlib.sha1(payload).hexdigest()}
+    return {
+        **row, "payload": payload, "payload_bytes": len(payload), "payload_digest": hashlib.sha1(payload).hexdigest()
+    }
 
 
 def _in_batches(rows: Iterable[dict[str, Any]]) -> Iterator[pa.RecordBatch]:

@@ -48,7 +48,9 @@ def padding_header(size: int) -> bytes:
 
 def build_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with the given fields, less those that are ``None``, and with the length and digest of its block."""
-    fields = {**fields, "WARC-Block-Digest": labelled_digest(hashlib.sha1(block).digest()), "Content-Length": len(block)}
+    fields = {
+        **fields, "WARC-Block-Digest": labelled_digest(hashlib.sha1(block).digest()), "Content-Length": len(block)
+    }
     head = "".join(f"\r\n{name}: {value}" for name, value in fields.items() if value is not None)
     return b"".join([f"{_VERSIONS[-1]}{head}".encode(), _BLANK_LINE, block, _BLANK_LINE])
 

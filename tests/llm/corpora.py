@@ -15,7 +15,9 @@ from tallyhouse.schemas import Table
 
 _SYLLABLES = ("ka", "lo", "mi", "ter", "sun", "pé", "dra", "vo", "nü", "is", "gor", "eb", "ti", "ra", "qu", "zel")
 # Names that the operators use for columns of their own.
-CLASHING = ("row", "text_key", "node", "size", "start", "block", "weight", "kept", "score", "index", "digest", "n_words")
+CLASHING = (
+    "row", "text_key", "node", "size", "start", "block", "weight", "kept", "score", "index", "digest", "n_words"
+)
 
 
 def words(rng: random.Random, count: int, syllables: Sequence[str] = _SYLLABLES) -> list[str]:

@@ -46,7 +46,15 @@ def digests(rows: list[tuple]) -> list[tuple]:
         turns = [row[3:5] for row in group]
         lines = "".join(f"{role}\n{text}\n" for role, text in turns).encode()
         trained = "".join(text for role, text in turns if role == "assistant")
-        wanted.append((conv, len(turns), hashlib.sha256(lines).hexdigest(), len(trained), hashlib.sha256(trained.encode()).hexdigest()))
+        wanted.append(
+            (
+                conv,
+                len(turns),
+                hashlib.sha256(lines).hexdigest(),
+                len(trained),
+                hashlib.sha256(trained.encode()).hexdigest(),
+            )
+        )
     return wanted
 
 

@@ -11,7 +11,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.language_id import LanguageModel, codewords, identify_language, keep_identified, train_language_model
+from tallyhouse.llm.language_id import (
+    LanguageModel,
+    codewords,
+    identify_language,
+    keep_identified,
+    train_language_model,
+)
 from tallyhouse.llm.queries import document_languages
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, prose
@@ -19,7 +25,9 @@ from tests.llm.corpora import documents, prose
 
 def labelled(languages: int, each: int) -> list[tuple]:
     rng = random.Random(13)
-    syllables = [["".join(rng.choices(string.ascii_lowercase + "äéж", k=2)) for _ in range(25)] for _ in range(languages)]
+    syllables = [
+        ["".join(rng.choices(string.ascii_lowercase + "äéж", k=2)) for _ in range(25)] for _ in range(languages)
+    ]
     return [(row, prose(rng, 30, syllables[row % languages]), f"l{row % languages}") for row in range(languages * each)]
 
 
@@ -63,7 +71,9 @@ def test_odd_rows(spark):
     model = train_language_model(documents(spark, rows + crowd), max_rows=50)
     assert model.languages == ("l0", "l1")
 
-    odd = [(1, None), (2, ""), (3, "12 ... 😀"), (4, "好"), (None, first.upper()), (5, second, "kept"), (5, second, "kept")]
+    odd = [
+        (1, None), (2, ""), (3, "12 ... 😀"), (4, "好"), (None, first.upper()), (5, second, "kept"), (5, second, "kept")
+    ]
     docs = documents(spark, [*odd, (6, f"{first} " * 100 + f"{second} " * 3000)])
     verdicts = docs.select("doc_id", identify_language("text", model).alias("it")).select("doc_id", "it.*").collect()
     by_id = {row.doc_id: row for row in verdicts}
@@ -75,6 +85,10 @@ def test_odd_rows(spark):
     assert_same_rows(kept.select("doc_id", "lang"), [(None, "l0"), (5, "kept"), (5, "kept"), (6, "l1")])
 
 
-@pytest.mark.parametrize(("rows", "wanted"), [([], []), ([(1, "text")], [("und", 0.0)]), ([(None, "a", "x")], [("x", 1.0)])])
+@pytest.mark.parametrize(
+    ("rows", "wanted"), [([], []), ([(1, "text")], [("und", 0.0)]), ([(None, "a", "x")], [("x", 1.0)])]
+)
 def test_with_no_or_one_language(spark, rows, wanted):
-    assert_same_rows(document_languages(spark, {"documents": documents(spark, rows)}).select("lang_pred", "score"), wanted)
+    assert_same_rows(
+        document_languages(spark, {"documents": documents(spark, rows)}).select("lang_pred", "score"), wanted
+    )

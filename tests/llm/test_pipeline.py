@@ -35,4 +35,6 @@ def test_each_stage_removes_its_own_cases(spark):
 
 
 def test_an_empty_corpus(spark):
-    assert corpus_pipeline.run(spark, {"documents": documents(spark, []), "benchmark": frame(spark, BENCHMARK, [])}).count() == 0
+    assert corpus_pipeline.run(
+        spark, {"documents": documents(spark, []), "benchmark": frame(spark, BENCHMARK, [])}
+    ).count() == 0

@@ -16,12 +16,16 @@ from tests.llm.corpora import documents, prose, words
 
 def test_merged_sketches_give_the_quantiles_of_all_values(spark):
     values = np.append(np.random.default_rng(14).lognormal(0, 3, 1500), np.zeros(500))
-    parts = [spark.createDataFrame([("k", value) for value in part.tolist()], "key string, x double") for part in np.split(values, [300])]
+    parts = [
+        spark.createDataFrame([("k", value) for value in part.tolist()], "key string, x double")
+        for part in np.split(values, [300])
+    ]
     one, other = (quantile_sketch.sketch(part, ["key"], "x") for part in parts)
     shares = {"a": 0.1, "b": 0.5, "c": 0.99}
     (found,) = quantile_sketch.quantiles(quantile_sketch.merge(one.union(other), ["key"]), ["key"], shares).collect()
     exact = np.quantile(values, list(shares.values()), method="inverted_cdf")
-    assert found.n == 2000 and [found[name] for name in shares] == pytest.approx(exact, rel=quantile_sketch.RELATIVE_ERROR)
+    assert found.n == 2000
+    assert [found[name] for name in shares] == pytest.approx(exact, rel=quantile_sketch.RELATIVE_ERROR)
 
 
 def corpus() -> list[tuple]:
@@ -36,14 +40,18 @@ def corpus() -> list[tuple]:
 
 def test_the_same_text_passes_among_its_like_and_fails_elsewhere(spark, at_both_sizes):
     failed = judge_quality(documents(spark, corpus())).where("NOT kept")
-    assert_same_rows(failed.select("doc_id", "base_failed", "failed_rules"), [(key, False, ["symbols"]) for key in (1, 2, 3)])
+    assert_same_rows(
+        failed.select("doc_id", "base_failed", "failed_rules"), [(key, False, ["symbols"]) for key in (1, 2, 3)]
+    )
 
 
 def test_learned_limits_filter_other_documents(spark):
     counted = documents(spark, corpus()).select("lang", "source", text_counts("text").alias("counts"))
     limits = learn_limits(sketch_ratios(counted.select("lang", "source", "counts.*")))
     code = corpus()[-1][1]
-    docs = documents(spark, [(1, code, "en", "news"), (2, code, "en", "scripts"), (3, code, "new"), (4, "short", "new")])
+    docs = documents(
+        spark, [(1, code, "en", "news"), (2, code, "en", "scripts"), (3, code, "new"), (4, "short", "new")]
+    )
     kept = keep_within_limits(docs, limits)
     assert kept.dtypes == docs.dtypes and sorted(row.doc_id for row in kept.collect()) == [2, 3]
 

@@ -72,7 +72,8 @@ def test_odd_rows(spark):
     fifty, long, own = "".join(rng.choices("abcdefgh", k=50)), prose(rng, 30_000), prose(rng, 20)
     rows = [
         (1, None), (2, ""), (None, long[:500]), (None, None),
-        (3, fifty[:25]), (4, fifty[25:]), (5, fifty), (6, f"é{fifty[:49]}é"), (7, f"é{fifty}{fifty}é"), (7, f"é{fifty}{fifty}é"),
+        (3, fifty[:25]), (4, fifty[25:]), (5, fifty), (6, f"é{fifty[:49]}é"),
+        (7, f"é{fifty}{fifty}é"), (7, f"é{fifty}{fifty}é"),
         (8, f"{own} {own}"), (8, own), (9, long), (10, edited(rng, long, 50)),
     ]
     check(spark, rows)

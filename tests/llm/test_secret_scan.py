@@ -52,7 +52,8 @@ def test_spans(text, spans):
 
 
 @pytest.mark.parametrize(
-    "alphabet", [string.ascii_letters + string.digits + "+/", string.ascii_uppercase + string.digits, "0123456789ABCDEF"]
+    "alphabet",
+    [string.ascii_letters + string.digits + "+/", string.ascii_uppercase + string.digits, "0123456789ABCDEF"],
 )
 def test_nearly_all_random_keys_are_found(alphabet):
     rng = random.Random(10)

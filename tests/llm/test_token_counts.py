@@ -52,7 +52,9 @@ def test_public_vocabularies_cover_every_word(name):
 
 
 def test_two_files_of_one_vocabulary_agree():
-    assert read_word_pieces(vocabulary_file("byte_bpe_50k.json")) == read_word_pieces(vocabulary_file("byte_bpe_50k.tiktoken"))
+    assert read_word_pieces(vocabulary_file("byte_bpe_50k.json")) == read_word_pieces(
+        vocabulary_file("byte_bpe_50k.tiktoken")
+    )
     with pytest.raises(ValueError, match="marks neither"):
         read_word_pieces(vocabulary_file("word_bpe_49k.json"))
 
@@ -62,7 +64,9 @@ def test_documents_against_another_tokenizer(spark, tmp_path):
     (tmp_path / "vocab.txt").write_text("\n".join(tokens), encoding="utf-8")
     other = Tokenizer(models.WordPiece({token: index for index, token in enumerate(tokens)}, unk_token="[UNK]"))
     other.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
-    rows = [(1, " abcdz\tabcd\n\néaé ##bc\x0bx "), (None, "abcdx"), (2, "a a"), (2, "a a"), (3, ""), (4, None), (5, "\n")]
+    rows = [
+        (1, " abcdz\tabcd\n\néaé ##bc\x0bx "), (None, "abcdx"), (2, "a a"), (2, "a a"), (3, ""), (4, None), (5, "\n")
+    ]
     split = [(doc_id, len((text or "").split()), other.encode(text or "").tokens) for doc_id, text in rows]
     wanted = [(doc_id, words, len(pieces), pieces.count("[UNK]")) for doc_id, words, pieces in split]
 

@@ -47,7 +47,9 @@ def test_revisits_and_odd_rows(spark, at_both_sizes):
     ]
     result = archived_pages(spark, {"pages": frame(spark, PAGES, rows)})
     payloads = [(html or "").encode() for _, _, html, *_ in rows]
-    assert_same_rows(result, [(row[0], len(data), hashlib.sha1(data).hexdigest(), *row[3:]) for row, data in zip(rows, payloads)])
+    assert_same_rows(
+        result, [(row[0], len(data), hashlib.sha1(data).hexdigest(), *row[3:]) for row, data in zip(rows, payloads)]
+    )
 
 
 def test_no_pages(spark):
