@@ -64,8 +64,7 @@ def co_occurrence(df: DataFrame, owner: str, item: str, tile_rows: int = 1_000)
         .groupBy(owner)
         .agg(F.sort_array(F.collect_list(item)).alias("items"))
         .groupBy("items")
-        .agg(F.count("*").alias("owners"))
-        .withColumn("basket", F.monotonically_increasing_id()),
+        .agg(F.count("*").alias("owners")),
         owners=F.sum("owners"),
         widest=F.max(F.size("items")),
     )
@@ -77,7 +76,8 @@ def co_occurrence(df: DataFrame, owner: str, item: str, tile_rows: int = 1_000)
         .select("item_a", F.explode(later_items).alias("item_b"), "owners")
     )
     if (measured["widest"] or 0) > tile_rows:
-        entries = baskets.where(is_wide).select("basket", "owners", F.explode("items").alias("item"))
+        basket = F.sha2(F.to_json("items"), 256).alias("basket")
+        entries = baskets.where(is_wide).select(basket, "owners", F.explode("items").alias("item"))
         tiled = matching_pairs(entries, ["basket", "owners"], "item", tile_rows)
         pairs = pairs.union(tiled.select("a.item", "b.item", "owners"))
 

@@ -94,7 +94,9 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
 def with_spelling_group(names: DataFrame, column: str) -> DataFrame:
     """Add ``spelling_group``: a number shared by names whose plain forms a chain of single edits connects."""
     names = materialize(names.withColumn("form", plain_form(F.col(column))))
-    forms = materialize(names.select("form").distinct().withColumn("node", F.monotonically_increasing_id()))
+    # In this order, a retried task numbers the forms as its first attempt did.
+    forms = names.select("form").distinct().sortWithinPartitions("form")
+    forms = materialize(forms.withColumn("node", F.monotonically_increasing_id()))
     groups = forms.join(connected_components(one_edit_links(forms)), "node", "left").select(
         "form", F.coalesce("component", "node").alias("spelling_group")
     )

@@ -12,10 +12,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyhouse.filesystem import Folder
-from tallyhouse.session import runs_in_one_process, session_settings
+from tallyhouse.session import runs_in_one_process, session_settings, shuffle_partitions
 
 _RUN_FOLDER = f"scratch-{uuid.uuid4().hex}"
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_INPUT_BYTES_PER_FILE = 8 << 20
+_CRUMBS_PER_FILE = 10
 _passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
 
 
@@ -63,6 +65,17 @@ def new_scratch_path(spark: SparkSession) -> str:
     return f"{_passing_folder.get() or run_folder(spark)}/{uuid.uuid4().hex}"
 
 
+def _in_few_files(df: DataFrame) -> DataFrame:
+    """Gather a result that comes from little input, where the session's many partitions would each write a crumb."""
+    spark = df.sparkSession
+    files, partitions = spark.sparkContext.defaultParallelism, shuffle_partitions(spark)
+    if partitions > _CRUMBS_PER_FILE * files:
+        inputs = df._jdf.queryExecution().analyzed().collectLeaves()
+        input_bytes = sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+        files = max(files, input_bytes // _INPUT_BYTES_PER_FILE)
+    return df.repartition(files) if partitions > _CRUMBS_PER_FILE * files else df
+
+
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -73,7 +86,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts the lineage, lets later steps prune columns, and gives the planner the true size of the result.
     """
-    return _write_and_read(df, new_scratch_path(df.sparkSession))
+    return _write_and_read(_in_few_files(df), new_scratch_path(df.sparkSession))
 
 
 def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
@@ -83,7 +96,7 @@ def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) ->
     """
     path = new_scratch_path(spark)
     with passing_scratch(spark), session_settings(spark, _DROP_SHUFFLE_FILES):
-        return _write_and_read(steps(), path)
+        return _write_and_read(_in_few_files(steps()), path)
 
 
 def observed(df: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
@@ -99,8 +112,8 @@ def observed(df: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]
 
 def materialize_and_measure(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize`, also returning the given aggregates over all rows."""
-    watched, observation = observed(df, **measures)
-    return materialize(watched), observation.get
+    watched, observation = observed(_in_few_files(df), **measures)
+    return _write_and_read(watched, new_scratch_path(df.sparkSession)), observation.get
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import scratch
+from tallyhouse.session import session_settings
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.store import Store
 
@@ -59,3 +61,10 @@ def test_only_the_outcome_of_several_steps_stays_on_disk(spark):
 
     assert scratch.materialize_outcome(spark, steps).count() == 3
     assert files and not any(Path(urlparse(path).path).exists() for path in files)
+
+
+def test_a_small_table_is_not_written_as_a_file_for_each_of_many_partitions(spark, as_if_large):
+    cores = spark.sparkContext.defaultParallelism
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(11 * cores)}):
+        stored, measured = scratch.materialize_and_measure(spark.range(5000).repartition("id"), rows=F.count("*"))
+    assert len(stored.inputFiles()) <= cores and stored.count() == measured["rows"] == 5000
