@@ -16,19 +16,22 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import as_bytes
 from tallyhouse.llm.bottom_k import BottomK
 from tallyhouse.llm.documents import findings, text_key, wrapped
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.lookup import Lookup
 from tallyhouse.scratch import materialize, materialize_and_measure, materialize_outcome
 
 _NODES_PER_BLOCK = 400
 
 
-def near_duplicate_groups(docs: DataFrame, method: BottomK | None = None, *, block_shingles: int = 200_000) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, method: BottomK | None = None, *, block_shingles: int = 200_000
+) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Documents are linked if the Jaccard similarity of their shingle sets reaches the threshold of ``method``: by
@@ -39,7 +42,7 @@ def near_duplicate_groups(docs: DataFrame, method: BottomK | None = None, *, blo
     text, and repeated rows get the same answer. A null id ranks after all others, so it is kept only where its group
     has no other. No rows give no rows, and other columns are ignored.
     """
-    groups = findings(_groups_of_texts(docs, method or BottomK(), block_shingles), ["text_key"], weight="copies")
+    groups = Lookup(_groups_of_texts(docs, method or BottomK(), block_shingles), ["text_key"], weight="copies")
     judged = groups.attach(docs.select("doc_id", text_key("text").alias("text_key")))
     component = F.when(F.col("n_shingles").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return judged.select(
@@ -74,7 +77,8 @@ def _groups_of_texts(docs: DataFrame, method: BottomK, block_shingles: int) -> D
     def steps() -> DataFrame:
         nodes = _sketched_nodes(keyed, method)
         members = materialize(_cell_members(nodes, method))
-        wanted = findings(nodes.join(members, "node", "semi").select("text_key", "node", "copies"), ["text_key"], "copies")
+        listed = nodes.join(members, "node", "semi").select("text_key", "node", "copies")
+        wanted = findings(listed, ["text_key"], weight="copies")
         texts = materialize(wanted.attach(keyed, "inner").select("node", "text").dropDuplicates(["node"]))
         components = _components(members, texts, method, block_shingles)
 
@@ -86,7 +90,7 @@ def _groups_of_texts(docs: DataFrame, method: BottomK, block_shingles: int) -> D
             .agg(F.min(rank).alias("best"), F.count("*").alias("nodes"))
             .selectExpr("component", "nodes", "best.first_id AS leader_id", "best.text_key AS leader_key")
         )
-        led = findings(leaders, ["component"], "nodes").attach(_with_own_component(placed))
+        led = Lookup(leaders, ["component"], "nodes").attach(_with_own_component(placed))
         return led.select(
             "text_key",
             "n_shingles",
@@ -114,6 +118,8 @@ def _sketched_nodes(keyed: DataFrame, method: BottomK) -> DataFrame:
         .groupBy("text_key")
         .agg(F.first("summary").alias("summary"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
         .where(F.col("summary.n_shingles") > 0)
+        # In this order, a retried task numbers the nodes as its first attempt did.
+        .sortWithinPartitions("text_key")
         .select(F.monotonically_increasing_id().alias("node"), "text_key", "first_id", "copies", "summary.*")
     )
 
@@ -127,14 +133,14 @@ def _cell_members(nodes: DataFrame, method: BottomK) -> DataFrame:
     needed = F.least(F.lit(method.min_agreement), F.ceil(F.col("n_shingles") * numerator / denominator))
     most_frequent_first = Window.partitionBy("node").orderBy(F.desc("holders"), "value")
     listed = materialize(
-        findings(shared, ["value"], weight="holders")
+        Lookup(shared, ["value"], weight="holders")
         .attach(postings, "inner")
         .withColumn("rank", F.row_number().over(most_frequent_first))
         .where(F.col("rank") >= needed)
         .select("value", "node", "n_shingles")
     )
     lists = listed.groupBy("value").agg(F.min("node").alias("cell"), F.count("*").alias("length"))
-    cells = findings(lists.where(F.col("length") > 1), ["value"], weight="length")
+    cells = Lookup(lists.where(F.col("length") > 1), ["value"], weight="length")
     return cells.attach(listed, "inner").select("cell", "node", "n_shingles").distinct()
 
 
@@ -144,7 +150,7 @@ def _components(members: DataFrame, texts: DataFrame, method: BottomK, block_shi
     sizes = members.groupBy("cell").agg(
         F.ceil(F.sum("load") / block_shingles).alias("blocks"), F.count("*").alias("members")
     )
-    large_cells = findings(sizes.where(F.col("blocks") > 1), ["cell"], weight="members")
+    large_cells = Lookup(sizes.where(F.col("blocks") > 1), ["cell"], weight="members")
     first = materialize(connected_components(_links(_random_tiles(large_cells.attach(members)), texts, method)))
     if not large_cells.size_in_bytes:
         return first
@@ -156,15 +162,15 @@ def _components(members: DataFrame, texts: DataFrame, method: BottomK, block_shi
     if not measured["links"]:
         return first
     merged = connected_components(bridges).toDF("component", "merged")
-    everyone = first.union(crowd.select("node", "component")).distinct()
-    return everyone.join(merged, "component", "left").select("node", F.coalesce("merged", "component").alias("component"))
+    everyone = first.union(crowd.select("node", "component")).distinct().join(merged, "component", "left")
+    return everyone.select("node", F.coalesce("merged", "component").alias("component"))
 
 
 def _random_tiles(members: DataFrame) -> DataFrame:
     """A small cell is one tile. A large one is dealt into blocks twice, so that each block overlaps with many."""
     dealt = [F.array(F.lit(way), F.pmod(F.xxhash64("cell", "node", F.lit(way)), "blocks")) for way in (0, 1)]
     tiles = F.when(F.col("blocks").isNull(), F.array(F.array())).otherwise(F.array(*dealt))
-    return members.select("cell", "node", F.col("node").alias("component"), F.col("node").alias("side"), tiles.alias("tiles"))
+    return members.withColumns({"component": F.col("node"), "side": F.col("node"), "tiles": tiles})
 
 
 def _remaining_tiles(crowd: DataFrame, block_shingles: int) -> DataFrame:
@@ -186,7 +192,7 @@ def _remaining_tiles(crowd: DataFrame, block_shingles: int) -> DataFrame:
     block = F.when(in_core, outer + F.pmod(draw, "inner")).otherwise(F.pmod(draw, outer))
     partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + F.col("inner")) - 1)
     tiles = F.transform(partners, lambda partner: F.sort_array(F.array(block, partner)))
-    laid_out = findings(layout, ["cell"], weight="members").attach(crowd, "inner")
+    laid_out = Lookup(layout, ["cell"], weight="members").attach(crowd, "inner")
     return laid_out.select("cell", "node", "component", block.alias("side"), tiles.alias("tiles"))
 
 
