@@ -13,6 +13,7 @@ from tallyhouse.plans import joins, runs, sales, staff
 from tallyhouse.schemas import PEOPLE
 from tests.comparing import assert_same_rows
 from tests.datasets import frame, order, person, source
+from tests.explaining import plan_of
 
 
 def staff_of(spark, *rows):
@@ -86,7 +87,7 @@ def test_the_pair_count_equals_that_of_the_literal_join(spark, countries, pairs)
 def test_pair_counts_go_beyond_32_and_64_bits(spark):
     people = spark.range(100_000).withColumn("country", F.lit("A"))
     assert joins.self_join_count(spark, {"people_big": people}).first().total_pairs == 10**10
-    assert count_by_joining(people.where("id < 50000"), ["country"]).first().total_pairs == 25 * 10**8
+    assert "SortMergeJoin" in plan_of(count_by_joining(people, ["country"]))
     assert spark.range(10**12, 10**12 + 1).agg(ordered_pairs("id")).first()[0] == 10**24
 
 

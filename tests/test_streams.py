@@ -49,9 +49,9 @@ def test_a_stream_resumes_without_losing_or_repeating_input(spark, tmp_path, nam
         # A stop after the last batch wrote its files, first before the sink recorded them and then after.
         for logs in (["*/_spark_metadata", "_progress/*/commits"], ["_progress/*/commits"]):
             for log in logs:
-                (entries,) = target.glob(log)
-                (entries / "2").unlink()
-                (entries / ".2.crc").unlink(missing_ok=True)
+                last = max(target.glob(f"{log}/[0-9]"))
+                last.unlink()
+                last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
             assert_matches_sql(run(), statement, folder)
     else:
         for stop in (stopping_before_publish, stopping_after_publish):
