@@ -137,10 +137,14 @@ def _passages(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
             _fingerprints(terms), item_prints.withColumnsRenamed(as_items), matching.radius, matching.blocks
         )
         similar = _verified(near, terms, item_terms.drop("size").withColumnsRenamed(as_items), matching.min_similarity)
-        named = findings(items.select(F.col("bag").alias("item"), "item_id").distinct(), ["item"]).attach(similar)
         best = F.max_by(F.struct("first_word", "similarity", "distance"), F.struct("similarity", -F.col("first_word")))
-        placed = findings(named, ["bag", "size"]).attach(windows, "inner")
-        return placed.groupBy("text_key", "item", "item_id").agg(best.alias("best")).select("text_key", "item_id", "best.*")
+        return (
+            windows.join(similar, ["bag", "size"])
+            .groupBy("text_key", "item")
+            .agg(best.alias("best"))
+            .join(items.select(F.col("bag").alias("item"), "item_id").distinct(), "item")
+            .select("text_key", "item_id", "best.*")
+        )
 
     return materialize_outcome(docs.sparkSession, steps)
 
@@ -178,11 +182,14 @@ def _terms(bags: DataFrame, weights: Lookup, rarest: int, span: int) -> DataFram
 
 def _fingerprints(terms: DataFrame) -> DataFrame:
     """Each bag's ``mass``, the sum of its weights, and its SimHash: the bits that most of that mass votes for."""
-    votes = (f"shiftleft(bigint(2 * sum(weight * getbit(hash, {bit})) > sum(weight)), {bit})" for bit in range(_BITS))
+    votes = ", ".join(f"sum(weight * (shiftright(hash, {bit}) & 1L))" for bit in range(_BITS))
+    majorities = F.expr("reduce(votes, 0L, (bits, ayes) -> shiftleft(bits, 1) | int(2 * ayes > mass))")
     return (
         terms.withColumn("hash", F.xxhash64("shingle"))
         .groupBy("bag", "size")
-        .agg(F.sum("weight").alias("mass"), F.expr(" | ".join(votes)).alias("fingerprint"))
+        .agg(F.sum("weight").alias("mass"), F.expr(f"array({votes})").alias("votes"))
+        .withColumn("fingerprint", majorities)
+        .drop("votes")
     )
 
 
@@ -208,24 +215,27 @@ def _promising_windows(texts: DataFrame, item_bags: DataFrame, span: int) -> Dat
         )
         .where(first <= last)
     )
-    window_words = size + span - 1
+    stretches = materialize(stretches)
+    suspects = (
+        findings(stretches.select("text_key").distinct(), ["text_key"])
+        .attach(texts, "semi")
+        .select("text_key", _words("text").alias("words"))
+        .dropDuplicates(["text_key"])
+    )
     windows = (
-        findings(stretches, ["text_key"])
-        .attach(texts, "inner")
-        .select("text_key", size, first, last, F.slice(_words("text"), first + 1, last - first + window_words).alias("words"))
-        .dropDuplicates(["text_key", "size", "first"])
+        suspects.join(stretches, "text_key")
         .withColumn("first_word", F.explode(F.sequence(first, last)))
-        .select("text_key", "size", "first_word", F.slice("words", F.col("first_word") - first + 1, window_words).alias("words"))
+        .withColumn("words", F.slice("words", F.col("first_word") + 1, size + span - 1))
     )
-    return _as_bags(windows)
+    return _as_bags(windows.select("text_key", "size", "first_word", "words"))
 
 
 def _verified(candidates: DataFrame, terms: DataFrame, item_terms: DataFrame, min_similarity: float) -> DataFrame:
     """The candidates whose weighted Jaccard similarity, on the shingles themselves, is high enough."""
     in_common = F.sum(F.least("weight", "item_weight"))
     return (
-        findings(item_terms, ["item", "shingle"])
-        .attach(candidates.join(terms, ["bag", "size"]), "inner")
+        candidates.join(terms, ["bag", "size"])
+        .join(item_terms, ["item", "shingle"])
         .groupBy("bag", "size", "item", "mass", "item_mass", "distance")
         .agg((in_common / (F.col("mass") + F.col("item_mass") - in_common)).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
