@@ -14,7 +14,7 @@ from tallyhouse.plans import loading, runs, sales, staff
 from tallyhouse.schemas import ORDERS, PEOPLE, PRICE_RANGES, WORD_LISTS
 from tallyhouse.sources import generators
 from tallyhouse.sources.generators import synthetic_orders, synthetic_people
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.layouts import Csv
 from tallyhouse.sources.tables import read_table
 from tests.comparing import assert_same_rows
 from tests.datasets import frame
@@ -106,7 +106,7 @@ def test_the_files_hold_the_generated_rows(spark, request, tmp_path, folder, gen
     model = read_table(spark, folder, table)
     assert generated.dtypes == model.dtypes
     assert sorted(row.id for row in generated.collect()) == list(range(1, model.count() + 1))
-    assert_same_rows(Store(spark, tmp_path).current()[name], generated.drop("id").collect())
+    assert_same_rows(Csv().read(spark, [str(tmp_path / name)], table.record), generated.drop("id").collect())
 
 
 @pytest.mark.parametrize("folder", ["small", "awkward", "blank", "empty"])
