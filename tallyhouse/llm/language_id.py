@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import array_literal
-from tallyhouse.llm.arrays import eight_bytes_at, flat_bytes, run_starts
+from tallyhouse.llm.arrays import byte_lengths, eight_bytes_at, flat_bytes, portions, run_starts
 from tallyhouse.llm.documents import wrapped
 
 UNDETERMINED = "und"
@@ -27,6 +27,7 @@ _MAX_EXHAUSTIVE_CODE = 5
 _ORDERS = (2, 3, 4)
 _FEATURE_BITS = 16
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_TEXT_AT_ONCE = 1 << 20
 _POSITIONS_AT_ONCE = 1 << 14
 # Keeps ASCII letters and all bytes of other scripts, and turns the rest of ASCII into spaces.
 _LETTERS_ONLY = np.array([byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256)], np.uint8)
@@ -166,6 +167,13 @@ def _features(data: np.ndarray, offsets: np.ndarray, first: int, end: int) -> tu
 
 def _margins(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     """Each classifier's sum over a text's n-grams, divided by the root of their number: evidence grows with length."""
+    margins = np.zeros((len(texts), weights.shape[1]))
+    for portion in portions(byte_lengths(texts), _TEXT_AT_ONCE):
+        margins[portion] = _margins_of_portion(texts[portion], weights)
+    return margins
+
+
+def _margins_of_portion(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     data, offsets = _spaced(texts)
     sums, positions = np.zeros((len(texts), weights.shape[1])), np.zeros(len(texts))
     for first in range(0, len(data), _POSITIONS_AT_ONCE):
