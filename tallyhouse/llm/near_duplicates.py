@@ -25,6 +25,7 @@ from tallyhouse.llm.documents import findings, text_key, wrapped
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.scratch import materialize, materialize_and_measure, materialize_outcome
+from tallyhouse.session import shuffle_partitions
 
 _NODES_PER_BLOCK = 400
 
@@ -208,4 +209,6 @@ def _links(placed: DataFrame, texts: DataFrame, method: BottomK) -> DataFrame:
         return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
     tiled = placed.join(texts, "node").select("cell", F.explode("tiles").alias("tile"), "component", "side", "text")
-    return tiled.groupBy("cell", "tile").applyInArrow(link_tile, "a long, b long")
+    # A fixed partition count, since copies compress so well that adaptive execution would give many tiles to one task.
+    spread = tiled.repartition(shuffle_partitions(texts.sparkSession), "cell", "tile")
+    return spread.groupBy("cell", "tile").applyInArrow(link_tile, "a long, b long")
