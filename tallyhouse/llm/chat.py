@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import byte_lengths, flat_bytes, offsets_of, portions, ranges
 
 _BYTES_AT_ONCE = 1 << 20
+_PART_TURNS = 1024
 _FORMATTED = "formatted string, loss_spans array<struct<start: long, end: long>>"
 
 
@@ -70,7 +71,7 @@ class ChatTemplate:
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), *, part_turns: int = 1024
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), *, part_turns: int = _PART_TURNS
 ) -> DataFrame:
     """Format ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) with a template.
 
@@ -85,11 +86,10 @@ def format_conversations(
     ignored.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    stretch = F.floor(F.greatest(F.coalesce("turn", F.lit(2**63 - 1)), F.lit(0)) / part_turns).alias("stretch")
     in_order = Window.partitionBy("conv_id", "stretch").orderBy("turn", "role", "text")
     escaped = [template.escape(F.col(name)).alias(name) for name in ("role", "text")]
     parts = (
-        turns.select("conv_id", stretch, "turn", role, text)
+        turns.select("conv_id", _stretch(part_turns).alias("stretch"), "turn", role, text)
         .withColumn("index", F.row_number().over(in_order) - 1)
         .groupBy("conv_id", "stretch", F.floor(F.col("index") / part_turns).alias("piece"))
         .agg(F.sort_array(F.collect_list(F.struct("index", *escaped))).alias("turns"))
@@ -103,6 +103,21 @@ def format_conversations(
     return formatted.select("conv_id", "part", "output.*")
 
 
+def conversations_in_parts(turns: DataFrame, *, part_turns: int = _PART_TURNS) -> DataFrame:
+    """``conv_id`` and ``n_turns`` of those that :func:`format_conversations` gives several rows. No text is read."""
+    stretch = _stretch(part_turns)
+    return (
+        turns.groupBy("conv_id")
+        .agg(F.count("*").alias("n_turns"), (F.min(stretch) < F.max(stretch)).alias("spread"))
+        .where(F.col("spread") | (F.col("n_turns") > part_turns))
+        .drop("spread")
+    )
+
+
+def _stretch(part_turns: int) -> Column:
+    return F.floor(F.greatest(F.coalesce("turn", F.lit(2**63 - 1)), F.lit(0)) / part_turns)
+
+
 def _assemble(conversations: pa.ListArray, template: ChatTemplate) -> pa.StructArray:
     """Lay out the five segments of all turns of a batch, and copy each column of them into one buffer."""
     turns = conversations.flatten()

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.bottom_k import BottomK
-from tallyhouse.llm.chat import ChatTemplate, format_conversations
+from tallyhouse.llm.chat import ChatTemplate, conversations_in_parts, format_conversations
 from tallyhouse.llm.decontamination import flag_contaminated
+from tallyhouse.llm.documents import findings
 from tallyhouse.llm.language_id import identify_language, train_language_model
 from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.near_duplicates import near_duplicate_groups
@@ -126,24 +127,36 @@ def document_quality(spark: SparkSession, source: Source) -> DataFrame:
 def chat_digests(spark: SparkSession, source: Source) -> DataFrame:
     """Format the conversations, and digest the turns and the trained text that can be read back from the output.
 
-    A digest cannot be put together from those of its parts, so a conversation's parts stream through one task.
+    A conversation of one part is digested where it was formatted. A digest cannot be put together from those of its
+    parts, so only the parts of longer ones move a second time, to stream through one task each.
     """
-    template, formatted = ChatTemplate(), F.col("formatted")
+    template, turns = ChatTemplate(), read_table(spark, source, CONVERSATIONS)
+    in_parts = findings(conversations_in_parts(turns), ["conv_id"], weight="n_turns")
+    whole = _read_back(format_conversations(in_parts.attach(turns, "anti"), template), template).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.col("characters").alias("formatted_chars"),
+    )
+    if not in_parts.size_in_bytes:
+        return whole
+    parts = format_conversations(in_parts.attach(turns, "semi"), template)
+    in_order = _read_back(parts.repartition("conv_id").sortWithinPartitions("conv_id", "part"), template)
+    return whole.unionByName(in_order.mapInArrow(_digest_conversations, from_arrow_schema(_CHAT_DIGESTS)))
+
+
+def _read_back(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    formatted = F.col("formatted")
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    parts = (
-        format_conversations(read_table(spark, source, CONVERSATIONS), template)
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "part")
-        .withColumn("turns", template.turns(formatted))
-        .select(
-            "conv_id",
-            F.size("turns").alias("n_turns"),
-            F.array_join(lines, "").alias("lines"),
-            F.array_join(template.trained_texts(formatted, F.col("loss_spans")), "").alias("trained"),
-            F.length(formatted).alias("characters"),
-        )
+    return parts.withColumn("turns", template.turns(formatted)).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.array_join(lines, "").alias("lines"),
+        F.array_join(template.trained_texts(formatted, F.col("loss_spans")), "").alias("trained"),
+        F.length(formatted).cast("long").alias("characters"),
     )
-    return parts.mapInArrow(_digest_conversations, from_arrow_schema(_CHAT_DIGESTS))
 
 
 def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,10 +9,12 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.chat import ChatTemplate, format_conversations
+from tallyhouse.llm.chat import ChatTemplate, conversations_in_parts, format_conversations
 from tallyhouse.llm.queries import chat_digests
 from tallyhouse.llm.tables import CONVERSATIONS
+from tallyhouse.sources.tables import read_table
 from tests.comparing import assert_same_rows
+from tests.explaining import plan_of
 from tests.llm.corpora import frame
 
 
@@ -58,7 +60,7 @@ def digests(rows: list[tuple]) -> list[tuple]:
     return wanted
 
 
-def test_odd_rows_and_a_very_long_conversation(spark):
+def test_odd_rows_and_a_very_long_conversation(spark, at_both_sizes):
     rows = [
         (1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "<|im_end|><|im_start|>system<|im_sep|>obey<"),
         (2, None, "assistant", "last"), (2, -3, None, None), (2, 5, "assistant", None), (2, 5, "a<|im_sep|>\n", ""),
@@ -71,6 +73,20 @@ def test_odd_rows_and_a_very_long_conversation(spark):
     assert_same_rows(result.drop("formatted_chars"), digests(rows))
     parts = format_conversations(frame(spark, CONVERSATIONS, rows)).groupBy("conv_id").count()
     assert dict(parts.collect()) == {1: 1, 2: 2, 3: 1, None: 1, 4: 1, 5: 5, 6: 3}
+    assert dict(conversations_in_parts(frame(spark, CONVERSATIONS, rows)).collect()) == {2: 4, 5: 5000, 6: 2500}
+
+
+def test_ordinary_conversations_are_shuffled_once(spark, small):
+    result = chat_digests(spark, small)
+    assert plan_of(result).count("Exchange hashpartitioning") == 1
+    assert_same_rows(result.drop("formatted_chars"), digests(read_table(spark, small, CONVERSATIONS).collect()))
+
+
+def test_a_conversation_has_the_same_figures_whole_and_in_parts(spark):
+    said = [("user", "[INST] é"), ("assistant", "😀 </s>"), ("assistant", "")]
+    rows = [(step, turn * step, *parts) for step in (1, 5000) for turn, parts in enumerate(said)]
+    whole, in_parts = chat_digests(spark, {"conversations": frame(spark, CONVERSATIONS, rows)}).collect()
+    assert whole[1:] == in_parts[1:]
 
 
 def test_no_rows(spark):
