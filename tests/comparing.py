@@ -8,18 +8,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tallyhouse.schemas import TABLES
-
 _SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
 def duckdb_over(folder) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection in which the folder's tables are views."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(folder) / f"{name}.parquet"
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
