@@ -13,6 +13,7 @@ from tallyhouse.scratch import materialize, materialize_and_measure
 
 _MAX_ITERATIONS = 200
 _ROUNDING_NOISE = 1e-14
+_SUM_NOISE = 1e-9
 
 
 class _Centers:
@@ -33,6 +34,7 @@ class _Centers:
             totals, squares = (np.power([row.sums for row in rows], power).sum(axis=0).tolist() for power in (1, 2))
             entries = array_literal([row.asDict() for row in rows], "struct<item string, sums array<double>>")
             self._constant = F.map_from_entries(entries)
+            self._mass = np.array([row.sums[:count] for row in rows])
         else:
             columns = [F.col("sums")[k] for k in range(len(sums))]
             self._table, measured = materialize_and_measure(
@@ -41,6 +43,7 @@ class _Centers:
                 squares=F.array(*[F.sum(column * column) for column in columns]),
             )
             totals, squares = measured["totals"], measured["squares"]
+            self._mass = np.array(totals[:count])
 
         # The shares of a profile add up to 1, so the sums over all items count owners.
         *sizes, moved = totals
@@ -49,6 +52,10 @@ class _Centers:
         self._scales = [1 / size if size else 0.0 for size in sizes]
         self._norms = [square * scale**2 for square, scale in zip(squares, self._scales)]
 
+    def least_moved_share(self, earlier: _Centers) -> float:
+        """The share of the weight that must have changed segments since ``earlier``, judging by the sums alone."""
+        return np.abs(self._mass - earlier._mass).sum() / (2 * self._mass.sum())
+
     def with_distances(self, profiles: DataFrame) -> DataFrame:
         """Add ``distances``: the squared distance of each distinct row's ``profile`` to every center."""
         if self._constant is not None:
@@ -114,8 +121,10 @@ def _settle(profiles: DataFrame, count: int, tolerance: float, few_items: bool)
             centers = means_of(_fill_empty(centers.assign(profiles), means.empty_segments))
             means = means_of(centers.assign(profiles))
             continue
-        following = means_of(means.assign(centers.assign(profiles)))
-        if following.moved_share <= tolerance:
+        # Counting the moves takes a second set of distances, so it waits until the centers have nearly come to rest.
+        resting = means.least_moved_share(centers) <= 2 * tolerance + _SUM_NOISE
+        following = means_of(means.assign(centers.assign(profiles) if resting else profiles))
+        if resting and following.moved_share <= tolerance:
             return centers, means
         centers, means = means, following
     raise RuntimeError(f"The segments did not settle within {_MAX_ITERATIONS} iterations.")
